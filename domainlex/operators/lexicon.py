@@ -105,9 +105,13 @@ def class_priors(train_rows: DataFrame, prior: float | None = None) -> DataFrame
 
 def corpus_stats_from(counts: DataFrame, train_rows: DataFrame) -> DataFrame:
     """Corpus totals per category with training rows; all-null text gives N = V = 0."""
-    reviews = review_class_counts(train_rows)
+    return stats_from_counts(counts, review_class_counts(train_rows))
+
+
+def stats_from_counts(counts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Corpus totals from word counts and per-category review counts (``n_pos, n_neg``)."""
     totals = token_totals(counts)
-    joined = reviews.join(totals, "category", "left")
+    joined = reviews.join(F.broadcast(totals), "category", "left")
     return joined.select(
         "category",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in TOTALS],
@@ -125,7 +129,8 @@ def word_probabilities_from(counts: DataFrame, stats: DataFrame) -> DataFrame:
 
     ``stats`` holds the corpus totals (internal names) and ``p_pos, p_neg`` per category.
     """
-    s = stats.select("category", *TOTALS, "p_pos", "p_neg")
+    # One row per category: bounded by the number of categories, never by the data.
+    s = F.broadcast(stats.select("category", *TOTALS, "p_pos", "p_neg"))
     j = counts.join(s, "category")
     v = F.col("vocabulary")
     return j.select(
@@ -191,3 +196,26 @@ def rating_lexicon(rated: DataFrame) -> DataFrame:
     probs = word_probabilities_from(counts, stats)
     return probs.select("category", "word", "c", "c_pos", "c_neg",
                         (F.col("p_pos_w") - F.col("p_neg_w")).alias("score"))
+
+
+def incremental_update(counts: DataFrame, review_counts: DataFrame, previous: DataFrame, new_rows: DataFrame,
+                       prior: float | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fold newly labelled rows into kept counts and rescore only the categories they touch.
+
+    ``counts`` (``category, word, c, c_pos, c_neg``) and ``review_counts``
+    (``category, n_pos, n_neg``) are the kept training statistics and
+    ``previous`` the lexicon computed from them.  Counts are additive, so the
+    result equals a full retrain on old plus new rows; categories without new
+    rows keep their previous scores untouched.  Returns the updated counts,
+    review counts and lexicon.
+    """
+    touched = new_rows.select("category").distinct()
+    words = (counts.join(touched, "category", "left_semi").unionByName(class_word_counts(new_rows))
+             .groupBy("category", "word")
+             .agg(*[F.sum(c).cast("long").alias(c) for c in ("c", "c_pos", "c_neg")]))
+    reviews = (review_counts.join(touched, "category", "left_semi").unionByName(review_class_counts(new_rows))
+               .groupBy("category").agg(*[F.sum(c).cast("long").alias(c) for c in ("n_pos", "n_neg")]))
+    stats = with_priors(stats_from_counts(words, reviews), prior)
+    rescored = scores_from(word_probabilities_from(words, stats))
+    kept = previous.select("category", "word", "score").join(touched, "category", "left_anti")
+    return words, reviews, kept.unionByName(rescored)

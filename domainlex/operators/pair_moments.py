@@ -1,0 +1,57 @@
+"""Pairwise co-moments of lexicon scores, computed per partition with pandas.
+
+``partial_moments`` runs inside Python workers (``mapInPandas``).  The module registers itself to be pickled by value, so
+workers need not have the package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("category_a", T.StringType()), T.StructField("category_b", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("agree", T.LongType()),
+    T.StructField("mean_a", T.DoubleType()), T.StructField("mean_b", T.DoubleType()),
+    T.StructField("m2_a", T.DoubleType()), T.StructField("m2_b", T.DoubleType()),
+    T.StructField("c_ab", T.DoubleType()),
+])
+
+
+def partial_moments(batches):
+    """Per partition: for every category pair, co-moments of the scores of shared words.
+
+    Input rows are ``(word, category, score)`` with all rows of a word in the
+    same partition.  The partition is pivoted to a word x category matrix and
+    each pair's moments come from numpy column operations, so no per-word pair
+    rows are produced.
+    """
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    wide = rows.pivot_table(index="word", columns="category", values="score", aggfunc="first")
+    cats = sorted(wide.columns)
+    mat = wide[cats].to_numpy(dtype=float)
+    present = ~np.isnan(mat)
+    out = []
+    for i, a in enumerate(cats):
+        for j in range(i + 1, len(cats)):
+            both = present[:, i] & present[:, j]
+            n = int(both.sum())
+            if n == 0:
+                continue
+            x, y = mat[both, i], mat[both, j]
+            mx, my = float(x.mean()), float(y.mean())
+            agree = int(((x >= 0) == (y >= 0)).sum())
+            out.append((a, cats[j], n, agree, mx, my, float(((x - mx) ** 2).sum()), float(((y - my) ** 2).sum()),
+                        float(((x - mx) * (y - my)).sum())))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in PARTIAL_SCHEMA.fields])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

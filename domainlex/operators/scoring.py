@@ -7,11 +7,12 @@ found in that lexicon; a review with no known word gets no score.  A score of
 zero or more predicts positive.
 
 Plan shape: tokens are joined with all lexicons at once on ``word`` and summed
-per ``(review, lexicon category)``.  The lexicon side is left to adaptive
-execution: it is broadcast when its measured size is small, and otherwise a
-sort-merge join whose skewed partitions (very frequent words) adaptive
-execution splits.  The final sum is a partial aggregation, so a review's
-tokens are combined before they are shuffled.
+per ``(review, lexicon category)``.  The lexicon side is broadcast only after
+a row count shows it is small (``lexicon_side``); beyond that limit the join
+is a sort-merge join whose skewed partitions (very frequent words) adaptive
+execution splits.  The token stream is never the broadcast side.  The final
+sum is a partial aggregation, so a review's tokens are combined before they
+are shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from domainlex.functions import text
 
 REVIEW_GROUP = ["review_category", "review_set", "reviewID", "overall", "target"]
 
+#: Lexicons with at most this many rows (all categories together) are broadcast
+#: to the token join; about 40 bytes a row, so some 80 MB at the limit.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def review_tokens(split_rows: DataFrame) -> DataFrame:
     """Non-empty token occurrences keyed by their review."""
@@ -39,13 +44,29 @@ def usable_lexicon(lexicons: DataFrame) -> DataFrame:
         .select(F.col("category").alias("lexicon_category"), "word", "score")
 
 
-def review_scores(split_rows: DataFrame, lexicons: DataFrame) -> DataFrame:
+def lexicon_side(lexicons: DataFrame, max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The lexicon side of a token join, broadcast only below a checked size.
+
+    Counting the rows is an action; pass a stored (or cached) lexicon so the
+    count reads file metadata instead of retraining.  Above the limit, or with
+    ``max_broadcast_rows=None``, the join is a sort-merge join on ``word`` whose
+    skewed partitions adaptive execution splits.  The token stream itself is
+    never broadcast.
+    """
+    usable = usable_lexicon(lexicons)
+    if max_broadcast_rows is not None and lexicons.count() <= max_broadcast_rows:
+        return F.broadcast(usable)
+    return usable.hint("merge")
+
+
+def review_scores(split_rows: DataFrame, lexicons: DataFrame,
+                  max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
     """Score every review with every lexicon it shares a word with.
 
     ``lexicons`` has ``category, word, score``; if a word is listed twice in one
     lexicon, each line adds its score per matching occurrence.
     """
-    joined = review_tokens(split_rows).join(usable_lexicon(lexicons), "word")
+    joined = review_tokens(split_rows).join(lexicon_side(lexicons, max_broadcast_rows), "word")
     return (joined.groupBy(*REVIEW_GROUP, "lexicon_category")
             .agg(F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens"))
             .select("review_category", "review_set", "reviewID", "overall", "target",
@@ -57,8 +78,9 @@ def with_prediction(scores: DataFrame) -> DataFrame:
     return scores.withColumn("pred", F.col("review_score") >= F.lit(0.0))
 
 
-def predictions(split_rows: DataFrame, lexicons: DataFrame) -> DataFrame:
-    return with_prediction(review_scores(split_rows, lexicons)).select(
+def predictions(split_rows: DataFrame, lexicons: DataFrame,
+                max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+    return with_prediction(review_scores(split_rows, lexicons, max_broadcast_rows)).select(
         "review_category", "review_set", "reviewID", "overall", "target",
         "lexicon_category", "review_score", "pred")
 
@@ -72,6 +94,6 @@ def score_rows(rows: DataFrame, lexicons: DataFrame, keys: list[str]) -> DataFra
     """
     toks = rows.select(*keys, "category", F.explode(text.tokens("cleanedReview")).alias("word")) \
         .where(F.col("word") != F.lit(""))
-    lex = usable_lexicon(lexicons).withColumnRenamed("lexicon_category", "category")
+    lex = lexicon_side(lexicons).withColumnRenamed("lexicon_category", "category")
     joined = toks.join(lex, ["category", "word"])
     return with_prediction(joined.groupBy(*keys, "category").agg(F.sum("score").alias("review_score")))

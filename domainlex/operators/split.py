@@ -20,8 +20,8 @@ cut point from a histogram:
    and only the rows of the cut bucket (about ``n / 65536`` per stratum) are
    ranked exactly with a window.
 
-The cut table has one row per stratum and the join to it is left to adaptive
-execution, which broadcasts it once its measured size is known to be small.
+The cut table has one row per stratum (at most twice the number of
+categories), so it is broadcast and the rows are never shuffled for the join.
 The result does not depend on row order or partitioning.
 
 Approximate split
@@ -99,7 +99,8 @@ def stratified_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_fractio
     keyed = (prepared
              .withColumn("_h", split_hash(seed))
              .withColumn("_b", F.substring("_h", 1, bucket_chars)))
-    cuts = stratum_cuts(keyed, fraction)
+    # One row per (category, label) stratum: bounded by twice the number of categories.
+    cuts = F.broadcast(stratum_cuts(keyed, fraction))
     on = (keyed["category"].eqNullSafe(cuts["_cat"])) & (keyed["target"].eqNullSafe(cuts["_tgt"]))
     joined = keyed.join(cuts, on, "left")
 

@@ -11,20 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainlex.operators import evaluation, lexicon, prepare, scoring, split
-from domainlex.sources import tables
+from domainlex import schemas
+from domainlex.operators import analysis, approx, evaluation, lexicon, merge, prepare, quality, scoring, split
+from domainlex.plans import jobs
+from domainlex.session import fresh_dir, spread, stage
+from domainlex.sources import landed, lexicon_store, manifests, tables
+from domainlex.streaming import landed as streams
 
 BALANCED_PRIOR = 0.5
 
 
 # ---------------------------------------------------------------- building blocks
 
+def review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw review table, spread over the cores when stored as few large files."""
+    return spread(tables.read_reviews(spark, tables_dir))
+
+
 def prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.prepare_reviews(tables.read_reviews(spark, tables_dir))
+    return prepare.prepare_reviews(review_table(spark, tables_dir))
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split.stratified_split(prepared_rows(spark, tables_dir))
+    """Split rows, computed once and staged: training, scoring and reports all read them."""
+    prepared = stage(prepared_rows(spark, tables_dir), "prepared")
+    return stage(split.stratified_split(prepared), "split")
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,16 +46,25 @@ def trained_lexicons(spark: SparkSession, tables_dir: str, prior: float | None =
     return lexicon.train_lexicon(train_rows(spark, tables_dir), prior)
 
 
+def scoring_lexicons(rows: DataFrame, prior: float | None = None) -> DataFrame:
+    """Lexicons trained on the rows' training set and staged for scoring.
+
+    Staging computes them once and lets the token join check their size from
+    file metadata before deciding whether to broadcast them.
+    """
+    return stage(lexicon.train_lexicon(lexicon.training_rows(rows), prior), "lexicon")
+
+
 # ---------------------------------------------------------------- preparing
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review's text as lexicon training and scoring read it."""
-    return prepare.cleaned_text(tables.read_reviews(spark, tables_dir))
+    return prepare.cleaned_text(review_table(spark, tables_dir))
 
 
 def review_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review row with its ``asin-reviewerID`` identifier."""
-    return prepare.review_keys(tables.read_reviews(spark, tables_dir))
+    return prepare.review_keys(review_table(spark, tables_dir))
 
 
 def prepare_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,13 +130,13 @@ def pooled_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = tables.read_reviews(spark, tables_dir).where(F.col("overall").isNotNull())
+    reviews = review_table(spark, tables_dir).where(F.col("overall").isNotNull())
     return reviews.select("category", "overall", prepare.text.clean_text("reviewText").alias("cleanedReview"))
 
 
 def rating_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive share per category from star ratings (4-5 against 1-2)."""
-    return lexicon.rating_priors(tables.read_reviews(spark, tables_dir))
+    return lexicon.rating_priors(review_table(spark, tables_dir))
 
 
 def rating_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,13 +149,13 @@ def rating_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every train and test review scored with every category's lexicon."""
     rows = split_rows(spark, tables_dir)
-    return scoring.review_scores(rows, lexicon.train_lexicon(lexicon.training_rows(rows)))
+    return scoring.review_scores(rows, scoring_lexicons(rows))
 
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment predicted for every review with every lexicon."""
     rows = split_rows(spark, tables_dir)
-    return scoring.predictions(rows, lexicon.train_lexicon(lexicon.training_rows(rows)))
+    return scoring.predictions(rows, scoring_lexicons(rows))
 
 
 def category_pair_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,18 +166,18 @@ def category_pair_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of each category's own lexicon on its train and test reviews."""
     rows = split_rows(spark, tables_dir)
-    return evaluation.own_lexicon_counts(rows, lexicon.train_lexicon(lexicon.training_rows(rows)))
+    return evaluation.own_lexicon_counts(rows, scoring_lexicons(rows))
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of each category's own lexicon."""
     rows = split_rows(spark, tables_dir)
-    return evaluation.own_lexicon_metrics(rows, lexicon.train_lexicon(lexicon.training_rows(rows)))
+    return evaluation.own_lexicon_metrics(rows, scoring_lexicons(rows))
 
 
 def matrix(spark: SparkSession, tables_dir: str, prior: float | None = None) -> DataFrame:
     rows = split_rows(spark, tables_dir)
-    lex = lexicon.train_lexicon(lexicon.training_rows(rows), prior)
+    lex = scoring_lexicons(rows, prior)
     return evaluation.cross_domain_matrix(rows, lex)
 
 
@@ -174,7 +194,8 @@ def cross_domain_matrix_balanced(spark: SparkSession, tables_dir: str) -> DataFr
 def rating_lexicon_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cross-domain matrix scored with the older rating-based lexicons."""
     rows = split_rows(spark, tables_dir)
-    lex = lexicon.rating_lexicon(rated_rows(spark, tables_dir))
+    lex = stage(lexicon.rating_lexicon(rated_rows(spark, tables_dir)).select("category", "word", "score"),
+                "rating-lexicon")
     return evaluation.cross_domain_matrix(rows, lex, lexicon_categories=evaluation.distinct_categories(rows))
 
 
@@ -182,5 +203,359 @@ def evaluate_pair(spark: SparkSession, tables_dir: str, review_category: str = "
                   lexicon_category: str = "Audio_Gear", review_set: str = "test") -> DataFrame:
     """One chosen lexicon on one chosen category's reviews of one set."""
     rows = split_rows(spark, tables_dir)
-    lex = lexicon.train_lexicon(lexicon.training_rows(rows).where(F.col("category") == F.lit(lexicon_category)))
+    lex = stage(lexicon.train_lexicon(lexicon.training_rows(rows).where(F.col("category") == F.lit(lexicon_category))),
+                "lexicon")
     return evaluation.evaluate_pair(rows, lex, review_category, lexicon_category, review_set)
+
+
+def cross_domain_cells(spark: SparkSession, tables_dir: str, prior: float | None = None):
+    """Split rows, lexicons, predictions, grid and matrix, built once for the reports below."""
+    rows = split_rows(spark, tables_dir)
+    lex = scoring_lexicons(rows, prior)
+    preds = scoring.predictions(rows, lex)
+    grid = evaluation.category_pair_grid(evaluation.distinct_categories(rows))
+    return rows, lex, preds, grid, evaluation.fill_grid(grid, evaluation.confusion_by_cell(preds))
+
+
+# ---------------------------------------------------------------- split and text reports
+
+def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test sizes per category and label."""
+    return analysis.split_summary(split_rows(spark, tables_dir))
+
+
+def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review identifiers that fall in both train and test of one category."""
+    return analysis.split_leakage(split_rows(spark, tables_dir))
+
+
+def review_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review counts and cleaned-text lengths per category and class."""
+    return analysis.review_length_stats(prepared_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per category and star rating, unrated and off-scale included."""
+    return quality.rating_histogram(review_table(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category counts of the defects the review jobs tolerate or filter."""
+    return quality.data_quality_report(review_table(spark, tables_dir))
+
+
+def conflicting_review_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review identifiers landed on several lines, with how they disagree."""
+    return quality.conflicting_review_keys(review_table(spark, tables_dir))
+
+
+def top_products_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most reviewed products of each category."""
+    return quality.top_products_by_reviews(review_table(spark, tables_dir))
+
+
+def category_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category names derived from landed file paths."""
+    return quality.category_from_path(tables.read_review_lines(spark, tables_dir))
+
+
+def landing_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late landings per landing folder and category."""
+    return quality.landing_lateness_report(tables.read_review_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- manifests
+
+def category_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name manifest as a catalog of categories and their dataset locations."""
+    return manifests.category_catalog(tables.read_manifests(spark, tables_dir), review_table(spark, tables_dir))
+
+
+def url_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The download-URL manifest with each file's name, stem and category."""
+    return manifests.url_manifest(tables.read_manifests(spark, tables_dir))
+
+
+def select_manifest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews of the categories the name manifest lists."""
+    reviews = review_table(spark, tables_dir)
+    listed = manifests.manifest_names(tables.read_manifests(spark, tables_dir))
+    return manifests.select_categories(reviews, listed).select(*schemas.REVIEW_COLUMNS)
+
+
+# ---------------------------------------------------------------- landed lines
+
+def scan_json_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed JSON lines as typed reviews, repeats kept."""
+    return landed.scan_json_reviews(tables.read_review_lines(spark, tables_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines that cannot be read, with the reason."""
+    return landed.quarantine(tables.read_review_lines(spark, tables_dir))
+
+
+def ingest_landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the JSON lines as a typed review table by category, each line once."""
+    root = fresh_dir(spark, "ingest")
+    return jobs.ingest_landed_job(spark, tables.read_review_lines(spark, tables_dir), root)
+
+
+def landed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.ingest(tables.read_review_lines(spark, tables_dir))
+
+
+def merge_redelivered_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw review table after upserting landed reviews: latest version per review identifier."""
+    root = fresh_dir(spark, "merge")
+    store = f"{root}/reviews"
+    raw = review_table(spark, tables_dir)
+    merge.latest_versions(raw, raw.limit(0)).select(*schemas.REVIEW_COLUMNS) \
+        .write.partitionBy("category").parquet(store)
+    merged = jobs.merge_landed_job(spark, store, landed_reviews(spark, tables_dir), f"{root}/staging")
+    return merged.select(prepare.text.review_key().alias("reviewID"), *schemas.REVIEW_COLUMNS)
+
+
+def refresh_category_reviews(spark: SparkSession, tables_dir: str,
+                             categories: tuple[str, ...] = ("Audio_Gear", "Snow_Sports")) -> DataFrame:
+    """The processed table after rebuilding chosen categories from all landed data."""
+    root = fresh_dir(spark, "refresh")
+    processed = f"{root}/processed"
+    prepared_rows(spark, tables_dir).write.partitionBy("category").parquet(processed)
+    return jobs.refresh_categories_job(spark, processed, review_table(spark, tables_dir),
+                                       landed_reviews(spark, tables_dir), list(categories))
+
+
+def predict_landed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed reviews scored with their own category's lexicon; stored as a table."""
+    rows = landed_reviews(spark, tables_dir).select(
+        "source_file", "line_no", "category", prepare.text.review_key().alias("reviewID"), "overall",
+        prepare.text.clean_text("reviewText").alias("cleanedReview"))
+    scored = scoring.score_rows(rows, stage(trained_lexicons(spark, tables_dir), "lexicon"),
+                                ["source_file", "line_no", "reviewID", "overall"])
+    out = fresh_dir(spark, "landed-predictions")
+    scored.select("source_file", "line_no", "category", "reviewID", "overall", "review_score", "pred") \
+        .write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- stored lexicons
+
+def read_stored_lexicons(spark: SparkSession, tables_dir: str, category: str = "Toddler_Care") -> DataFrame:
+    """One stored lexicon folder's CSV parts as typed rows."""
+    return lexicon_store.read_stored_lexicon(tables.read_lexicon_files(spark, tables_dir), category)
+
+
+def consolidate_lexicons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored lexicon folder gathered into one store keyed by category."""
+    out = fresh_dir(spark, "lexicon-store")
+    lexicon_store.write_store(lexicon_store.stored_lexicons(tables.read_lexicon_files(spark, tables_dir)), out)
+    return lexicon_store.read_store(spark, out)
+
+
+def lexicon_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lexicons of an earlier run against freshly trained ones, word by word."""
+    stored = lexicon_store.stored_lexicons(tables.read_lexicon_files(spark, tables_dir))
+    return analysis.lexicon_drift(stored, trained_lexicons(spark, tables_dir))
+
+
+def stored_lexicon_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored lexicons evaluated on today's train and test reviews."""
+    rows = split_rows(spark, tables_dir)
+    stored = stage(lexicon_store.stored_lexicons(tables.read_lexicon_files(spark, tables_dir)), "stored-lexicon")
+    return evaluation.cross_domain_matrix(rows, stored, lexicon_categories=evaluation.distinct_categories(stored))
+
+
+# ---------------------------------------------------------------- file round trips
+
+def parquet_split_roundtrip(spark: SparkSession, tables_dir: str, category: str = "Garden_Tools") -> DataFrame:
+    """Split rows stored by category and split; one category's training set read back."""
+    out = fresh_dir(spark, "split")
+    split_rows(spark, tables_dir).write.partitionBy("category", "split").parquet(out)
+    back = jobs.read_split(spark, out, "train")
+    return back.where(F.col("category") == F.lit(category))
+
+
+def lexicon_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicons written as headerless CSV per category and read back typed."""
+    out = fresh_dir(spark, "lexicon-csv")
+    lexicon_store.write_lexicon_csv(trained_lexicons(spark, tables_dir), out)
+    return lexicon_store.read_lexicon_csv(spark, out)
+
+
+def results_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cross-domain results written as CSV with a header and read back typed."""
+    out = fresh_dir(spark, "results")
+    cross_domain_matrix(spark, tables_dir).write.csv(out, header=True)
+    return jobs.read_results(spark, out)
+
+
+# ---------------------------------------------------------------- lexicon and matrix reports
+
+def top_polar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most positive and most negative words of each lexicon."""
+    return analysis.top_polar_words(trained_lexicons(spark, tables_dir))
+
+
+def polarity_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words positive in one category's lexicon and negative in another's."""
+    return analysis.polarity_flips(trained_lexicons(spark, tables_dir))
+
+
+def lexicon_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared vocabulary, sign agreement and score correlation of every lexicon pair."""
+    return analysis.lexicon_similarity(trained_lexicons(spark, tables_dir))
+
+
+def domain_transfer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lexicon's own-domain test accuracy against its mean accuracy elsewhere."""
+    return analysis.domain_transfer_summary(cross_domain_matrix(spark, tables_dir))
+
+
+def best_lexicon_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most accurate lexicon for each category's test reviews."""
+    return analysis.best_lexicon_per_category(cross_domain_matrix(spark, tables_dir))
+
+
+def prior_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and positive share per cell with observed and balanced priors."""
+    return analysis.prior_sensitivity(cross_domain_matrix(spark, tables_dir),
+                                      cross_domain_matrix_balanced(spark, tables_dir))
+
+
+def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of review scores and positive shares per cell."""
+    return analysis.score_distribution(predictions(spark, tables_dir))
+
+
+def token_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of review word occurrences each lexicon knows, per cell."""
+    rows, lex, _, grid, _ = cross_domain_cells(spark, tables_dir)
+    return analysis.token_coverage(rows, lex, grid)
+
+
+def unscored_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per cell that no lexicon word matched."""
+    rows, lex, _, grid, _ = cross_domain_cells(spark, tables_dir)
+    return analysis.unscored_review_counts(rows, scoring.review_scores(rows, lex), grid)
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated training vocabulary size per category."""
+    return approx.approx_vocabulary_size(train_rows(spark, tables_dir))
+
+
+def approx_review_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct review identifiers per category."""
+    return approx.approx_review_key_count(prepared_rows(spark, tables_dir))
+
+
+def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate review-length quantiles per category and class."""
+    return approx.approx_review_length_quantiles(prepared_rows(spark, tables_dir))
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's frequent training words with their counts."""
+    return approx.approx_frequent_words(train_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- batch jobs
+
+def prepare_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared reviews of the manifest's categories, stored by category."""
+    return jobs.prepare_reviews_job(spark, review_table(spark, tables_dir),
+                                    tables.read_manifests(spark, tables_dir), fresh_dir(spark, "study"))
+
+
+def split_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored prepared reviews split into stored train and test sets."""
+    root = fresh_dir(spark, "study")
+    jobs.prepare_reviews_job(spark, review_table(spark, tables_dir), tables.read_manifests(spark, tables_dir),
+                             root)
+    return jobs.split_reviews_job(spark, root)
+
+
+def train_lexicons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicons of the manifest's categories trained from the stored training set and stored as CSV."""
+    root = fresh_dir(spark, "study")
+    jobs.prepare_reviews_job(spark, review_table(spark, tables_dir), tables.read_manifests(spark, tables_dir),
+                             root)
+    jobs.split_reviews_job(spark, root)
+    return jobs.train_lexicons_job(spark, root)
+
+
+def train_rating_lexicons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating-based lexicons of the URL manifest's categories, stored as reviews_<category>_5 folders."""
+    return jobs.train_rating_lexicons_job(spark, review_table(spark, tables_dir),
+                                          tables.read_manifests(spark, tables_dir), fresh_dir(spark, "rating"))
+
+
+def evaluate_lexicons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lexicons evaluated on the stored train and test sets; results stored as CSV."""
+    return sentiment_study_end_to_end(spark, tables_dir)
+
+
+def sentiment_study_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stage in order, from manifest and raw reviews to the stored results."""
+    return jobs.sentiment_study(spark, review_table(spark, tables_dir),
+                                tables.read_manifests(spark, tables_dir), fresh_dir(spark, "study"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines streamed into the prepared table, each line once."""
+    root = fresh_dir(spark, "stream-ingest")
+    lines = streams.landed_line_stream(spark, tables_dir)
+    for q in streams.start_review_ingest(lines, f"{root}/prepared", f"{root}/quarantine", f"{root}/checkpoint"):
+        streams.run_to_end(q)
+    return streams.read_prepared(spark, f"{root}/prepared")
+
+
+def streaming_class_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-class word counts of streamed landed reviews."""
+    root = fresh_dir(spark, "stream-counts")
+    lines = streams.landed_line_stream(spark, tables_dir)
+    streams.run_to_end(streams.start_class_word_counts(lines, f"{root}/counts", f"{root}/checkpoint"))
+    return streams.read_latest_counts(spark, f"{root}/counts")
+
+
+def streaming_predict_landed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed landed reviews scored with lexicons trained beforehand."""
+    root = fresh_dir(spark, "stream-predict")
+    lex_path = f"{root}/lexicons"
+    lexicon_store.write_store(trained_lexicons(spark, tables_dir), lex_path)
+    lines = streams.landed_line_stream(spark, tables_dir)
+    streams.run_to_end(streams.start_landed_predictions(
+        lines, lexicon_store.read_store(spark, lex_path), f"{root}/predictions", f"{root}/checkpoint"))
+    return streams.read_predictions(spark, f"{root}/predictions")
+
+
+def streaming_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines per category and landing day, each day closed after a lateness allowance."""
+    root = fresh_dir(spark, "stream-volume")
+    lines = streams.landed_line_stream(spark, tables_dir)
+    streams.run_to_end(streams.start_review_volume(lines, f"{root}/volume", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/volume")
+
+
+def incremental_lexicon_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicons updated with streamed landed reviews without retraining from scratch."""
+    root = fresh_dir(spark, "incremental")
+    train = train_rows(spark, tables_dir)
+    counts_path, reviews_path, lex_path = f"{root}/word_counts", f"{root}/review_counts", f"{root}/lexicons"
+    lexicon.class_word_counts(train).write.partitionBy("category").parquet(counts_path)
+    lexicon.review_class_counts(train).write.parquet(reviews_path)
+    lexicon_store.write_lexicon_csv(lexicon.train_lexicon(train), lex_path)
+    new_rows = streaming_review_ingest(spark, tables_dir)
+    counts, reviews, updated = lexicon.incremental_update(
+        spark.read.parquet(counts_path), spark.read.parquet(reviews_path),
+        lexicon.train_lexicon(train), new_rows)
+    jobs.overwrite_partitions(spark, updated.join(new_rows.select("category").distinct(), "category", "left_semi")
+                              .select("word", "score", "category"), lex_path, fmt="csv")
+    return updated

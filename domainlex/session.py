@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the library relies on.  ANSI mode is Spark's default; the jobs use
 #: ``try_divide`` so that an empty class or cell yields null, never an error.
@@ -58,3 +58,30 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}") if "://" not in base else (
         f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+
+def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large file (or one Parquet row group) is read by a
+    single task, and every narrow step after the scan (cleaning, tokenising)
+    stays in that task.  Large tables already scan in many splits and are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < target:
+        return frame.repartition(target)
+    return frame
+
+
+def stage(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one result feeds several later steps (the split rows feed both
+    training and scoring): the plan is computed once, its lineage is cut, and
+    later scans get column pruning and one task per written file.
+    """
+    spark = frame.sparkSession
+    path = fresh_dir(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
