@@ -268,3 +268,308 @@ SELECT {MATRIX_COLUMNS} FROM (SELECT 'Garden_Tools' AS review_category, 'Audio_G
                                      'test' AS review_set) p
 LEFT JOIN matrix USING (review_category, lexicon_category, review_set)
 """
+
+REVIEW_LENGTH_STATS_SQL = "WITH " + PREPARED_CTE + """,
+lengths AS (
+  SELECT category, target, cleanedReview, len(string_split(cleanedReview, ' ')) AS n_all,
+         len(list_filter(string_split(cleanedReview, ' '), lambda x: x <> '')) AS n_words
+  FROM prepared
+)
+SELECT category, target, count(*)::BIGINT AS reviews, count_if(cleanedReview IS NULL)::BIGINT AS null_text,
+       avg(n_words) FILTER (WHERE cleanedReview IS NOT NULL) AS mean_words,
+       (max(n_words) FILTER (WHERE cleanedReview IS NOT NULL))::BIGINT AS max_words,
+       CASE WHEN coalesce(sum(n_all), 0) = 0 THEN NULL ELSE sum(n_all - n_words) / sum(n_all) END AS empty_token_share
+FROM lengths GROUP BY category, target
+"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH shared AS (
+  SELECT category, count(*)::BIGINT AS shared_keys FROM (
+    SELECT category, concat_ws('-', asin, reviewerID) AS reviewID FROM reviews
+    WHERE asin IS NOT NULL AND reviewerID IS NOT NULL
+    GROUP BY category, reviewID HAVING count(DISTINCT (source_file, line_no)) >= 2)
+  GROUP BY category
+),
+main AS (
+  SELECT category, count(*)::BIGINT AS rows, count(DISTINCT (source_file, line_no))::BIGINT AS distinct_lines,
+         count_if(overall IS NULL)::BIGINT AS null_rating, count_if(overall = 3)::BIGINT AS neutral,
+         count_if(overall IS NOT NULL AND overall NOT IN (1, 2, 3, 4, 5))::BIGINT AS off_scale,
+         count_if(reviewText IS NULL)::BIGINT AS null_text,
+         count_if(reviewText IS NOT NULL AND regexp_replace(reviewText, '{STRIP_PATTERN}', '', 'g') = '')::BIGINT
+           AS blank_text,
+         count_if(asin IS NULL)::BIGINT AS null_asin, count_if(reviewerID IS NULL)::BIGINT AS null_reviewer
+  FROM reviews GROUP BY category
+)
+SELECT m.category, rows, distinct_lines, rows - distinct_lines AS repeated_rows, null_rating, neutral, off_scale,
+       null_text, blank_text, null_asin, null_reviewer, coalesce(s.shared_keys, 0) AS shared_keys
+FROM main m LEFT JOIN shared s ON m.category = s.category
+"""
+
+CONFLICTING_REVIEW_KEYS_SQL = """
+SELECT category, concat_ws('-', asin, reviewerID) AS reviewID,
+       count(DISTINCT (source_file, line_no))::BIGINT AS lines, count(DISTINCT overall)::BIGINT AS ratings,
+       count(DISTINCT reviewText)::BIGINT AS texts, min(unixReviewTime) AS first_time,
+       max(unixReviewTime) AS last_time
+FROM reviews WHERE asin IS NOT NULL AND reviewerID IS NOT NULL
+GROUP BY category, reviewID HAVING count(DISTINCT (source_file, line_no)) >= 2
+"""
+
+TOP_PRODUCTS_BY_REVIEWS_SQL = """
+WITH lines AS (SELECT DISTINCT category, asin, source_file, line_no FROM reviews WHERE asin IS NOT NULL),
+per_product AS (SELECT category, asin, count(*)::BIGINT AS reviews FROM lines GROUP BY category, asin),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY reviews DESC, asin) AS rank,
+         sum(reviews) OVER (PARTITION BY category) AS total
+  FROM per_product
+)
+SELECT category, rank::INTEGER AS rank, asin, reviews, reviews / total AS share FROM ranked WHERE rank <= 10
+"""
+
+
+def _stem(col: str) -> str:
+    return f"split_part(regexp_extract({col}, '[^/]*$'), '.', 1)"
+
+
+def _category_of_stem(stem: str) -> str:
+    return (f"CASE WHEN starts_with({stem}, 'reviews_') AND ends_with({stem}, '_5') AND length({stem}) >= 10 "
+            f"THEN substr({stem}, 9, length({stem}) - 10) END")
+
+
+CATEGORY_FROM_PATH_SQL = f"""
+WITH files AS (SELECT DISTINCT source_file FROM review_lines),
+stems AS (SELECT source_file, {_stem('source_file')} AS file_stem FROM files)
+SELECT source_file, file_stem, {_category_of_stem('file_stem')} AS category FROM stems
+"""
+
+URL_MANIFEST_SQL = f"""
+WITH urls AS (
+  SELECT DISTINCT unnest(regexp_split_to_array(content, '[ \\t\\r\\n]+')) AS url
+  FROM manifests WHERE path = 'review-urls/reviews_urls.txt'
+),
+named AS (SELECT url, regexp_extract(url, '[^/]*$') AS file_name, {_stem('url')} AS file_stem
+          FROM urls WHERE url <> '')
+SELECT url, file_name, file_stem, {_category_of_stem('file_stem')} AS category FROM named
+"""
+
+MANIFEST_NAMES_CTE = """
+manifest_lines AS (
+  SELECT unnest(string_split(content, chr(10))) AS line FROM manifests WHERE path = 'review-urls/reviews.txt'
+),
+manifest_names AS (
+  SELECT DISTINCT category FROM (
+    SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS category
+    FROM manifest_lines)
+  WHERE trim(category, ' ') <> ''
+)"""
+
+CATEGORY_CATALOG_SQL = "WITH " + MANIFEST_NAMES_CTE + """,
+present AS (SELECT DISTINCT category FROM reviews)
+SELECT n.category,
+       'reviews/downloaded/reviews_' || n.category || '_5.json' AS raw_json,
+       'reviews/processed/' || n.category AS processed,
+       'reviews/train/' || n.category AS train,
+       'reviews/test/' || n.category AS test,
+       'lexicons/raw/' || n.category AS lexicon_raw,
+       'lexicons/processed/' || n.category || '.csv' AS lexicon_csv,
+       p.category IS NOT NULL AS has_reviews
+FROM manifest_names n LEFT JOIN present p ON n.category = p.category
+"""
+
+SELECT_MANIFEST_CATEGORIES_SQL = "WITH " + MANIFEST_NAMES_CTE + """
+SELECT * FROM reviews WHERE category IN (SELECT category FROM manifest_names)
+"""
+
+
+def _lexicon_lines(files: str, keep: str) -> str:
+    return f"""SELECT {keep}, CASE WHEN split_part(line, ',', 1) IN ('', '""') THEN NULL
+                      ELSE split_part(line, ',', 1) END AS word,
+       CASE WHEN contains(line, ',') THEN TRY_CAST(substr(line, length(split_part(line, ',', 1)) + 2) AS DOUBLE)
+       END AS score
+FROM (SELECT {keep}, unnest(string_split(content, chr(10))) AS line FROM {files}) WHERE line <> ''"""
+
+
+READ_STORED_LEXICONS_SQL = """
+WITH files AS (
+  SELECT path, content FROM lexicon_files
+  WHERE starts_with(path, 'lexicon/reviews_Toddler_Care_5/') AND ends_with(path, '.csv')
+    AND NOT contains(substr(path, 32), '/')
+)
+SELECT word, score FROM (""" + _lexicon_lines("files", "path") + ")"
+
+STORED_LEXICONS_CTE = """
+stored_files AS (
+  SELECT regexp_replace(regexp_replace(split_part(path, '/', 2), '^reviews_', ''), '_5$', '') AS category, content
+  FROM lexicon_files
+  WHERE starts_with(path, 'lexicon/') AND len(string_split(path, '/')) = 3
+    AND ends_with(split_part(path, '/', 2), '_5') AND ends_with(path, '.csv')
+),
+stored AS (""" + _lexicon_lines("stored_files", "category") + ")"
+
+CONSOLIDATE_LEXICONS_SQL = "WITH " + STORED_LEXICONS_CTE + " SELECT category, word, score FROM stored"
+
+LEXICON_DRIFT_SQL = LEXICON_CHAIN + "," + STORED_LEXICONS_CTE + """,
+old AS (SELECT category, word, avg(score) AS stored_score FROM stored WHERE word IS NOT NULL GROUP BY ALL),
+new AS (SELECT category, word, score AS fresh_score FROM lexicon WHERE word <> ''),
+both_cats AS (SELECT DISTINCT category FROM old INTERSECT SELECT DISTINCT category FROM new),
+drift AS (
+  SELECT coalesce(o.category, n.category) AS category, coalesce(o.word, n.word) AS word, o.stored_score,
+         n.fresh_score
+  FROM (SELECT * FROM old WHERE category IN (SELECT category FROM both_cats)) o
+  FULL JOIN (SELECT * FROM new WHERE category IN (SELECT category FROM both_cats)) n
+    ON o.category = n.category AND o.word = n.word
+)
+SELECT category, word, stored_score, fresh_score, fresh_score - stored_score AS diff,
+       coalesce(stored_score IS NOT NULL AND fresh_score IS NOT NULL AND ((stored_score < 0) <> (fresh_score < 0)),
+                false) AS sign_changed
+FROM drift
+"""
+
+STORED_LEXICON_MATRIX_SQL = (
+    MATRIX_CHAIN.replace(
+        "lexicon AS (SELECT category, word, p_pos_w - p_neg_w AS score FROM probabilities)",
+        STORED_LEXICONS_CTE.strip() + ",\nlexicon AS (SELECT category, word, score FROM stored)")
+    .replace("FROM cats r, cats l,", "FROM cats r, (SELECT DISTINCT category FROM stored) l,")
+    + f" SELECT {MATRIX_COLUMNS} FROM matrix")
+
+LEXICON_CSV_ROUNDTRIP_SQL = LEXICON_CHAIN + """
+SELECT category, CASE WHEN word = '' THEN NULL ELSE word END AS word, score FROM lexicon
+"""
+
+RESULTS_CSV_ROUNDTRIP_SQL = CROSS_DOMAIN_MATRIX_SQL
+
+PARQUET_SPLIT_ROUNDTRIP_SQL = "WITH " + SPLIT_CTE + """
+SELECT * FROM split_rows WHERE category = 'Garden_Tools' AND split = 'train'
+"""
+
+PREPARE_REVIEWS_JOB_SQL = "WITH " + MANIFEST_NAMES_CTE + "," + PREPARED_CTE + """
+SELECT * FROM prepared WHERE category IN (SELECT category FROM manifest_names)
+"""
+
+SPLIT_REVIEWS_JOB_SQL = "WITH " + MANIFEST_NAMES_CTE + "," + SPLIT_CTE + """
+SELECT * FROM split_rows WHERE category IN (SELECT category FROM manifest_names)
+"""
+
+TRAIN_LEXICONS_JOB_SQL = LEXICON_CHAIN + "," + MANIFEST_NAMES_CTE + """
+SELECT category, word, score FROM lexicon WHERE category IN (SELECT category FROM manifest_names)
+"""
+
+EVALUATE_LEXICONS_JOB_SQL = MATRIX_CHAIN + "," + MANIFEST_NAMES_CTE + f"""
+SELECT {MATRIX_COLUMNS} FROM matrix
+WHERE review_category IN (SELECT category FROM manifest_names)
+  AND lexicon_category IN (SELECT category FROM manifest_names)
+"""
+
+SENTIMENT_STUDY_END_TO_END_SQL = EVALUATE_LEXICONS_JOB_SQL
+
+TRAIN_RATING_LEXICONS_JOB_SQL = "WITH " + RATING_LEXICON_CTES + f""",
+urls AS (
+  SELECT DISTINCT unnest(regexp_split_to_array(content, '[ \\t\\r\\n]+')) AS url
+  FROM manifests WHERE path = 'review-urls/reviews_urls.txt'
+),
+url_categories AS (SELECT {_category_of_stem(_stem('url'))} AS category FROM urls WHERE url <> '')
+SELECT category, word, score FROM rating_lexicon
+WHERE category IN (SELECT category FROM url_categories WHERE category IS NOT NULL)
+"""
+
+TOKEN_COVERAGE_SQL = MATRIX_CHAIN + """,
+set_tokens AS (
+  SELECT review_category, review_set, count(*)::BIGINT AS tokens FROM review_tokens WHERE word <> '' GROUP BY ALL
+),
+matched AS (
+  SELECT t.review_category, l.category AS lexicon_category, t.review_set, count(*)::BIGINT AS matched
+  FROM review_tokens t JOIN (SELECT DISTINCT category, word FROM lexicon WHERE score IS NOT NULL) l
+    ON t.word = l.word
+  WHERE t.word <> ''
+  GROUP BY ALL
+)
+SELECT g.review_category, g.lexicon_category, g.review_set, coalesce(s.tokens, 0) AS tokens,
+       coalesce(m.matched, 0) AS matched,
+       CASE WHEN coalesce(s.tokens, 0) = 0 THEN NULL ELSE coalesce(m.matched, 0) / s.tokens END AS coverage
+FROM grid g
+LEFT JOIN set_tokens s ON g.review_category = s.review_category AND g.review_set = s.review_set
+LEFT JOIN matched m ON g.review_category = m.review_category AND g.lexicon_category = m.lexicon_category
+                   AND g.review_set = m.review_set
+"""
+
+UNSCORED_REVIEW_COUNTS_SQL = MATRIX_CHAIN + """,
+set_reviews AS (
+  SELECT category AS review_category, split AS review_set, count(*)::BIGINT AS reviews
+  FROM (SELECT DISTINCT category, split, reviewID, overall FROM split_rows) GROUP BY ALL
+),
+scored AS (SELECT review_category, lexicon_category, review_set, count(*)::BIGINT AS scored FROM scores GROUP BY ALL)
+SELECT g.review_category, g.lexicon_category, g.review_set, coalesce(r.reviews, 0) AS reviews,
+       coalesce(s.scored, 0) AS scored, coalesce(r.reviews, 0) - coalesce(s.scored, 0) AS unscored
+FROM grid g
+LEFT JOIN set_reviews r ON g.review_category = r.review_category AND g.review_set = r.review_set
+LEFT JOIN scored s ON g.review_category = s.review_category AND g.lexicon_category = s.lexicon_category
+                  AND g.review_set = s.review_set
+"""
+
+SCORE_DISTRIBUTION_SQL = MATRIX_CHAIN + """
+SELECT review_category, lexicon_category, review_set, count(*)::BIGINT AS scored, min(review_score) AS min_score,
+       max(review_score) AS max_score, avg(review_score) AS mean_score, avg(pred::INTEGER) AS positive_share,
+       avg(target::INTEGER) AS actual_positive_share
+FROM preds GROUP BY ALL
+"""
+
+DOMAIN_TRANSFER_SUMMARY_SQL = MATRIX_CHAIN + """,
+test AS (SELECT * FROM matrix WHERE review_set = 'test'),
+own AS (SELECT lexicon_category, accuracy AS own_accuracy FROM test WHERE review_category = lexicon_category),
+other AS (
+  SELECT lexicon_category, count(*)::BIGINT AS other_cells, avg(accuracy) AS mean_other_accuracy,
+         arg_min(review_category, (-accuracy, review_category)) AS best_other_category
+  FROM test WHERE review_category <> lexicon_category AND accuracy IS NOT NULL GROUP BY lexicon_category
+)
+SELECT l.lexicon_category, o.own_accuracy, coalesce(x.other_cells, 0) AS other_cells, x.mean_other_accuracy,
+       x.best_other_category, o.own_accuracy - x.mean_other_accuracy AS gap
+FROM (SELECT DISTINCT lexicon_category FROM test) l
+LEFT JOIN own o ON l.lexicon_category = o.lexicon_category
+LEFT JOIN other x ON l.lexicon_category = x.lexicon_category
+"""
+
+BEST_LEXICON_PER_CATEGORY_SQL = MATRIX_CHAIN + """,
+test AS (SELECT * FROM matrix WHERE review_set = 'test' AND accuracy IS NOT NULL),
+best_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY review_category
+                               ORDER BY accuracy DESC, f1 DESC NULLS LAST, lexicon_category) AS rn
+  FROM test
+)
+SELECT r.review_category, r.lexicon_category AS best_lexicon, r.accuracy AS best_accuracy,
+       (SELECT max(t.accuracy) FROM test t WHERE t.review_category = r.review_category
+          AND t.lexicon_category = r.review_category) AS own_accuracy,
+       r.lexicon_category = r.review_category AS own_is_best
+FROM best_ranked r WHERE rn = 1
+"""
+
+POLARITY_FLIPS_SQL = LEXICON_CHAIN + """,
+named AS (SELECT * FROM lexicon WHERE word <> '')
+SELECT word, count(*)::BIGINT AS categories, count_if(score > 0)::BIGINT AS positive,
+       count_if(score < 0)::BIGINT AS negative, max(score) AS max_score,
+       arg_min(category, (-score, category)) AS max_category, min(score) AS min_score,
+       arg_min(category, (score, category)) AS min_category
+FROM named GROUP BY word HAVING count_if(score > 0) > 0 AND count_if(score < 0) > 0
+"""
+
+TOP_POLAR_WORDS_SQL = LEXICON_CHAIN + """,
+named AS (SELECT * FROM lexicon WHERE word <> ''),
+polar_ranked AS (
+  SELECT category, 'positive' AS polarity,
+         row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS rank, word, score FROM named
+  UNION ALL
+  SELECT category, 'negative' AS polarity,
+         row_number() OVER (PARTITION BY category ORDER BY score ASC, word) AS rank, word, score FROM named
+)
+SELECT category, polarity, rank::INTEGER AS rank, word, score FROM polar_ranked WHERE rank <= 10
+"""
+
+LEXICON_SIMILARITY_SQL = LEXICON_CHAIN + """,
+named AS (SELECT * FROM lexicon WHERE word <> ''),
+pairs AS (
+  SELECT a.category AS category_a, b.category AS category_b, a.score AS x, b.score AS y
+  FROM named a JOIN named b ON a.word = b.word AND a.category < b.category
+)
+SELECT category_a, category_b, count(*)::BIGINT AS shared_words,
+       count_if((x >= 0) = (y >= 0)) / count(*) AS sign_agreement,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY category_a, category_b
+"""

@@ -33,6 +33,38 @@ CASES = [
      study_sql.CROSS_DOMAIN_MATRIX_BALANCED_SQL),
     ("rating_lexicon_matrix", study.rating_lexicon_matrix, study_sql.RATING_LEXICON_MATRIX_SQL),
     ("evaluate_pair", study.evaluate_pair, study_sql.EVALUATE_PAIR_SQL),
+    ("split_summary", study.split_summary, study_sql.SPLIT_SUMMARY_SQL),
+    ("split_leakage", study.split_leakage, study_sql.SPLIT_LEAKAGE_SQL),
+    ("review_length_stats", study.review_length_stats, study_sql.REVIEW_LENGTH_STATS_SQL),
+    ("rating_histogram", study.rating_histogram, study_sql.RATING_HISTOGRAM_SQL),
+    ("data_quality_report", study.data_quality_report, study_sql.DATA_QUALITY_REPORT_SQL),
+    ("conflicting_review_keys", study.conflicting_review_keys, study_sql.CONFLICTING_REVIEW_KEYS_SQL),
+    ("top_products_by_reviews", study.top_products_by_reviews, study_sql.TOP_PRODUCTS_BY_REVIEWS_SQL),
+    ("category_from_path", study.category_from_path, study_sql.CATEGORY_FROM_PATH_SQL),
+    ("url_manifest", study.url_manifest, study_sql.URL_MANIFEST_SQL),
+    ("category_catalog", study.category_catalog, study_sql.CATEGORY_CATALOG_SQL),
+    ("select_manifest_categories", study.select_manifest_categories, study_sql.SELECT_MANIFEST_CATEGORIES_SQL),
+    ("read_stored_lexicons", study.read_stored_lexicons, study_sql.READ_STORED_LEXICONS_SQL),
+    ("consolidate_lexicons", study.consolidate_lexicons, study_sql.CONSOLIDATE_LEXICONS_SQL),
+    ("lexicon_drift", study.lexicon_drift, study_sql.LEXICON_DRIFT_SQL),
+    ("stored_lexicon_matrix", study.stored_lexicon_matrix, study_sql.STORED_LEXICON_MATRIX_SQL),
+    ("lexicon_csv_roundtrip", study.lexicon_csv_roundtrip, study_sql.LEXICON_CSV_ROUNDTRIP_SQL),
+    ("results_csv_roundtrip", study.results_csv_roundtrip, study_sql.RESULTS_CSV_ROUNDTRIP_SQL),
+    ("parquet_split_roundtrip", study.parquet_split_roundtrip, study_sql.PARQUET_SPLIT_ROUNDTRIP_SQL),
+    ("prepare_reviews_job", study.prepare_reviews_job, study_sql.PREPARE_REVIEWS_JOB_SQL),
+    ("split_reviews_job", study.split_reviews_job, study_sql.SPLIT_REVIEWS_JOB_SQL),
+    ("train_lexicons_job", study.train_lexicons_job, study_sql.TRAIN_LEXICONS_JOB_SQL),
+    ("train_rating_lexicons_job", study.train_rating_lexicons_job, study_sql.TRAIN_RATING_LEXICONS_JOB_SQL),
+    ("evaluate_lexicons_job", study.evaluate_lexicons_job, study_sql.EVALUATE_LEXICONS_JOB_SQL),
+    ("sentiment_study_end_to_end", study.sentiment_study_end_to_end, study_sql.SENTIMENT_STUDY_END_TO_END_SQL),
+    ("token_coverage", study.token_coverage, study_sql.TOKEN_COVERAGE_SQL),
+    ("unscored_review_counts", study.unscored_review_counts, study_sql.UNSCORED_REVIEW_COUNTS_SQL),
+    ("score_distribution", study.score_distribution, study_sql.SCORE_DISTRIBUTION_SQL),
+    ("domain_transfer_summary", study.domain_transfer_summary, study_sql.DOMAIN_TRANSFER_SUMMARY_SQL),
+    ("best_lexicon_per_category", study.best_lexicon_per_category, study_sql.BEST_LEXICON_PER_CATEGORY_SQL),
+    ("polarity_flips", study.polarity_flips, study_sql.POLARITY_FLIPS_SQL),
+    ("top_polar_words", study.top_polar_words, study_sql.TOP_POLAR_WORDS_SQL),
+    ("lexicon_similarity", study.lexicon_similarity, study_sql.LEXICON_SIMILARITY_SQL),
 ]
 
 
@@ -41,6 +73,13 @@ def test_query_matches_reference_sql(spark, sf001, name, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:12], ids=[c[0] for c in CASES[:12]])
+ODD_CASES = [c for c in CASES if c[0] in {
+    "clean_text", "review_key", "prepare_reviews", "tokenize_reviews", "stratified_split", "word_counts",
+    "class_word_counts", "corpus_stats", "class_priors", "word_probabilities", "lexicon", "rating_lexicon",
+    "cross_domain_matrix", "data_quality_report", "conflicting_review_keys", "top_products_by_reviews",
+    "review_length_stats", "category_catalog", "consolidate_lexicons"}]
+
+
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql):
     assert_matches_sql(query(spark, odd), odd, sql)
