@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from domainlex import schemas
 from domainlex.operators import analysis, approx, evaluation, lexicon, merge, prepare, quality, scoring, split
 from domainlex.plans import jobs
-from domainlex.session import fresh_dir, spread, stage
+from domainlex.session import fresh_dir, input_fingerprint, spread, stage, staged_once
 from domainlex.sources import landed, lexicon_store, manifests, tables
 from domainlex.streaming import landed as streams
 
@@ -32,10 +32,16 @@ def prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.prepare_reviews(review_table(spark, tables_dir))
 
 
+def _reviews_key(spark: SparkSession, tables_dir: str) -> tuple:
+    return (tables_dir, input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
+
+
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split rows, computed once and staged: training, scoring and reports all read them."""
-    prepared = stage(prepared_rows(spark, tables_dir), "prepared")
-    return stage(split.stratified_split(prepared), "split")
+    """Split rows, staged once per session and input: training, scoring and reports all read them."""
+    def build():
+        prepared = stage(prepared_rows(spark, tables_dir), "prepared")
+        return stage(split.stratified_split(prepared), "split")
+    return staged_once(spark, ("split",) + _reviews_key(spark, tables_dir), build)
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +49,8 @@ def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trained_lexicons(spark: SparkSession, tables_dir: str, prior: float | None = None) -> DataFrame:
-    return lexicon.train_lexicon(train_rows(spark, tables_dir), prior)
+    """One lexicon per category from the training rows (staged once per session, input and prior)."""
+    return study_lexicons(spark, tables_dir, prior)
 
 
 def scoring_lexicons(rows: DataFrame, prior: float | None = None) -> DataFrame:
@@ -55,6 +62,12 @@ def scoring_lexicons(rows: DataFrame, prior: float | None = None) -> DataFrame:
     return stage(lexicon.train_lexicon(lexicon.training_rows(rows), prior), "lexicon")
 
 
+def study_lexicons(spark: SparkSession, tables_dir: str, prior: float | None = None) -> DataFrame:
+    """The lexicons of the split rows, staged once per session, input and prior."""
+    return staged_once(spark, ("lexicon", prior) + _reviews_key(spark, tables_dir),
+                       lambda: scoring_lexicons(split_rows(spark, tables_dir), prior))
+
+
 # ---------------------------------------------------------------- preparing
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,13 +162,13 @@ def rating_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every train and test review scored with every category's lexicon."""
     rows = split_rows(spark, tables_dir)
-    return scoring.review_scores(rows, scoring_lexicons(rows))
+    return scoring.review_scores(rows, study_lexicons(spark, tables_dir))
 
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment predicted for every review with every lexicon."""
     rows = split_rows(spark, tables_dir)
-    return scoring.predictions(rows, scoring_lexicons(rows))
+    return scoring.predictions(rows, study_lexicons(spark, tables_dir))
 
 
 def category_pair_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,18 +179,18 @@ def category_pair_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of each category's own lexicon on its train and test reviews."""
     rows = split_rows(spark, tables_dir)
-    return evaluation.own_lexicon_counts(rows, scoring_lexicons(rows))
+    return evaluation.own_lexicon_counts(rows, study_lexicons(spark, tables_dir))
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of each category's own lexicon."""
     rows = split_rows(spark, tables_dir)
-    return evaluation.own_lexicon_metrics(rows, scoring_lexicons(rows))
+    return evaluation.own_lexicon_metrics(rows, study_lexicons(spark, tables_dir))
 
 
 def matrix(spark: SparkSession, tables_dir: str, prior: float | None = None) -> DataFrame:
     rows = split_rows(spark, tables_dir)
-    lex = scoring_lexicons(rows, prior)
+    lex = study_lexicons(spark, tables_dir, prior)
     return evaluation.cross_domain_matrix(rows, lex)
 
 
@@ -211,7 +224,7 @@ def evaluate_pair(spark: SparkSession, tables_dir: str, review_category: str = "
 def cross_domain_cells(spark: SparkSession, tables_dir: str, prior: float | None = None):
     """Split rows, lexicons, predictions, grid and matrix, built once for the reports below."""
     rows = split_rows(spark, tables_dir)
-    lex = scoring_lexicons(rows, prior)
+    lex = study_lexicons(spark, tables_dir, prior)
     preds = scoring.predictions(rows, lex)
     grid = evaluation.category_pair_grid(evaluation.distinct_categories(rows))
     return rows, lex, preds, grid, evaluation.fill_grid(grid, evaluation.confusion_by_cell(preds))
@@ -333,7 +346,7 @@ def predict_landed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landed_reviews(spark, tables_dir).select(
         "source_file", "line_no", "category", prepare.text.review_key().alias("reviewID"), "overall",
         prepare.text.clean_text("reviewText").alias("cleanedReview"))
-    scored = scoring.score_rows(rows, stage(trained_lexicons(spark, tables_dir), "lexicon"),
+    scored = scoring.score_rows(rows, trained_lexicons(spark, tables_dir),
                                 ["source_file", "line_no", "reviewID", "overall"])
     out = fresh_dir(spark, "landed-predictions")
     scored.select("source_file", "line_no", "category", "reviewID", "overall", "review_score", "pred") \

@@ -85,3 +85,31 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Paths, sizes and modification times of the files under ``path``: changes when the input does."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    listing = []
+    while files.hasNext():
+        status = files.next()
+        listing.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(listing))
+
+
+_STAGED: dict[tuple, DataFrame] = {}
+
+
+def staged_once(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """Stage the result of ``build()`` once per session and key, and reuse it afterwards.
+
+    ``key`` must identify the inputs completely (for example with
+    ``input_fingerprint``), so a changed input is staged again.
+    """
+    full_key = (spark.sparkContext.applicationId, checkpoint_dir(spark)) + key
+    if full_key not in _STAGED:
+        _STAGED[full_key] = build()
+    return _STAGED[full_key]
