@@ -54,6 +54,6 @@ def approx_frequent_words(train_rows: DataFrame, share: float = FREQUENT_SHARE)
     toks = words(train_rows, keep=("category",), non_empty=True)
     counts = toks.groupBy("category", "word").agg(F.count(F.lit(1)).alias("_c"))
     totals = counts.groupBy("category").agg(F.sum("_c").alias("_m"))
-    joined = counts.join(totals, "category")
+    joined = counts.join(F.broadcast(totals), "category")  # one row per category
     return joined.where(F.col("_c") >= F.col("_m") * F.lit(share)).select(
         "category", "word", F.col("_c").cast("double").alias("approx_count"))

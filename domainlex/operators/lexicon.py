@@ -209,7 +209,8 @@ def incremental_update(counts: DataFrame, review_counts: DataFrame, previous: Da
     rows keep their previous scores untouched.  Returns the updated counts,
     review counts and lexicon.
     """
-    touched = new_rows.select("category").distinct()
+    # One row per category with new rows: bounded by the number of categories.
+    touched = F.broadcast(new_rows.select("category").distinct())
     words = (counts.join(touched, "category", "left_semi").unionByName(class_word_counts(new_rows))
              .groupBy("category", "word")
              .agg(*[F.sum(c).cast("long").alias(c) for c in ("c", "c_pos", "c_neg")]))

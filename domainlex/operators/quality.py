@@ -73,7 +73,7 @@ def top_products_by_reviews(reviews: DataFrame, k: int = 10) -> DataFrame:
     totals = per_product.groupBy("category").agg(F.sum("reviews").alias("_total"))
     top = top_k_per_group(per_product, ["category"], [F.col("reviews").desc(), F.col("asin").asc()], k,
                           bucket_on=["asin"])
-    return top.join(totals, "category").select(
+    return top.join(F.broadcast(totals), "category").select(
         "category", "rank", "asin", "reviews", ratio(F.col("reviews"), F.col("_total")).alias("share"))
 
 

@@ -133,7 +133,8 @@ def evaluate_lexicons_job(spark: SparkSession, manifest_rows: DataFrame, root: s
     """
     rows = read_split(spark, _path(root, SPLIT))
     listed = manifests.manifest_names(manifest_rows, manifest_path)
-    cats = evaluation.distinct_categories(rows).join(listed, "category", "left_semi")
+    # Category lists are bounded by the number of categories, never by the data.
+    cats = F.broadcast(evaluation.distinct_categories(rows).join(listed, "category", "left_semi"))
     lex = lexicon_store.read_lexicon_csv(spark, _path(root, LEXICONS)).join(cats, "category", "left_semi")
     chosen = rows.join(cats, "category", "left_semi")
     result = evaluation.cross_domain_matrix(chosen, lex, cats, cats)

@@ -88,3 +88,17 @@ def write_store(lexicons: DataFrame, path: str, mode: str = "errorifexists") ->
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEXICON_WITH_CATEGORY).parquet(path).select("category", "word", "score")
+
+
+def read_lexicon_folders(spark: SparkSession, root: str, folder_glob: str = "*_5") -> DataFrame:
+    """Every ``.csv`` part of the lexicon folders under ``root`` matching ``folder_glob``.
+
+    Files are read with the declared ``word string, score double`` schema;
+    marker and checksum files are skipped by the ``*.csv`` filter.  The category
+    is the folder name without a leading ``reviews_`` and the trailing ``_5``.
+    """
+    rows = (spark.read.schema(schemas.LEXICON_CSV).option("pathGlobFilter", "*.csv")
+            .csv(f"{root.rstrip('/')}/{folder_glob}", header=False)
+            .withColumn("_folder", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)))
+    name = F.regexp_replace(F.regexp_replace("_folder", f"^{FOLDER_PREFIX}", ""), f"{FOLDER_SUFFIX}\\z", "")
+    return rows.select(name.alias("category"), "word", "score")

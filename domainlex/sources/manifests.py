@@ -53,7 +53,7 @@ def _location(template: str):
 def category_catalog(manifests: DataFrame, reviews: DataFrame, path: str = NAME_MANIFEST) -> DataFrame:
     """One row per listed category with its dataset locations and whether it has reviews."""
     names = manifest_names(manifests, path)
-    present = reviews.select("category").distinct().withColumn("has_reviews", F.lit(True))
+    present = F.broadcast(reviews.select("category").distinct().withColumn("has_reviews", F.lit(True)))
     return names.join(present, "category", "left").select(
         "category", *[_location(t).alias(k) for k, t in LOCATIONS.items()],
         F.coalesce(F.col("has_reviews"), F.lit(False)).alias("has_reviews"))
@@ -74,4 +74,5 @@ def url_manifest(manifests: DataFrame, path: str = URL_MANIFEST) -> DataFrame:
 
 def select_categories(reviews: DataFrame, categories: DataFrame) -> DataFrame:
     """Reviews whose category is listed (exact match); a name listed twice selects once."""
-    return reviews.join(categories.select("category").distinct(), "category", "left_semi")
+    # A list of category names: bounded by the number of categories.
+    return reviews.join(F.broadcast(categories.select("category").distinct()), "category", "left_semi")
