@@ -359,7 +359,7 @@ manifest_names AS (
   SELECT DISTINCT category FROM (
     SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS category
     FROM manifest_lines)
-  WHERE trim(category, ' ') <> ''
+  WHERE regexp_replace(category, '""" + STRIP_PATTERN + """', '', 'g') <> ''
 )"""
 
 CATEGORY_CATALOG_SQL = "WITH " + MANIFEST_NAMES_CTE + """,

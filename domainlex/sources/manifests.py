@@ -37,12 +37,13 @@ def manifest_names(manifests: DataFrame, path: str = NAME_MANIFEST) -> DataFrame
     """Distinct category names of a name manifest.
 
     Lines end at LF; one CR before it is dropped, so LF and CRLF files agree.
-    Blank lines are skipped; other names are kept exactly as written.
+    Blank lines (empty or only white space) are skipped; other names are kept
+    exactly as written.
     """
     lines = manifest_content(manifests, path).select(F.explode(F.split("content", "\n", -1)).alias("line"))
     names = lines.select(F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)"))
                          .otherwise(F.col("line")).alias("category"))
-    return names.where(F.trim("category") != F.lit("")).distinct()
+    return names.where(text.strip_whitespace("category") != F.lit("")).distinct()
 
 
 def _location(template: str):

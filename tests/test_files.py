@@ -57,3 +57,12 @@ def test_lexicon_csv_keeps_word_like_nulls(spark, word):
     lexicon_store.write_lexicon_csv(df, os.path.join(root, "out"))
     back = {r.word: r.score for r in lexicon_store.read_lexicon_csv(spark, os.path.join(root, "out")).collect()}
     assert back == {word: 0.5, None: -0.0}
+
+
+def test_command_line_runs_a_query(spark, sf0001, capsys):
+    from domainlex.__main__ import main
+    assert main(["list"]) == 0
+    assert "cross_domain_matrix" in capsys.readouterr().out.split()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "matrix")
+    assert main(["query", "category_catalog", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
