@@ -7,7 +7,8 @@ found in that lexicon; a review with no known word gets no score.  A score of
 zero or more predicts positive.
 
 Plan shape: tokens are joined with all lexicons at once on ``word`` and summed
-per ``(review, lexicon category)``.  The lexicon side is broadcast only after
+per ``(review, lexicon category)``, with categories replaced by small integer
+ids for the join and the aggregation (names are joined back at the end).  The lexicon side is broadcast only after
 a row count shows it is small (``lexicon_side``); beyond that limit the join
 is a sort-merge join whose skewed partitions (very frequent words) adaptive
 execution splits.  The token stream is never the broadcast side.  The final
@@ -17,7 +18,7 @@ are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlex.functions import text
@@ -44,19 +45,38 @@ def usable_lexicon(lexicons: DataFrame) -> DataFrame:
         .select(F.col("category").alias("lexicon_category"), "word", "score")
 
 
-def lexicon_side(lexicons: DataFrame, max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The lexicon side of a token join, broadcast only below a checked size.
+def category_ids(*frames: DataFrame) -> DataFrame:
+    """``category -> _cid``: a small integer per category name found in the frames.
 
-    Counting the rows is an action; pass a stored (or cached) lexicon so the
-    count reads file metadata instead of retraining.  Above the limit, or with
-    ``max_broadcast_rows=None``, the join is a sort-merge join on ``word`` whose
-    skewed partitions adaptive execution splits.  The token stream itself is
-    never broadcast.
+    One row per category (bounded by the number of categories), numbered in
+    name order, so recomputing it gives the same ids.  Grouping and joining on
+    an integer instead of the name makes the scoring aggregation cheaper.
+    """
+    names = frames[0].select("category")
+    for frame in frames[1:]:
+        names = names.unionByName(frame.select("category"))
+    names = names.where(F.col("category").isNotNull()).distinct()
+    return F.broadcast(names.withColumn("_cid", F.row_number().over(Window.orderBy("category")).cast("int")))
+
+
+def broadcast_if_small(side: DataFrame, sized_by: DataFrame,
+                       max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``side`` only when ``sized_by`` has at most ``max_broadcast_rows`` rows.
+
+    Counting is an action; pass a stored (or cached) lexicon so the count reads
+    file metadata instead of retraining.  Above the limit, or with
+    ``max_broadcast_rows=None``, the join is a sort-merge join whose skewed
+    partitions (very frequent words) adaptive execution splits.  The token
+    stream itself is never broadcast.
     """
-    usable = usable_lexicon(lexicons)
-    if max_broadcast_rows is not None and lexicons.count() <= max_broadcast_rows:
-        return F.broadcast(usable)
-    return usable.hint("merge")
+    if max_broadcast_rows is not None and sized_by.count() <= max_broadcast_rows:
+        return F.broadcast(side)
+    return side.hint("merge")
+
+
+def lexicon_side(lexicons: DataFrame, max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Usable lexicon rows (``lexicon_category, word, score``) as the side of a token join."""
+    return broadcast_if_small(usable_lexicon(lexicons), lexicons, max_broadcast_rows)
 
 
 def review_scores(split_rows: DataFrame, lexicons: DataFrame,
@@ -66,9 +86,19 @@ def review_scores(split_rows: DataFrame, lexicons: DataFrame,
     ``lexicons`` has ``category, word, score``; if a word is listed twice in one
     lexicon, each line adds its score per matching occurrence.
     """
-    joined = review_tokens(split_rows).join(lexicon_side(lexicons, max_broadcast_rows), "word")
-    return (joined.groupBy(*REVIEW_GROUP, "lexicon_category")
-            .agg(F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens"))
+    ids = category_ids(split_rows, lexicons)
+    toks = split_rows.join(ids, "category").select(
+        F.col("_cid").alias("_rc"), F.col("split").alias("review_set"), "reviewID", "overall", "target",
+        F.explode(text.tokens("cleanedReview")).alias("word"),
+    ).where(F.col("word") != F.lit(""))
+    lex = usable_lexicon(lexicons).join(ids.withColumnRenamed("category", "lexicon_category"), "lexicon_category") \
+        .select(F.col("_cid").alias("_lc"), "word", "score")
+    joined = toks.join(broadcast_if_small(lex, lexicons, max_broadcast_rows), "word")
+    sums = (joined.groupBy("_rc", "review_set", "reviewID", "overall", "target", "_lc")
+            .agg(F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens")))
+    review_names = ids.select(F.col("_cid").alias("_rc"), F.col("category").alias("review_category"))
+    lexicon_names = ids.select(F.col("_cid").alias("_lc"), F.col("category").alias("lexicon_category"))
+    return (sums.join(review_names, "_rc").join(lexicon_names, "_lc")
             .select("review_category", "review_set", "reviewID", "overall", "target",
                     "lexicon_category", "review_score", "matched_tokens"))
 
