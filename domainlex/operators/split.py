@@ -16,9 +16,13 @@ cut point from a histogram:
    aggregation, so the data itself is not shuffled;
 2. a running sum over the small histogram finds, per stratum, the bucket that
    holds the cut and how many of its rows still go to ``test``;
-3. rows in earlier buckets are ``test``, rows in later buckets are ``train``,
-   and only the rows of the cut bucket (about ``n / 65536`` per stratum) are
-   ranked exactly with a window.
+3. rows in earlier buckets are ``test``, rows in later buckets are ``train``;
+   the rows of the cut bucket (about ``n / 65536`` per stratum) collapse to
+   distinct lines with copy counts (map-side), and a window over those lines
+   decides how many copies of each line are ``test``;
+4. the cut bucket's rows are regenerated from those lines in chunks of at most
+   ``COPY_CHUNK`` copies spread over tasks, so even a huge group of copies is
+   never sorted or expanded in one task.
 
 The cut table has one row per stratum (at most twice the number of
 categories), so it is broadcast and the rows are never shuffled for the join.
@@ -38,7 +42,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from domainlex.schemas import SPLIT_COLUMNS
+from domainlex.schemas import PREPARED_COLUMNS, SPLIT_COLUMNS
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_FRACTION = Fraction(1, 5)
@@ -92,9 +96,53 @@ def stratum_cuts(keyed: DataFrame, fraction: Fraction) -> DataFrame:
                     F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_r")))
 
 
+#: Copies of one line are regenerated in chunks of at most this many rows.
+COPY_CHUNK = 10_000
+
+
+def _cut_lines(at_cut: DataFrame) -> DataFrame:
+    """Distinct lines of the cut buckets with their copy count ``_m`` and test copies ``_t``.
+
+    Copies of a line are whole-row equal, so they collapse into one row here
+    (map-side) and a group of copies never reaches the window; the window runs
+    per stratum over the cut bucket's distinct lines only.
+    """
+    lines = at_cut.groupBy(*PREPARED_COLUMNS, "_h", "_r").agg(F.count(F.lit(1)).alias("_m"))
+    before = Window.partitionBy(*STRATUM).orderBy(*split_order()).rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
+    tests = F.least(F.greatest(F.col("_r") - F.col("_before"), F.lit(0)), F.col("_m"))
+    return lines.select(*PREPARED_COLUMNS, "_m", tests.alias("_t"))
+
+
+def _regenerate(lines: DataFrame, chunk: int | None = None) -> DataFrame:
+    """Expand each distinct line back into its ``_m`` copies, the first ``_t`` of them ``test``.
+
+    Copies are interchangeable, so only their number per set matters.  A line
+    first becomes one descriptor per chunk of ``chunk`` copies; descriptors are
+    spread over tasks before they are expanded, so a huge group of copies is
+    regenerated in parallel rather than by one task.
+    """
+    chunk = chunk or COPY_CHUNK
+    chunks = lines.select(*PREPARED_COLUMNS, "_m", "_t",
+                          F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk).cast("long")))
+                          .alias("_c"))
+    low = F.col("_c") * chunk
+    chunks = (chunks
+              .withColumn("_n", F.least(F.col("_m") - low, F.lit(chunk)))
+              .withColumn("_nt", F.least(F.greatest(F.col("_t") - low, F.lit(0)), F.col("_n")))
+              .repartition("source_file", "line_no", "_c"))
+    rows = chunks.select(*PREPARED_COLUMNS, "_nt", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i"))
+    return rows.withColumn("split", F.when(F.col("_i") <= F.col("_nt"), F.lit("test")).otherwise(F.lit("train")))
+
+
 def stratified_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_fraction=DEFAULT_TEST_FRACTION,
                      bucket_chars: int = DEFAULT_BUCKET_CHARS) -> DataFrame:
-    """Every prepared row once per occurrence, with ``split`` = ``train`` or ``test``."""
+    """Every prepared row once per occurrence, with ``split`` = ``train`` or ``test``.
+
+    Rows sharing ``(source_file, line_no)`` must be copies of one line (whole-row
+    equal); copies are interchangeable, so which of them land in test is not
+    specified, only how many.
+    """
     fraction = as_fraction(test_fraction)
     keyed = (prepared
              .withColumn("_h", split_hash(seed))
@@ -107,11 +155,7 @@ def stratified_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_fractio
     settled = (joined
                .where(F.col("_cut").isNull() | (F.col("_b") != F.col("_cut")))
                .withColumn("split", F.when(F.col("_b") < F.col("_cut"), F.lit("test")).otherwise(F.lit("train"))))
-    rank = Window.partitionBy(*STRATUM).orderBy(*split_order())
-    at_cut = (joined
-              .where(F.col("_b") == F.col("_cut"))
-              .withColumn("split", F.when(F.row_number().over(rank) <= F.col("_r"), F.lit("test"))
-                          .otherwise(F.lit("train"))))
+    at_cut = _regenerate(_cut_lines(joined.where(F.col("_b") == F.col("_cut"))))
     return settled.select(*SPLIT_COLUMNS).unionByName(at_cut.select(*SPLIT_COLUMNS))
 
 

@@ -151,3 +151,20 @@ def test_pooled_lexicon_equals_renamed_categories(spark, sf001):
     assert pooled.keys() == renamed.keys()
     for w in pooled:
         assert pooled[w] == pytest.approx(renamed[w], abs=1e-12)
+
+
+@pytest.mark.parametrize("chunk", [4, 10_000])
+def test_split_counts_copies_at_the_cut(spark, monkeypatch, chunk):
+    monkeypatch.setattr(split, "COPY_CHUNK", chunk)
+    # Lines made up for the test: one line repeated 37 times, spread over partitions.
+    cols = "category string, source_file string, line_no bigint, reviewID string, asin string, reviewerID string, " \
+           "overall double, cleanedReview string, target boolean"
+    rows = [("c", "f", 1, "a-r", "a", "r", 5.0, "good", True)] * 37 + \
+           [("c", "f", i, f"a{i}-r", f"a{i}", "r", 5.0, "fine", True) for i in range(2, 12)]
+    prepared = spark.createDataFrame(rows, cols).repartition(5)
+    for width in (1, 4):
+        got = split.stratified_split(prepared, bucket_chars=width).collect()
+        assert len(got) == 47
+        assert sum(r.split == "test" for r in got) == 47 // 5
+        expected = brute_force_test_rows(prepared.collect())
+        assert Counter((r.source_file, r.line_no) for r in got if r.split == "test") == expected
