@@ -66,3 +66,18 @@ def test_command_line_runs_a_query(spark, sf0001, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "matrix")
     assert main(["query", "category_catalog", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_study_rerun_with_overwrite_gives_same_tables(spark, sf0001):
+    from domainlex.plans import jobs
+    root = tempfile.mkdtemp(prefix="study-")
+    reviews, manifests = tables.read_reviews(spark, sf0001), tables.read_manifests(spark, sf0001)
+    first = sorted(map(tuple, jobs.sentiment_study(spark, reviews, manifests, root).collect()))
+    stored = {name: sorted(map(tuple, spark.read.parquet(os.path.join(root, name)).collect()))
+              for name in ("processed", "split")}
+    with pytest.raises(Exception):
+        jobs.prepare_reviews_job(spark, reviews, manifests, root)
+    second = sorted(map(tuple, jobs.sentiment_study(spark, reviews, manifests, root, mode="overwrite").collect()))
+    assert first == second and len(first) > 0
+    for name, rows in stored.items():
+        assert sorted(map(tuple, spark.read.parquet(os.path.join(root, name)).collect())) == rows
