@@ -2,6 +2,9 @@
 
 Exact split
 -----------
+Computing the cut is eager: it checkpoints the cut buckets' distinct lines
+(normally a tiny table) so that their range partitions stay fixed.
+
 Within every ``(category, target)`` stratum of ``n`` rows, rows are ordered by
 ``md5('<seed>:' + reviewID)`` (lower-case hex), then ``reviewID``, ``overall``,
 ``cleanedReview`` (nulls first), ``source_file`` and ``line_no``.  The first
@@ -18,8 +21,9 @@ cut point from a histogram:
    holds the cut and how many of its rows still go to ``test``;
 3. rows in earlier buckets are ``test``, rows in later buckets are ``train``;
    the rows of the cut bucket (about ``n / 65536`` per stratum) collapse to
-   distinct lines with copy counts (map-side), and a window over those lines
-   decides how many copies of each line are ``test``;
+   distinct lines with copy counts (map-side); those lines are range-partitioned
+   on the split order and checkpointed, and running counts inside each range
+   plus per-range offsets decide how many copies of each line are ``test``;
 4. the cut bucket's rows are regenerated from those lines in chunks of at most
    ``COPY_CHUNK`` copies spread over tasks, so even a huge group of copies is
    never sorted or expanded in one task.
@@ -43,6 +47,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlex.schemas import PREPARED_COLUMNS, SPLIT_COLUMNS
+from domainlex.session import checkpoint_dir
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_FRACTION = Fraction(1, 5)
@@ -100,17 +105,35 @@ def stratum_cuts(keyed: DataFrame, fraction: Fraction) -> DataFrame:
 COPY_CHUNK = 10_000
 
 
-def _cut_lines(at_cut: DataFrame) -> DataFrame:
+def _cut_lines(at_cut: DataFrame, range_partitions: int | None = None) -> DataFrame:
     """Distinct lines of the cut buckets with their copy count ``_m`` and test copies ``_t``.
 
     Copies of a line are whole-row equal, so they collapse into one row here
-    (map-side) and a group of copies never reaches the window; the window runs
-    per stratum over the cut bucket's distinct lines only.
+    (map-side) and a group of copies never reaches a window.  The distinct
+    lines are then range-partitioned on the split order, so even one review
+    identifier holding a large share of a stratum is spread over many tasks;
+    the range partitions are fixed with a checkpoint (in the session's shared
+    checkpoint folder), each line's position is its running count inside its
+    range plus the copies of the stratum's earlier ranges.
     """
+    spark = at_cut.sparkSession
+    checkpoint_dir(spark)
     lines = at_cut.groupBy(*PREPARED_COLUMNS, "_h", "_r").agg(F.count(F.lit(1)).alias("_m"))
-    before = Window.partitionBy(*STRATUM).orderBy(*split_order()).rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
-    tests = F.least(F.greatest(F.col("_r") - F.col("_before"), F.lit(0)), F.col("_m"))
+    parts = range_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [F.col(c).asc() for c in STRATUM] + split_order()
+    ranged = lines.repartitionByRange(parts, *ordered).checkpoint(eager=True) \
+        .withColumn("_pid", F.spark_partition_id())
+    per_range = ranged.groupBy(*STRATUM, "_pid").agg(F.sum("_m").alias("_pm"))
+    earlier = Window.partitionBy(*STRATUM).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per stratum and range partition: bounded by strata times partitions.
+    offsets = F.broadcast(per_range.withColumn("_offset", F.coalesce(F.sum("_pm").over(earlier), F.lit(0)))
+                          .drop("_pm"))
+    inside = Window.partitionBy(*STRATUM, "_pid").orderBy(*split_order()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    lines = ranged.withColumn("_local", F.coalesce(F.sum("_m").over(inside), F.lit(0))) \
+        .join(offsets, [*STRATUM, "_pid"])
+    before = F.col("_offset") + F.col("_local")
+    tests = F.least(F.greatest(F.col("_r") - before, F.lit(0)), F.col("_m"))
     return lines.select(*PREPARED_COLUMNS, "_m", tests.alias("_t"))
 
 

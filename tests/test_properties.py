@@ -168,3 +168,17 @@ def test_split_counts_copies_at_the_cut(spark, monkeypatch, chunk):
         assert sum(r.split == "test" for r in got) == 47 // 5
         expected = brute_force_test_rows(prepared.collect())
         assert Counter((r.source_file, r.line_no) for r in got if r.split == "test") == expected
+
+
+def test_split_with_one_review_id_holding_most_rows(spark):
+    # Rows made up for the test: most rows lack both keys, so they share the empty review identifier.
+    cols = "category string, source_file string, line_no bigint, reviewID string, asin string, reviewerID string, " \
+           "overall double, cleanedReview string, target boolean"
+    rows = [("c", f"f{i % 3}", i, "", None, None, float(1 + i % 2), f"text {i % 17}", False) for i in range(300)]
+    rows += [("c", "g", i, f"a{i}-r", f"a{i}", "r", 1.0, "bad", False) for i in range(40)]
+    rows += [("c", "f0", 5, "", None, None, 2.0, "text 5", False)] * 9
+    prepared = spark.createDataFrame(rows, cols).repartition(6)
+    got = split.stratified_split(prepared).collect()
+    assert len(got) == len(rows)
+    assert Counter((r.source_file, r.line_no) for r in got if r.split == "test") == \
+        brute_force_test_rows(prepared.collect())
