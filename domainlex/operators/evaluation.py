@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainlex.functions.metrics import confusion_aggregates, with_metrics
+from domainlex.operators.scoring import own_review_scores, with_prediction
 from domainlex.operators.scoring import predictions as predict
 from domainlex.schemas import RESULT_COLUMNS
 
@@ -80,8 +81,7 @@ def cross_domain_matrix(split_rows: DataFrame, lexicons: DataFrame,
 
 def own_lexicon_counts(split_rows: DataFrame, lexicons: DataFrame) -> DataFrame:
     """Confusion counts of each category's own lexicon on its train and test reviews."""
-    own = lexicons.join(distinct_categories(split_rows), "category", "left_semi")
-    preds = predict(split_rows, own).where(F.col("review_category") == F.col("lexicon_category"))
+    preds = with_prediction(own_review_scores(split_rows, lexicons))
     cats = distinct_categories(split_rows)
     grid = cats.select(F.col("category"), F.explode(F.array(*[F.lit(s) for s in REVIEW_SETS])).alias("review_set"))
     counts = preds.groupBy(F.col("review_category").alias("category"), "review_set").agg(*confusion_aggregates())

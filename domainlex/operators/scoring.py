@@ -127,3 +127,22 @@ def score_rows(rows: DataFrame, lexicons: DataFrame, keys: list[str]) -> DataFra
     lex = lexicon_side(lexicons).withColumnRenamed("lexicon_category", "category")
     joined = toks.join(lex, ["category", "word"])
     return with_prediction(joined.groupBy(*keys, "category").agg(F.sum("score").alias("review_score")))
+
+
+def own_review_scores(split_rows: DataFrame, lexicons: DataFrame,
+                      max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Score every review with its own category's lexicon only.
+
+    The same rows as ``review_scores`` where the lexicon category equals the
+    review category, computed by joining on ``(category, word)`` so each token
+    meets one lexicon instead of all of them.
+    """
+    toks = split_rows.select("category", F.col("split").alias("review_set"), "reviewID", "overall", "target",
+                             F.explode(text.tokens("cleanedReview")).alias("word")) \
+        .where(F.col("word") != F.lit(""))
+    lex = usable_lexicon(lexicons).withColumnRenamed("lexicon_category", "category")
+    joined = toks.join(broadcast_if_small(lex, lexicons, max_broadcast_rows), ["category", "word"])
+    sums = joined.groupBy("category", "review_set", "reviewID", "overall", "target").agg(
+        F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens"))
+    return sums.select(F.col("category").alias("review_category"), "review_set", "reviewID", "overall", "target",
+                       F.col("category").alias("lexicon_category"), "review_score", "matched_tokens")
