@@ -573,3 +573,138 @@ SELECT category_a, category_b, count(*)::BIGINT AS shared_words,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
 FROM pairs GROUP BY category_a, category_b
 """
+
+
+# ---------------------------------------------------------------- landed JSON lines
+
+_BODY = "rtrim(value, chr(32) || chr(9) || chr(10) || chr(13))"
+_JSON_KINDS = {
+    "string": "= 'VARCHAR'",
+    "number": "IN ('BIGINT', 'UBIGINT', 'DOUBLE')",
+    "integer": "IN ('BIGINT', 'UBIGINT')",
+}
+_JSON_FIELDS = [("reviewerID", "string"), ("asin", "string"), ("reviewerName", "string"),
+                ("helpful", "integer_array"), ("reviewText", "string"), ("overall", "number"),
+                ("summary", "string"), ("unixReviewTime", "integer"), ("reviewTime", "string")]
+
+
+def _field_ok(name: str, kind: str) -> str:
+    t = f"json_type({_BODY}, '$.{name}')"
+    if kind == "integer_array":
+        cond = (f"({t} = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract({_BODY}, '$.{name}[*]'), "
+                f"lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'NULL'))), true))")
+    else:
+        cond = f"{t} {_JSON_KINDS[kind]}"
+    return f"({t} IS NULL OR {t} = 'NULL' OR {cond})"
+
+
+LINE_REASON = (
+    f"CASE WHEN value IS NULL OR regexp_replace(value, '{STRIP_PATTERN}', '', 'g') = '' THEN 'blank' "
+    f"WHEN NOT coalesce(json_valid({_BODY}), false) OR json_type({_BODY}) <> 'OBJECT' THEN 'not_json_object' "
+    f"WHEN NOT ({' AND '.join(_field_ok(n, k) for n, k in _JSON_FIELDS)}) THEN 'bad_field_type' END"
+)
+
+LANDED_CTE = f"""
+landed_lines AS (
+  SELECT source_file, line_no, value, landed_at, {LINE_REASON} AS reason, {_BODY} AS body FROM review_lines
+),
+scanned AS (
+  SELECT {_category_of_stem(_stem('source_file'))} AS category, source_file, line_no,
+         json_extract_string(body, '$.reviewerID') AS reviewerID, json_extract_string(body, '$.asin') AS asin,
+         json_extract_string(body, '$.reviewerName') AS reviewerName,
+         json_extract(body, '$.helpful')::BIGINT[] AS helpful,
+         json_extract_string(body, '$.reviewText') AS reviewText,
+         json_extract(body, '$.overall')::DOUBLE AS overall, json_extract_string(body, '$.summary') AS summary,
+         json_extract(body, '$.unixReviewTime')::BIGINT AS unixReviewTime,
+         json_extract_string(body, '$.reviewTime') AS reviewTime, landed_at
+  FROM landed_lines WHERE reason IS NULL
+),
+ingested AS (
+  SELECT * FROM scanned QUALIFY row_number() OVER (PARTITION BY source_file, line_no) = 1
+)"""
+
+SCAN_JSON_REVIEWS_SQL = "WITH " + LANDED_CTE + " SELECT * FROM scanned"
+
+QUARANTINE_BAD_LINES_SQL = "WITH " + LANDED_CTE + """
+SELECT source_file, line_no, value, landed_at, reason FROM landed_lines WHERE reason IS NOT NULL
+"""
+
+INGEST_LANDED_JSON_SQL = "WITH " + LANDED_CTE + " SELECT * FROM ingested"
+
+LANDING_LATENESS_REPORT_SQL = "WITH " + LANDED_CTE + f""",
+days AS (
+  SELECT try_strptime(regexp_extract(source_file, '(?:^|/)landed/(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1), '%Y-%m-%d')::DATE
+           AS folder_day,
+         {_category_of_stem(_stem('source_file'))} AS category, source_file, line_no, landed_at::DATE AS landed_day,
+         reason
+  FROM landed_lines
+)
+SELECT folder_day, category, count(*)::BIGINT AS lines, count(DISTINCT (source_file, line_no))::BIGINT AS distinct_lines,
+       count_if(landed_day > folder_day)::BIGINT AS late_lines,
+       coalesce(max(CASE WHEN landed_day > folder_day THEN date_diff('day', folder_day, landed_day) END), 0)::INTEGER
+         AS max_delay_days,
+       count_if(reason IS NOT NULL)::BIGINT AS invalid_lines
+FROM days GROUP BY folder_day, category
+"""
+
+_REVIEW_FIELDS = ("category, source_file, line_no, reviewerID, asin, reviewerName, helpful, reviewText, overall, "
+                  "summary, unixReviewTime, reviewTime, landed_at")
+
+MERGE_REDELIVERED_REVIEWS_SQL = "WITH " + LANDED_CTE + f""",
+candidates AS (
+  SELECT concat_ws('-', asin, reviewerID) AS reviewID, {_REVIEW_FIELDS}, 1 AS src FROM reviews
+  UNION ALL
+  SELECT concat_ws('-', asin, reviewerID) AS reviewID, {_REVIEW_FIELDS}, 0 AS src FROM ingested
+)
+SELECT reviewID, {_REVIEW_FIELDS} FROM candidates
+QUALIFY row_number() OVER (PARTITION BY category, reviewID
+                           ORDER BY unixReviewTime DESC NULLS LAST, landed_at DESC NULLS LAST, src,
+                                    source_file, line_no) = 1
+"""
+
+
+def _prepared_from(source: str, name: str = "prepared") -> str:
+    return PREPARED_CTE.replace("prepared AS (", f"{name} AS (", 1).replace("FROM reviews WHERE", f"FROM {source} WHERE")
+
+
+REFRESH_CATEGORY_REVIEWS_SQL = "WITH " + LANDED_CTE + f""",
+refreshed_source AS (
+  SELECT {_REVIEW_FIELDS} FROM reviews WHERE category NOT IN ('Audio_Gear', 'Snow_Sports')
+  UNION ALL SELECT {_REVIEW_FIELDS} FROM reviews WHERE category IN ('Audio_Gear', 'Snow_Sports')
+  UNION ALL SELECT {_REVIEW_FIELDS} FROM ingested WHERE category IN ('Audio_Gear', 'Snow_Sports')
+),""" + _prepared_from("refreshed_source", "refreshed") + " SELECT * FROM refreshed"
+
+STREAMING_REVIEW_INGEST_SQL = "WITH " + LANDED_CTE + "," + _prepared_from("ingested", "landed_prepared") + \
+    " SELECT * FROM landed_prepared"
+
+STREAMING_CLASS_WORD_COUNTS_SQL = "WITH " + LANDED_CTE + "," + _prepared_from("ingested", "landed_prepared") + """,
+landed_tokens AS (
+  SELECT category, target, unnest(string_split(cleanedReview, ' ')) AS word
+  FROM landed_prepared WHERE cleanedReview IS NOT NULL
+)
+SELECT category, word, count(*)::BIGINT AS c, count_if(target)::BIGINT AS c_pos, count_if(NOT target)::BIGINT AS c_neg
+FROM landed_tokens GROUP BY category, word
+"""
+
+PREDICT_LANDED_REVIEWS_SQL = LEXICON_CHAIN + "," + LANDED_CTE + f""",
+landed_scored_tokens AS (
+  SELECT source_file, line_no, category, concat_ws('-', asin, reviewerID) AS reviewID, overall,
+         unnest(string_split({_clean('reviewText')}, ' ')) AS word
+  FROM ingested WHERE reviewText IS NOT NULL
+)
+SELECT t.source_file, t.line_no, t.category, t.reviewID, t.overall, sum(l.score) AS review_score,
+       sum(l.score) >= 0 AS pred
+FROM landed_scored_tokens t JOIN lexicon l ON t.category = l.category AND t.word = l.word
+WHERE t.word <> '' AND l.score IS NOT NULL
+GROUP BY t.source_file, t.line_no, t.category, t.reviewID, t.overall
+"""
+
+STREAMING_PREDICT_LANDED_REVIEWS_SQL = PREDICT_LANDED_REVIEWS_SQL
+
+INCREMENTAL_LEXICON_UPDATE_SQL = (
+    "WITH " + LANDED_CTE + "," + _prepared_from("ingested", "landed_prepared") + ","
+    + SPLIT_CTE.replace(
+        "train AS (SELECT * FROM split_rows WHERE split = 'train')",
+        "train AS (SELECT category, target, cleanedReview FROM split_rows WHERE split = 'train' "
+        "UNION ALL SELECT category, target, cleanedReview FROM landed_prepared)")
+    + _lexicon_ctes(None) + " SELECT category, word, score FROM lexicon")

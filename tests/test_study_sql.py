@@ -65,6 +65,18 @@ CASES = [
     ("polarity_flips", study.polarity_flips, study_sql.POLARITY_FLIPS_SQL),
     ("top_polar_words", study.top_polar_words, study_sql.TOP_POLAR_WORDS_SQL),
     ("lexicon_similarity", study.lexicon_similarity, study_sql.LEXICON_SIMILARITY_SQL),
+    ("scan_json_reviews", study.scan_json_reviews, study_sql.SCAN_JSON_REVIEWS_SQL),
+    ("quarantine_bad_lines", study.quarantine_bad_lines, study_sql.QUARANTINE_BAD_LINES_SQL),
+    ("ingest_landed_json", study.ingest_landed_json, study_sql.INGEST_LANDED_JSON_SQL),
+    ("landing_lateness_report", study.landing_lateness_report, study_sql.LANDING_LATENESS_REPORT_SQL),
+    ("merge_redelivered_reviews", study.merge_redelivered_reviews, study_sql.MERGE_REDELIVERED_REVIEWS_SQL),
+    ("refresh_category_reviews", study.refresh_category_reviews, study_sql.REFRESH_CATEGORY_REVIEWS_SQL),
+    ("predict_landed_reviews", study.predict_landed_reviews, study_sql.PREDICT_LANDED_REVIEWS_SQL),
+    ("streaming_review_ingest", study.streaming_review_ingest, study_sql.STREAMING_REVIEW_INGEST_SQL),
+    ("streaming_class_word_counts", study.streaming_class_word_counts, study_sql.STREAMING_CLASS_WORD_COUNTS_SQL),
+    ("streaming_predict_landed_reviews", study.streaming_predict_landed_reviews,
+     study_sql.STREAMING_PREDICT_LANDED_REVIEWS_SQL),
+    ("incremental_lexicon_update", study.incremental_lexicon_update, study_sql.INCREMENTAL_LEXICON_UPDATE_SQL),
 ]
 
 
@@ -77,7 +89,8 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "clean_text", "review_key", "prepare_reviews", "tokenize_reviews", "stratified_split", "word_counts",
     "class_word_counts", "corpus_stats", "class_priors", "word_probabilities", "lexicon", "rating_lexicon",
     "cross_domain_matrix", "data_quality_report", "conflicting_review_keys", "top_products_by_reviews",
-    "review_length_stats", "category_catalog", "consolidate_lexicons"}]
+    "review_length_stats", "category_catalog", "consolidate_lexicons", "scan_json_reviews", "quarantine_bad_lines",
+    "merge_redelivered_reviews"}]
 
 
 @pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
