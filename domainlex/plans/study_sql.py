@@ -708,3 +708,15 @@ INCREMENTAL_LEXICON_UPDATE_SQL = (
         "train AS (SELECT category, target, cleanedReview FROM split_rows WHERE split = 'train' "
         "UNION ALL SELECT category, target, cleanedReview FROM landed_prepared)")
     + _lexicon_ctes(None) + " SELECT category, word, score FROM lexicon")
+
+PRIOR_SENSITIVITY_SQL = f"""
+SELECT review_category, lexicon_category, review_set, o.accuracy AS accuracy_observed,
+       b.accuracy AS accuracy_balanced,
+       CASE WHEN o.tp + o.tn + o.fp + o.fn = 0 THEN NULL
+            ELSE (o.tp + o.fp) / (o.tp + o.tn + o.fp + o.fn) END AS positive_share_observed,
+       CASE WHEN b.tp + b.tn + b.fp + b.fn = 0 THEN NULL
+            ELSE (b.tp + b.fp) / (b.tp + b.tn + b.fp + b.fn) END AS positive_share_balanced,
+       b.accuracy - o.accuracy AS delta
+FROM ({CROSS_DOMAIN_MATRIX_SQL}) o
+FULL JOIN ({CROSS_DOMAIN_MATRIX_BALANCED_SQL}) b USING (review_category, lexicon_category, review_set)
+"""

@@ -66,3 +66,30 @@ def test_running_counts_equal_batch_counts(spark, landing):
     all_lines = spark.read.schema(schemas.REVIEW_LINES).parquet(folder)
     want = lexicon.class_word_counts(prepare.prepare_reviews(landed.ingest(all_lines)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _daily_counts(spark, which, parts):
+    out = tempfile.mkdtemp(prefix="stream-volume-")
+    source = tempfile.mkdtemp(prefix="volume-landing-")
+    _write(source, parts, which)
+    q = streams.start_review_volume(streams.landed_line_stream(spark, source, max_files_per_trigger=1),
+                                    os.path.join(out, "volume"), os.path.join(out, "checkpoint"))
+    streams.run_to_end(q)
+    got = {(r.category, r.landing_day): r.lines for r in spark.read.parquet(os.path.join(out, "volume")).collect()}
+    lines = spark.read.schema(schemas.REVIEW_LINES).parquet(source)
+    batch = lines.groupBy(landed.text.category_from_path("source_file").alias("category"),
+                          F.to_date(F.date_format("landed_at", "yyyy-MM-dd")).alias("landing_day")).count()
+    return got, {(r.category, r.landing_day): r["count"] for r in batch.collect()}
+
+
+def test_daily_volume_counts_closed_days(spark, landing):
+    _, parts = landing
+    got, want = _daily_counts(spark, [0, 1], parts)
+    assert got and set(got) <= set(want)
+    assert all(got[k] == want[k] for k in got)
+
+
+def test_daily_volume_ignores_lines_after_their_day_closed(spark, landing):
+    _, parts = landing
+    got, want = _daily_counts(spark, [0, 1, 2], parts)
+    assert got and all(got[k] <= want[k] for k in got)

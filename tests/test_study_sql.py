@@ -77,6 +77,7 @@ CASES = [
     ("streaming_predict_landed_reviews", study.streaming_predict_landed_reviews,
      study_sql.STREAMING_PREDICT_LANDED_REVIEWS_SQL),
     ("incremental_lexicon_update", study.incremental_lexicon_update, study_sql.INCREMENTAL_LEXICON_UPDATE_SQL),
+    ("prior_sensitivity", study.prior_sensitivity, study_sql.PRIOR_SENSITIVITY_SQL),
 ]
 
 
