@@ -16,6 +16,8 @@ the same tables.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,7 +106,8 @@ def train_rating_lexicons_job(spark: SparkSession, reviews: DataFrame, manifest_
 def publish_category_folders(spark: SparkSession, staging: str, target: str, pattern: str, mode: str) -> None:
     """Move ``category=<name>`` folders written by Spark to ``<target>/<pattern.format(name)>``.
 
-    A metadata-only rename per category on the cluster file system.
+    A metadata-only rename per category on the cluster file system; Spark
+    escapes special characters in partition folder names as ``%XX``.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -114,12 +117,11 @@ def publish_category_folders(spark: SparkSession, staging: str, target: str, pat
     if fs.exists(dst_root) and mode != "overwrite":
         raise FileExistsError(f"{target} exists; pass mode='overwrite' to replace it")
     fs.mkdirs(dst_root)
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     for status in fs.listStatus(src):
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith("category="):
             continue
-        dst = jvm.org.apache.hadoop.fs.Path(dst_root, pattern.format(unescape(name[len("category="):])))
+        dst = jvm.org.apache.hadoop.fs.Path(dst_root, pattern.format(unquote(name[len("category="):])))
         if fs.exists(dst):
             fs.delete(dst, True)
         fs.rename(status.getPath(), dst)

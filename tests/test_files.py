@@ -81,3 +81,20 @@ def test_study_rerun_with_overwrite_gives_same_tables(spark, sf0001):
     assert first == second and len(first) > 0
     for name, rows in stored.items():
         assert sorted(map(tuple, spark.read.parquet(os.path.join(root, name)).collect())) == rows
+
+
+def test_rating_lexicon_folders_read_back(spark, sf001):
+    from domainlex.plans import jobs
+    root = tempfile.mkdtemp(prefix="rating-")
+    trained = jobs.train_rating_lexicons_job(spark, tables.read_reviews(spark, sf001),
+                                             tables.read_manifests(spark, sf001), root)
+    folders = sorted(os.listdir(os.path.join(root, "rating_lexicons")))
+    assert folders and all(f.startswith("reviews_") and f.endswith("_5") for f in folders)
+    back = lexicon_store.read_lexicon_folders(spark, os.path.join(root, "rating_lexicons"))
+    def order(row):
+        return row[0], row[1] is None, row[1] or ""
+    want = sorted(((r.category, r.word if r.word != "" else None, r.score) for r in trained.collect()
+                   if r.score is not None), key=order)
+    got = sorted(((r.category, r.word, r.score) for r in back.collect() if r.score is not None), key=order)
+    assert [(c, w) for c, w, _ in got] == [(c, w) for c, w, _ in want]
+    assert all(g[2] == pytest.approx(w[2], abs=1e-15) for g, w in zip(got, want))
