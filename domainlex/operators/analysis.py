@@ -66,13 +66,17 @@ def lexicon_similarity(lexicons: DataFrame) -> DataFrame:
     means = part.groupBy(*pair).agg(
         F.sum("n").alias("shared_words"), F.sum("agree").alias("_agree"),
         (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("_mean_a"),
-        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("_mean_b"))
+        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("_mean_b"),
+        # Equal bounds mean zero variance exactly, whatever rounding left in the moments.
+        (F.min("min_a") < F.max("max_a")).alias("_varies_a"),
+        (F.min("min_b") < F.max("max_b")).alias("_varies_b"))
     da, db = F.col("mean_a") - F.col("_mean_a"), F.col("mean_b") - F.col("_mean_b")
-    merged = part.join(means, pair).groupBy(*pair, "shared_words", "_agree").agg(
+    merged = part.join(means, pair).groupBy(*pair, "shared_words", "_agree", "_varies_a", "_varies_b").agg(
         F.sum(F.col("m2_a") + F.col("n") * da * da).alias("_m2_a"),
         F.sum(F.col("m2_b") + F.col("n") * db * db).alias("_m2_b"),
         F.sum(F.col("c_ab") + F.col("n") * da * db).alias("_c_ab"))
-    defined = (F.col("shared_words") >= 2) & (F.col("_m2_a") > 0) & (F.col("_m2_b") > 0)
+    defined = ((F.col("shared_words") >= 2) & F.col("_varies_a") & F.col("_varies_b")
+               & (F.col("_m2_a") > 0) & (F.col("_m2_b") > 0))
     return merged.select(
         *pair, F.col("shared_words").cast("long").alias("shared_words"),
         ratio(F.col("_agree"), F.col("shared_words")).alias("sign_agreement"),

@@ -19,6 +19,8 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("mean_a", T.DoubleType()), T.StructField("mean_b", T.DoubleType()),
     T.StructField("m2_a", T.DoubleType()), T.StructField("m2_b", T.DoubleType()),
     T.StructField("c_ab", T.DoubleType()),
+    T.StructField("min_a", T.DoubleType()), T.StructField("max_a", T.DoubleType()),
+    T.StructField("min_b", T.DoubleType()), T.StructField("max_b", T.DoubleType()),
 ])
 
 
@@ -49,7 +51,8 @@ def partial_moments(batches):
             mx, my = float(x.mean()), float(y.mean())
             agree = int(((x >= 0) == (y >= 0)).sum())
             out.append((a, cats[j], n, agree, mx, my, float(((x - mx) ** 2).sum()), float(((y - my) ** 2).sum()),
-                        float(((x - mx) * (y - my)).sum())))
+                        float(((x - mx) * (y - my)).sum()), float(x.min()), float(x.max()), float(y.min()),
+                        float(y.max())))
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in PARTIAL_SCHEMA.fields])
 

@@ -182,3 +182,15 @@ def test_split_with_one_review_id_holding_most_rows(spark):
     assert len(got) == len(rows)
     assert Counter((r.source_file, r.line_no) for r in got if r.split == "test") == \
         brute_force_test_rows(prepared.collect())
+
+
+def test_similarity_of_constant_scores_has_no_correlation(spark):
+    from domainlex.operators import analysis
+    # Scores made up for the test: category "b" gives every shared word the same score.
+    rows = [("a", f"w{i}", 0.1 * i) for i in range(1, 8)] + [("b", f"w{i}", 0.1) for i in range(1, 8)] + \
+           [("c", f"w{i}", -0.2 * i) for i in range(1, 8)]
+    lex = spark.createDataFrame(rows, "category string, word string, score double").repartition(3)
+    got = {(r.category_a, r.category_b): r for r in analysis.lexicon_similarity(lex).collect()}
+    assert got[("a", "b")].correlation is None and got[("b", "c")].correlation is None
+    assert got[("a", "c")].correlation == pytest.approx(-1.0)
+    assert got[("a", "c")].sign_agreement == 0.0 and got[("a", "b")].shared_words == 7
