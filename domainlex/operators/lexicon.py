@@ -165,11 +165,32 @@ def train_lexicon(train_rows: DataFrame, prior: float | None = None) -> DataFram
     return scores_from(word_probabilities(train_rows, prior))
 
 
-def pooled_lexicon(train_rows: DataFrame, prior: float | None = None, name: str = "all") -> DataFrame:
-    """One general lexicon over the training rows of every category together."""
-    pooled = train_rows.withColumn("category", F.lit(name))
-    probs = word_probabilities(pooled, prior)
-    return probs.select("word", "c", (F.col("p_pos_w") - F.col("p_neg_w")).alias("score"))
+def pooled_lexicon(train_rows: DataFrame, prior: float | None = None) -> DataFrame:
+    """One general lexicon over the training rows of every category together: ``word, c, score``.
+
+    The pooled corpus has a single set of totals, so they enter the formulas as
+    scalar subqueries (each computed once) rather than through a join.
+    """
+    counts = (words(train_rows.select(F.col("target").alias("_pos"), (~F.col("target")).alias("_neg"),
+                                      "cleanedReview"), keep=("_pos", "_neg"))
+              .groupBy("word")
+              .agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("_pos")).alias("c_pos"),
+                   F.count_if(F.col("_neg")).alias("c_neg")))
+    totals = counts.agg(F.struct(
+        F.sum("c").cast("long").alias("tokens"), F.sum("c_pos").cast("long").alias("tokens_pos"),
+        F.sum("c_neg").cast("long").alias("tokens_neg"), F.count(F.lit(1)).alias("vocabulary"))).scalar()
+    reviews = train_rows.agg(F.struct(F.count_if(F.col("target")).alias("n_pos"),
+                                      F.count_if(~F.col("target")).alias("n_neg"))).scalar()
+    if prior is None:
+        p_pos = ratio(reviews.getField("n_pos"), reviews.getField("n_pos") + reviews.getField("n_neg"))
+    else:
+        p_pos = F.lit(float(prior))
+    v = totals.getField("vocabulary")
+    p_w = ratio(F.col("c") + 1, totals.getField("tokens") + v)
+    p_w_pos = ratio(F.col("c_pos") + 1, totals.getField("tokens_pos") + v)
+    p_w_neg = ratio(F.col("c_neg") + 1, totals.getField("tokens_neg") + v)
+    score = F.try_divide(p_pos * p_w_pos, p_w) - F.try_divide((F.lit(1.0) - p_pos) * p_w_neg, p_w)
+    return counts.select("word", "c", score.alias("score"))
 
 
 def rating_priors(rated: DataFrame) -> DataFrame:
