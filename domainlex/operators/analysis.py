@@ -15,7 +15,7 @@ from domainlex.functions import text
 from domainlex.functions.metrics import ratio
 from domainlex.operators import pair_moments
 from domainlex.operators.evaluation import CELL
-from domainlex.operators.scoring import lexicon_side, review_tokens
+from domainlex.operators.scoring import join_lexicon, review_tokens, usable_lexicon
 from domainlex.operators.topk import top_k_per_group
 
 
@@ -162,10 +162,8 @@ def token_coverage(split_rows: DataFrame, lexicons: DataFrame, grid: DataFrame)
     """Share of non-empty review token occurrences each lexicon knows, per cell."""
     toks = review_tokens(split_rows).select("review_category", "review_set", "word")
     totals = toks.groupBy("review_category", "review_set").agg(F.count(F.lit(1)).alias("tokens"))
-    known = lexicons.where(F.col("score").isNotNull() & (F.col("word") != F.lit("")))
-    vocab = lexicon_side(known.select("category", "word", "score").dropDuplicates(["category", "word"]))
-    matched = toks.join(vocab.select("lexicon_category", "word"), "word") \
-        .groupBy(*CELL).agg(F.count(F.lit(1)).alias("matched"))
+    known = usable_lexicon(lexicons).select("lexicon_category", "word").distinct()
+    matched = join_lexicon(toks, known, lexicons).groupBy(*CELL).agg(F.count(F.lit(1)).alias("matched"))
     out = grid.join(totals, ["review_category", "review_set"], "left").join(matched, CELL, "left")
     tokens = F.coalesce(F.col("tokens"), F.lit(0)).cast("long")
     matched_c = F.coalesce(F.col("matched"), F.lit(0)).cast("long")

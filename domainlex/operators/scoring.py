@@ -9,9 +9,10 @@ zero or more predicts positive.
 Plan shape: tokens are joined with all lexicons at once on ``word`` and summed
 per ``(review, lexicon category)``, with categories replaced by small integer
 ids for the join and the aggregation (names are joined back at the end).  The lexicon side is broadcast only after
-a row count shows it is small (``lexicon_side``); beyond that limit the join
-is a sort-merge join whose skewed partitions (very frequent words) adaptive
-execution splits.  The token stream is never the broadcast side.  The final
+a row count shows it is small; beyond that limit the rows of the most
+frequent words are broadcast and only tokens of rarer words are shuffled to a
+sort-merge join (``join_lexicon``).  The token stream is never the broadcast
+side.  The final
 sum is a partial aggregation, so a review's tokens are combined before they
 are shuffled.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlex.functions import text
+from domainlex.operators.topk import top_k_per_group
 
 REVIEW_GROUP = ["review_category", "review_set", "reviewID", "overall", "target"]
 
@@ -29,6 +31,11 @@ REVIEW_GROUP = ["review_category", "review_set", "reviewID", "overall", "target"
 #: to the token join; about 40 bytes a row, so some 80 MB at the limit.
 MAX_BROADCAST_ROWS = 2_000_000
 
+#: Beyond that limit, the lexicon rows of this many most frequent words are
+#: broadcast (at most this many words times the number of categories) and only
+#: tokens of the remaining words are shuffled to the join.
+HOT_WORDS = 50_000
+
 
 def review_tokens(split_rows: DataFrame) -> DataFrame:
     """Non-empty token occurrences keyed by their review."""
@@ -59,24 +66,38 @@ def category_ids(*frames: DataFrame) -> DataFrame:
     return F.broadcast(names.withColumn("_cid", F.row_number().over(Window.orderBy("category")).cast("int")))
 
 
-def broadcast_if_small(side: DataFrame, sized_by: DataFrame,
-                       max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``side`` only when ``sized_by`` has at most ``max_broadcast_rows`` rows.
+def frequent_words(toks: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most frequent words of a token stream (ties by word), one column ``word``.
 
-    Counting is an action; pass a stored (or cached) lexicon so the count reads
-    file metadata instead of retraining.  Above the limit, or with
-    ``max_broadcast_rows=None``, the join is a sort-merge join whose skewed
-    partitions (very frequent words) adaptive execution splits.  The token
-    stream itself is never broadcast.
+    Counting is an aggregation with map-side combining, so each task ships at
+    most one row per distinct word; the top ``n`` are kept per hash slice and
+    then overall.
     """
-    if max_broadcast_rows is not None and sized_by.count() <= max_broadcast_rows:
-        return F.broadcast(side)
-    return side.hint("merge")
+    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_f")).withColumn("_all", F.lit(0))
+    return top_k_per_group(counts, ["_all"], [F.col("_f").desc(), F.col("word").asc()], n,
+                           bucket_on=["word"]).select("word")
+
 
+def join_lexicon(toks: DataFrame, lex: DataFrame, sized_by: DataFrame,
+                 max_broadcast_rows: int | None = MAX_BROADCAST_ROWS, hot_words: int | None = None,
+                 on: tuple[str, ...] = ("word",)) -> DataFrame:
+    """Join tokens with lexicon rows on ``word`` without ever shuffling the frequent words.
 
-def lexicon_side(lexicons: DataFrame, max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Usable lexicon rows (``lexicon_category, word, score``) as the side of a token join."""
-    return broadcast_if_small(usable_lexicon(lexicons), lexicons, max_broadcast_rows)
+    A lexicon within the size limit is broadcast whole.  A larger one is split:
+    the rows of the ``hot_words`` most frequent words of the token stream
+    (bounded by ``hot_words`` times the number of categories) are broadcast and
+    join those words' tokens where they are; only tokens of the remaining,
+    rarer words are shuffled into a sort-merge join.
+    """
+    keys = list(on)
+    if max_broadcast_rows is not None and sized_by.count() <= max_broadcast_rows:
+        return toks.join(F.broadcast(lex), keys)
+    hot = F.broadcast(frequent_words(toks, hot_words or HOT_WORDS))
+    hot_lex = F.broadcast(lex.join(hot, "word", "left_semi"))
+    cold_lex = lex.join(hot, "word", "left_anti").hint("merge")
+    near = toks.join(hot, "word", "left_semi").join(hot_lex, keys)
+    far = toks.join(hot, "word", "left_anti").join(cold_lex, keys)
+    return near.unionByName(far)
 
 
 def review_scores(split_rows: DataFrame, lexicons: DataFrame,
@@ -93,7 +114,7 @@ def review_scores(split_rows: DataFrame, lexicons: DataFrame,
     ).where(F.col("word") != F.lit(""))
     lex = usable_lexicon(lexicons).join(ids.withColumnRenamed("category", "lexicon_category"), "lexicon_category") \
         .select(F.col("_cid").alias("_lc"), "word", "score")
-    joined = toks.join(broadcast_if_small(lex, lexicons, max_broadcast_rows), "word")
+    joined = join_lexicon(toks, lex, lexicons, max_broadcast_rows)
     sums = (joined.groupBy("_rc", "review_set", "reviewID", "overall", "target", "_lc")
             .agg(F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens")))
     review_names = ids.select(F.col("_cid").alias("_rc"), F.col("category").alias("review_category"))
@@ -124,8 +145,8 @@ def score_rows(rows: DataFrame, lexicons: DataFrame, keys: list[str]) -> DataFra
     """
     toks = rows.select(*keys, "category", F.explode(text.tokens("cleanedReview")).alias("word")) \
         .where(F.col("word") != F.lit(""))
-    lex = lexicon_side(lexicons).withColumnRenamed("lexicon_category", "category")
-    joined = toks.join(lex, ["category", "word"])
+    lex = usable_lexicon(lexicons).withColumnRenamed("lexicon_category", "category")
+    joined = join_lexicon(toks, lex, lexicons, on=("category", "word"))
     return with_prediction(joined.groupBy(*keys, "category").agg(F.sum("score").alias("review_score")))
 
 
@@ -141,7 +162,7 @@ def own_review_scores(split_rows: DataFrame, lexicons: DataFrame,
                              F.explode(text.tokens("cleanedReview")).alias("word")) \
         .where(F.col("word") != F.lit(""))
     lex = usable_lexicon(lexicons).withColumnRenamed("lexicon_category", "category")
-    joined = toks.join(broadcast_if_small(lex, lexicons, max_broadcast_rows), ["category", "word"])
+    joined = join_lexicon(toks, lex, lexicons, max_broadcast_rows, on=("category", "word"))
     sums = joined.groupBy("category", "review_set", "reviewID", "overall", "target").agg(
         F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens"))
     return sums.select(F.col("category").alias("review_category"), "review_set", "reviewID", "overall", "target",

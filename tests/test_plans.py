@@ -51,7 +51,6 @@ def test_token_stream_is_never_broadcast(spark, sf0001):
 
 
 def test_no_query_plans_a_cross_product(spark, sf0001):
-    from domainlex.plans import study
     for query in (study.pooled_lexicon, study.cross_domain_matrix, study.category_pair_grid, study.lexicon_drift,
                   study.prior_sensitivity, study.data_quality_report, study.top_products_by_reviews):
         text = plan_text(query(spark, sf0001))

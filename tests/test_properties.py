@@ -194,3 +194,16 @@ def test_similarity_of_constant_scores_has_no_correlation(spark):
     assert got[("a", "b")].correlation is None and got[("b", "c")].correlation is None
     assert got[("a", "c")].correlation == pytest.approx(-1.0)
     assert got[("a", "c")].sign_agreement == 0.0 and got[("a", "b")].shared_words == 7
+
+
+def test_large_lexicon_path_gives_same_scores(spark, sf001, monkeypatch):
+    from domainlex.operators import scoring
+    rows = study.split_rows(spark, sf001)
+    lex = study.trained_lexicons(spark, sf001)
+    small = {tuple(r[:6]): (r.review_score, r.matched_tokens) for r in scoring.review_scores(rows, lex).collect()}
+    monkeypatch.setattr(scoring, "HOT_WORDS", 7)
+    large = scoring.review_scores(rows, lex, max_broadcast_rows=10)
+    got = {tuple(r[:6]): (r.review_score, r.matched_tokens) for r in large.collect()}
+    assert got.keys() == small.keys()
+    for key, (score, matched) in small.items():
+        assert got[key][1] == matched and got[key][0] == pytest.approx(score, abs=1e-9)
