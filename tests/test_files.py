@@ -98,3 +98,17 @@ def test_rating_lexicon_folders_read_back(spark, sf001):
     got = sorted(((r.category, r.word, r.score) for r in back.collect() if r.score is not None), key=order)
     assert [(c, w) for c, w, _ in got] == [(c, w) for c, w, _ in want]
     assert all(g[2] == pytest.approx(w[2], abs=1e-15) for g, w in zip(got, want))
+
+
+def test_predictions_survive_the_csv_round_trip(spark, sf001):
+    from domainlex.operators import scoring
+    from domainlex.plans import study
+    rows = study.split_rows(spark, sf001)
+    lex = study.trained_lexicons(spark, sf001)
+    out = os.path.join(tempfile.mkdtemp(prefix="lexicon-csv-"), "lexicons")
+    lexicon_store.write_lexicon_csv(lex, out)
+    back = lexicon_store.read_lexicon_csv(spark, out)
+    key = ["review_category", "review_set", "reviewID", "overall", "lexicon_category"]
+    a = {tuple(r[:5]): r.pred for r in scoring.predictions(rows, lex).select(*key, "pred").collect()}
+    b = {tuple(r[:5]): r.pred for r in scoring.predictions(rows, back).select(*key, "pred").collect()}
+    assert a == b and a
