@@ -2,8 +2,9 @@
 
 Exact split
 -----------
-Computing the cut is eager: it checkpoints the cut buckets' distinct lines
-(normally a tiny table) so that their range partitions stay fixed.
+Computing the cut is eager: it checkpoints the per-stratum cut table and the
+cut buckets' distinct lines (both normally tiny), so the histogram is computed
+once and the lines' range partitions stay fixed.
 
 Within every ``(category, target)`` stratum of ``n`` rows, rows are ordered by
 ``md5('<seed>:' + reviewID)`` (lower-case hex), then ``reviewID``, ``overall``,
@@ -118,7 +119,10 @@ def _cut_lines(at_cut: DataFrame, range_partitions: int | None = None) -> DataFr
     """
     spark = at_cut.sparkSession
     checkpoint_dir(spark)
-    lines = at_cut.groupBy(*PREPARED_COLUMNS, "_h", "_r").agg(F.count(F.lit(1)).alias("_m"))
+    # Checkpointed first, so that sampling the range bounds and writing the
+    # ranges read this small table instead of recomputing it from the rows.
+    lines = at_cut.groupBy(*PREPARED_COLUMNS, "_h", "_r").agg(F.count(F.lit(1)).alias("_m")) \
+        .checkpoint(eager=True)
     parts = range_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc() for c in STRATUM] + split_order()
     ranged = lines.repartitionByRange(parts, *ordered).checkpoint(eager=True) \
@@ -170,8 +174,10 @@ def stratified_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_fractio
     keyed = (prepared
              .withColumn("_h", split_hash(seed))
              .withColumn("_b", F.substring("_h", 1, bucket_chars)))
-    # One row per (category, label) stratum: bounded by twice the number of categories.
-    cuts = F.broadcast(stratum_cuts(keyed, fraction))
+    # One row per (category, label) stratum: bounded by twice the number of categories.  It is
+    # checkpointed (one pass over the rows) and then reused by every later step.
+    checkpoint_dir(prepared.sparkSession)
+    cuts = F.broadcast(stratum_cuts(keyed, fraction).checkpoint(eager=True))
     on = (keyed["category"].eqNullSafe(cuts["_cat"])) & (keyed["target"].eqNullSafe(cuts["_tgt"]))
     joined = keyed.join(cuts, on, "left")
 
