@@ -208,8 +208,9 @@ class SegmentField:
 def train_field(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> SegmentField:
     """Train on places of at most ``SAMPLE_DOCUMENTS`` documents, those with the smallest hash of their id.
 
-    A place teaches if every long run of digits in it is explained by the patterns.  Pairs of
-    places with one entity each are also joined by a space, as the patterns can't part them.
+    A place teaches if the patterns explain every long number in it that has gaps; an unbroken
+    number that fails their checks is no entity.  Pairs of places with one entity each are also
+    joined by a space, as the patterns can't part them.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = rows.select("id").dropna().distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
@@ -238,7 +239,7 @@ def teaching_examples(sample: list[str]) -> list[tuple[str, list[Span]]]:
         for _, start, end in spans:
             rest = rest[:start] + " " * (end - start) + rest[end:]
         apart = all(a[2] <= b[1] for a, b in zip(sorted(spans, key=lambda s: s[1]), sorted(spans, key=lambda s: s[1])[1:]))
-        if apart and not any(len(re.sub("[^0-9]", "", m[0])) >= 9 for m in DIGIT_CHAIN.finditer(rest)):
+        if apart and not any(sum(map(str.isdecimal, m[0])) >= 9 and not m[0].isdecimal() for m in DIGIT_CHAIN.finditer(rest)):
             examples.append((place, spans))
             if len(spans) == 1 and spans[0][1:] == (0, len(place)):
                 single.append((spans[0][0], place))
