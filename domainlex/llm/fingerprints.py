@@ -7,19 +7,21 @@ minima of two fingerprints estimates how much of their shingles two texts share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlex.llm.linking import link_documents
-from domainlex.llm.shingles import MinHasher, ShingleHasher, band_keys, list_column, mix
+from domainlex.llm.linking import link_documents, signatures
+from domainlex.llm.shingles import MinHasher, ShingleHasher
 from domainlex.session import stage
 
 PERMUTATIONS = 128
 BAND_ROWS = 4
+#: Likeness errs by 0.035 (one standard deviation) at similarity 0.8; pairs this far below are not compared in full.
+MARGIN = 0.2
 WIDTH = 5
 
 
@@ -51,23 +53,17 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     Rows without an id or without words get their own id as component.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    signed = stage(signatures(texts, width, PERMUTATIONS, BAND_ROWS), "fingerprints")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, hasher = ShingleHasher(width), MinHasher(PERMUTATIONS)
-        for batch in batches:
-            sets = list(shingler.sets(batch.column("text")))
-            minima = [hasher.minima(s) for s in sets]
-            keys = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys[:, 0].view(np.int64)),
-                 pa.array(keys[:, 1].copy().view(np.int64)), list_column([band_keys(m, BAND_ROWS) for m in minima], pa.int64()),
-                 list_column([m.view(np.int32) for m in minima], pa.int32())],
-                ["id", "n_shingles", "set_low", "set_high", "bands", "sketch"])
+    def minima() -> Callable[[np.ndarray], np.ndarray]:
+        hasher = MinHasher(PERMUTATIONS)
+        return lambda shingles: hasher.minima(shingles).astype(np.uint64)
 
-    kind = texts.schema["id"].dataType.simpleString()
-    signed = stage(texts.mapInArrow(rows, f"id {kind}, n_shingles bigint, set_low bigint, set_high bigint, "
-                                          "bands array<bigint>, sketch array<int>"), "fingerprints")
-    components = link_documents(texts, signed, width, percent, lambda one, other: F.lit(True))
+    def alike(one: Column, other: Column) -> Column:
+        equal = F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same))
+        return equal / PERMUTATIONS >= percent / 100 - MARGIN
+
+    components = link_documents(texts, signed, width, percent, minima, alike)
     return (signed.join(components, ["set_low", "set_high"], "left")
             .select(F.col("id").alias(id_column),
                     F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "id")).otherwise(F.col("id")).alias("component_id")))

@@ -9,22 +9,24 @@ one bit count per word compare 64 minima.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlex.llm.linking import link_documents
-from domainlex.llm.shingles import MinHasher, ShingleHasher, band_keys, list_column, mix
+from domainlex.llm.linking import link_documents, signatures
+from domainlex.llm.shingles import MinHasher, mix
 from domainlex.session import stage
 
-PERMUTATIONS = 128
 #: 32 bands of 4 minima: a pair at similarity 0.8 shares no band once in 20 million cases.
+PERMUTATIONS = 128
 BAND_ROWS = 4
-#: The estimate errs by 0.04 (one standard deviation) at similarity 0.8; candidates this far below go.
-MARGIN = 0.25
+#: Minima whose low bits make a candidate's sketch, and the bits kept of each.
+SKETCH_MINIMA = 1024
+SKETCH_BITS = 2
+#: The estimate errs by 0.015 (one standard deviation) at similarity 0.8; candidates this far below go.
+MARGIN = 0.065
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
@@ -37,48 +39,37 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     of ``documents`` are ignored.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = stage(signatures(texts, width), "signatures")
+    signed = stage(signatures(texts, width, PERMUTATIONS, BAND_ROWS), "signatures")
     least = percent / 100 - MARGIN
-    components = link_documents(texts, signed, width, percent, lambda a, b: estimated_similarity(a, b) >= least)
+    components = link_documents(texts, signed, width, percent, low_bit_sketcher,
+                                lambda one, other: estimated_similarity(one, other) >= least)
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "id")).otherwise(F.col("id"))
     return (signed.join(components, ["set_low", "set_high"], "left").withColumn("component_id", component)
             .select(F.col("id").alias(id_column), "n_shingles", "component_id",
                     F.expr("id IS NULL OR id = component_id").alias("kept")))
 
 
-def signatures(texts: DataFrame, width: int) -> DataFrame:
-    """Set size, 128-bit set key, band keys and packed low bits of every text."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, hasher = ShingleHasher(width), MinHasher(PERMUTATIONS)
-        for batch in batches:
-            sizes, lows, highs, bands, sketches = [], [], [], [], []
-            for shingles in shingler.sets(batch.column("text")):
-                minima = hasher.minima(shingles)
-                sizes.append(len(shingles))
-                lows.append(shingles.sum(dtype=np.uint64))
-                highs.append(mix(shingles).sum(dtype=np.uint64))
-                bands.append(band_keys(minima, BAND_ROWS))
-                sketches.append(packed_low_bits(minima))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(np.array(lows, np.uint64).view(np.int64)),
-                 pa.array(np.array(highs, np.uint64).view(np.int64)), list_column(bands, pa.int64()),
-                 list_column(sketches, pa.int64())],
-                ["id", "n_shingles", "set_low", "set_high", "bands", "sketch"])
-    return texts.mapInArrow(rows, f"id {texts.schema['id'].dataType.simpleString()}, n_shingles bigint, set_low bigint, "
-                                  "set_high bigint, bands array<bigint>, sketch array<bigint>")
+def low_bit_sketcher() -> Callable[[np.ndarray], np.ndarray]:
+    hasher = MinHasher(SKETCH_MINIMA)
+    return lambda shingles: packed_low_bits(hasher.minima(shingles))
 
 
 def packed_low_bits(minima: np.ndarray) -> np.ndarray:
-    """The lowest bits of all (mixed) minima, packed, followed by their second bits."""
+    """The lowest bits of all minima, packed, followed by the next lowest ones."""
     mixed = mix(minima.astype(np.uint64))
-    planes = [np.packbits(((mixed >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)) for bit in (0, 1)]
+    planes = [np.packbits(((mixed >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)) for bit in range(SKETCH_BITS)]
     return np.concatenate(planes).view(np.uint64)
 
 
 def estimated_similarity(one: Column, other: Column) -> Column:
-    """Jaccard similarity estimated from two sketches, corrected for chance agreement of two bits."""
-    words = PERMUTATIONS // 64
-    differing = sum((F.bit_count((one[i].bitwiseXOR(other[i])).bitwiseOR(one[i + words].bitwiseXOR(other[i + words])))
-                     for i in range(words)), F.lit(0))
-    agreeing = 1 - differing / PERMUTATIONS
-    return (agreeing - 0.25) / 0.75
+    """Jaccard similarity estimated from two sketches, corrected for bits that agree by chance."""
+    words = SKETCH_MINIMA // 64
+    unequal = F.lit(0)
+    for word in range(words):
+        planes = [F.get(one, F.lit(word + plane * words)).bitwiseXOR(F.get(other, F.lit(word + plane * words))) for plane in range(SKETCH_BITS)]
+        either = planes[0]
+        for plane in planes[1:]:
+            either = either.bitwiseOR(plane)
+        unequal = unequal + F.bit_count(either)
+    chance = 0.5**SKETCH_BITS
+    return (1 - unequal / SKETCH_MINIMA - chance) / (1 - chance)
