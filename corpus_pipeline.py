@@ -49,7 +49,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Token ids of every document, and whether they decode to exactly its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     checked = docs.select("doc_id", "source", "lang", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(checked, ranks), ranks)
+    decoded = byte_bpe.encode_texts(checked, ranks, decoded_column="decoded")
     return decoded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"),
                           (F.crc32("decoded") == F.col("text_crc32")).alias("lossless"))
 

@@ -16,6 +16,7 @@ import base64
 from collections.abc import Iterator
 from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -24,9 +25,11 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 #: How the rank files' vocabulary cuts a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces and token pairs that a worker remembers; when full, it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Longer pieces are encoded each time.
 REMEMBERED_CHARS = 40
+#: Texts that are held as Python objects at a time.
+ROWS = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,6 +45,11 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # Finds all tokens that end at a position; bytes are written as the characters with their values.
+        self.endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     def merged(self, piece: bytes) -> list[int]:
@@ -73,14 +81,15 @@ class PrefixEncoding:
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; stored prefixes stay as they are."""
-        first, self.piece = len(self.piece), self.piece + more
-        piece, last, ranks, tokens, fit = self.piece, self.last, self.vocabulary.ranks, self.vocabulary.tokens, self.vocabulary.fit
-        for end in range(first + 1, len(piece) + 1):
-            for start in range(max(0, end - self.vocabulary.longest), end):
-                token = ranks.get(piece[start:end])
-                if token is not None and (not start or fit(last[start - 1], token)):
+        last, known, fit = self.last, self.vocabulary.neighbours, self.vocabulary.fit
+        start = max(0, len(last) - self.vocabulary.longest)
+        self.piece += more
+        for at, (token, length) in self.vocabulary.endings.iter(self.piece[start:].decode("latin-1")):
+            end = start + at + 1
+            if end > len(last):
+                before = end - length
+                if not before or known.get(pair := (last[before - 1], token)) or pair not in known and fit(*pair):
                     last.append(token)
-                    break
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in the place of bytes ``start`` to ``end``; only prefixes that reach beyond ``start`` are encoded anew."""
@@ -129,22 +138,31 @@ def _tokenizer(shared: dict, pattern: str) -> Tokenizer:
     return shared["tokenizer"]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text_column: str = "text", ids_column: str = "token_ids",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 pattern: str = SPLIT_PATTERN, decoded_column: str | None = None) -> DataFrame:
     """All columns of ``documents`` but the text, and its token ids. A null text has no tokens.
 
-    The vocabulary, at most a few megabytes, is broadcast.  A column already named like the ids is replaced.
+    With ``decoded_column``, the ids are also decoded again, for a check against the text.  The
+    vocabulary, at most a few megabytes, is broadcast.  Columns already named like the new ones are
+    replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"ranks": ranks})
-    others = [name for name in documents.columns if name not in (text_column, ids_column)]
+    others = [name for name in documents.columns if name not in (text_column, ids_column, decoded_column)]
+    names = [*others, ids_column, *([decoded_column] if decoded_column else [])]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [tokenizer.encode(text or "") for text in batch.column(text_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(ids, pa.list_(pa.int32()))], [*others, ids_column])
+            decoded = [pa.array(map(tokenizer.decode, ids), pa.binary())] if decoded_column else []
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(ids, pa.list_(pa.int32())), *decoded], names)
 
-    schema = StructType([*(documents.schema[name] for name in others), StructField(ids_column, ArrayType(IntegerType()))])
+    schema = StructType([*(documents.schema[name] for name in others), StructField(ids_column, ArrayType(IntegerType())),
+                         *([StructField(decoded_column, BinaryType())] if decoded_column else [])])
     return documents.select(*(f"`{name}`" for name in [*others, text_column])).mapInArrow(rows, schema)
 
 
@@ -155,7 +173,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "t
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value, SPLIT_PATTERN)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [tokenizer.decode(ids or []) for ids in batch.column(ids_column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(texts, pa.binary())], [*others, bytes_column])
 

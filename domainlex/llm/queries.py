@@ -67,8 +67,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     The vocabulary is in the folder that the environment variable TOKENIZER_DIR names.
     """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    encoded = byte_bpe.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode_texts(documents, ranks, decoded_column="decoded").select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
