@@ -240,4 +240,5 @@ def incremental_update(counts: DataFrame, review_counts: DataFrame, previous: Da
     stats = with_priors(stats_from_counts(words, reviews), prior)
     rescored = scores_from(word_probabilities_from(words, stats))
     kept = previous.select("category", "word", "score").join(touched, "category", "left_anti")
-    return words, reviews, kept.unionByName(rescored)
+    return (words.unionByName(counts.join(touched, "category", "left_anti")),
+            reviews.unionByName(review_counts.join(touched, "category", "left_anti")), kept.unionByName(rescored))

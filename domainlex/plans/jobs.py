@@ -170,7 +170,7 @@ def ingest_landed_job(spark: SparkSession, lines: DataFrame, root: str) -> DataF
         # Only the category partitions the new lines belong to can hold them: the semi-join on the
         # partition column (a category list, bounded by the number of categories) prunes the rest.
         landing = F.broadcast(merge.affected_categories(fresh))
-        known = existing.join(landing, "category", "left_semi").select("source_file", "line_no")
+        known = merge.in_categories(existing, landing).select("source_file", "line_no")
         fresh = fresh.join(known, ["source_file", "line_no"], "left_anti")
         seen = _existing(spark, bad, rejects.schema)
         rejects = rejects.join(seen.select("source_file", "line_no").distinct(), ["source_file", "line_no"],
@@ -197,7 +197,7 @@ def merge_landed_job(spark: SparkSession, stored_path: str, landed_rows: DataFra
     stored = spark.read.schema(schemas.REVIEWS).parquet(stored_path).select(*schemas.REVIEW_COLUMNS)
     # Categories with landed rows: bounded by the number of categories; prunes the stored partitions read.
     touched = F.broadcast(merge.affected_categories(landed_rows))
-    merged = merge.latest_versions(stored.join(touched, "category", "left_semi"), landed_rows)
+    merged = merge.latest_versions(merge.in_categories(stored, touched), landed_rows)
     merged.select(*schemas.REVIEW_COLUMNS).write.mode("overwrite").partitionBy("category").parquet(staging)
     overwrite_partitions(spark, spark.read.schema(schemas.REVIEWS).parquet(staging)
                           .select(*schemas.REVIEW_COLUMNS), stored_path)

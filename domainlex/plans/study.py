@@ -566,9 +566,13 @@ def incremental_lexicon_update(spark: SparkSession, tables_dir: str) -> DataFram
     lexicon.review_class_counts(train).write.parquet(reviews_path)
     lexicon_store.write_lexicon_csv(lexicon.train_lexicon(train), lex_path)
     new_rows = streaming_review_ingest(spark, tables_dir)
+    previous = lexicon_store.read_lexicon_csv(spark, lex_path).fillna("", ["word"])
     counts, reviews, updated = lexicon.incremental_update(
-        spark.read.parquet(counts_path), spark.read.parquet(reviews_path),
-        lexicon.train_lexicon(train), new_rows)
+        spark.read.parquet(counts_path), spark.read.parquet(reviews_path), previous, new_rows)
+    # Stored first, as the next lines replace files that the update reads; the next update starts from these counts.
+    updated = stage(updated, "updated-lexicons")
+    counts.write.partitionBy("category").parquet(f"{root}/next/word_counts")
+    reviews.write.parquet(f"{root}/next/review_counts")
     jobs.overwrite_partitions(spark, updated.join(new_rows.select("category").distinct(), "category", "left_semi")
                               .select("word", "score", "category"), lex_path, fmt="csv")
     return updated

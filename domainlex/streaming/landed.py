@@ -4,9 +4,9 @@ Landed lines arrive as Parquet files of ``(source_file, line_no, value,
 landed_at)`` rows in a folder.  Every job here:
 
 * reads them with ``readStream`` and a declared schema (no inference);
-* drops repeated deliveries of a line with a streaming de-duplication on
-  ``(source_file, line_no, landed_at)`` under a watermark on ``landed_at``, so
-  its state is bounded by the lateness allowance;
+* drops repeated deliveries of a line, however late they come: the keys of all
+  lines taken so far are stored by landing day, and a batch is compared with
+  the days it holds.  Copies of a line share their ``landed_at``;
 * keeps its progress and state in a checkpoint folder, so a stopped job
   resumes where it left off without losing or repeating rows.
 
@@ -25,25 +25,40 @@ from pyspark.sql.streaming import StreamingQuery
 from domainlex import schemas
 from domainlex.operators import lexicon, prepare, scoring
 from domainlex.operators.quality import utc_date
+from domainlex.session import stage
 from domainlex.sources import landed
 
-#: How late (in ``landed_at``) a repeated delivery may arrive and still be recognised.
-DEFAULT_LATENESS = "30 days"
 LINE_FILES = "review_lines*.parquet"
+LINE_KEY = ["source_file", "line_no"]
 
 
 def landed_line_stream(spark: SparkSession, folder: str, file_glob: str = LINE_FILES,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines as a stream: every new matching Parquet file in ``folder``."""
-    reader = spark.readStream.schema(schemas.REVIEW_LINES).option("pathGlobFilter", file_glob)
+    """Landed lines as a stream: every Parquet file in ``folder`` that matches, or lies in a folder that does."""
+    path = f"{folder.rstrip('/')}/{file_glob}"
+    spark.read.schema(schemas.REVIEW_LINES).parquet(path)  # raises an error if nothing matches
+    reader = spark.readStream.schema(schemas.REVIEW_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def distinct_lines(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each landed line once; copies of a line are whole-row equal, ``landed_at`` included."""
-    return lines.withWatermark("landed_at", lateness).dropDuplicates(["source_file", "line_no", "landed_at"])
+def new_lines(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The batch's lines that no earlier batch held, each once; their keys are stored under ``seen_path``.
+
+    A batch that is replayed after a failure is compared with earlier batches only, so it gives the
+    same lines again and replaces its stored keys.
+    """
+    spark = batch.sparkSession
+    dated = batch.dropDuplicates(LINE_KEY).withColumn("day", utc_date(F.col("landed_at")))
+    if batch_id:
+        days = F.broadcast(dated.select("day").distinct())  # bounded by the days of one batch
+        seen = (spark.read.schema("source_file string, line_no bigint, batch bigint, day date").parquet(seen_path)
+                .where(F.col("batch") < batch_id).join(days, "day", "left_semi"))
+        dated = dated.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
+    fresh = stage(dated, "new-lines")
+    fresh.select(*LINE_KEY, "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_path.rstrip('/')}/batch={batch_id}")
+    return fresh.drop("day")
 
 
 def valid_reviews(lines: DataFrame) -> DataFrame:
@@ -71,26 +86,25 @@ def _batch_writer(path: str, partition_by: tuple[str, ...] = ()):
 # ---------------------------------------------------------------- ingest
 
 def start_review_ingest(lines: DataFrame, prepared_path: str, quarantine_path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> list[StreamingQuery]:
+                        available_now: bool = True) -> list[StreamingQuery]:
     """Prepare valid landed reviews into ``prepared_path`` and set invalid lines aside.
 
-    Two queries share the source: prepared rows (de-duplicated, neutral and
-    unrated dropped) are appended by category through the file sink; invalid
-    lines go to the quarantine folder with their reason.
+    Two queries share the source: prepared rows (each line once, neutral and
+    unrated dropped) are written by batch and category; invalid lines go to the
+    quarantine folder with their reason.
     """
-    prepared = prepare.prepare_reviews(valid_reviews(distinct_lines(lines, lateness)))
-    rejects = landed.quarantine(lines)
+    root = checkpoint.rstrip("/")
 
-    def writer(frame, path, name, partition_by=()):
-        w = frame.writeStream.format("parquet").outputMode("append") \
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w = w.trigger(availableNow=True) if available_now else w
-        return w.start(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_lines(batch, batch_id, f"{root}/seen")
+        _batch_writer(prepared_path, ("category",))(prepare.prepare_reviews(valid_reviews(fresh)), batch_id)
 
-    return [writer(prepared, prepared_path, "prepared", ("category",)),
-            writer(rejects, quarantine_path, "quarantine")]
+    def started(writer, name: str, *path: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{root}/{name}")
+        return (writer.trigger(availableNow=True) if available_now else writer).start(*path)
+
+    return [started(lines.writeStream.foreachBatch(write), "prepared"),
+            started(landed.quarantine(lines).writeStream.format("parquet"), "quarantine", quarantine_path)]
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
@@ -99,48 +113,44 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running word counts
 
-def start_class_word_counts(lines: DataFrame, out_path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                            available_now: bool = True) -> StreamingQuery:
+def start_class_word_counts(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running ``(category, word, c, c_pos, c_neg)`` over landed prepared reviews.
 
-    The counts are streaming state in the checkpoint; each micro-batch
-    publishes the rows it changed under ``out_path/batch=<id>``.
+    Each micro-batch stores the counts of its new lines under ``out_path/batch=<id>``.
     """
-    prepared = prepare.prepare_reviews(valid_reviews(distinct_lines(lines, lateness)))
-    counts = lexicon.class_word_counts(prepared)
-    w = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)) \
-        .option("checkpointLocation", checkpoint)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_lines(batch, batch_id, f"{checkpoint.rstrip('/')}/seen")
+        _batch_writer(out_path)(lexicon.class_word_counts(prepare.prepare_reviews(valid_reviews(fresh))), batch_id)
+
+    w = lines.writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def read_latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current counts: for every ``(category, word)`` the row of its latest batch."""
-    published = spark.read.parquet(out_path)
-    latest = published.groupBy("category", "word").agg(
-        F.max_by(F.struct("c", "c_pos", "c_neg"), F.col("batch")).alias("_v"))
-    return latest.select("category", "word", "_v.c", "_v.c_pos", "_v.c_neg")
+    """Current counts: the sums over all batches."""
+    return spark.read.parquet(out_path).groupBy("category", "word").agg(
+        *(F.sum(name).alias(name) for name in ("c", "c_pos", "c_neg")))
 
 
 # ---------------------------------------------------------------- scoring
 
 def start_landed_predictions(lines: DataFrame, lexicons: DataFrame, out_path: str, checkpoint: str,
-                             lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True) -> StreamingQuery:
     """Score each distinct valid landed line with its own category's lexicon.
 
     ``lexicons`` is a static table fixed before the stream starts; every
     micro-batch joins its lines with it.
     """
-    rows = valid_reviews(distinct_lines(lines, lateness)).select(
-        "source_file", "line_no", "category", prepare.text.review_key().alias("reviewID"), "overall",
-        prepare.text.clean_text("reviewText").alias("cleanedReview"))
-
     def score(batch: DataFrame, batch_id: int) -> None:
+        rows = valid_reviews(new_lines(batch, batch_id, f"{checkpoint.rstrip('/')}/seen")).select(
+            "source_file", "line_no", "category", prepare.text.review_key().alias("reviewID"), "overall",
+            prepare.text.clean_text("reviewText").alias("cleanedReview"))
         keys = ["source_file", "line_no", "reviewID", "overall"]
-        scored = scoring.score_rows(batch, lexicons, keys)
+        scored = scoring.score_rows(rows, lexicons, keys)
         _batch_writer(out_path)(scored.select("source_file", "line_no", "category", "reviewID", "overall",
                                               "review_score", "pred"), batch_id)
 
-    w = rows.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    w = lines.writeStream.foreachBatch(score).option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 

@@ -18,11 +18,7 @@ from domainlex.streaming import landed as streams
 
 @pytest.fixture(scope="module")
 def landing(sf001):
-    """Landed lines cut into three files in landing order; the third repeats lines of the first.
-
-    Files arrive in ``landed_at`` order, as landings do; the jobs recognise
-    repeats within their lateness allowance.
-    """
+    """Landed lines cut into three files in landing order; the third repeats lines of the first."""
     table = pq.read_table(os.path.join(sf001, "review_lines.parquet")).sort_by("landed_at")
     n = table.num_rows
     folder = tempfile.mkdtemp(prefix="landing-")
@@ -68,6 +64,26 @@ def test_running_counts_equal_batch_counts(spark, landing):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_newest_file_first_and_folders_of_part_files(spark, landing):
+    _, parts = landing
+    folder, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    lines_folder = os.path.join(folder, "review_lines.parquet")
+    os.mkdir(lines_folder)
+    for turn in ([2], [0, 1]):
+        _write(lines_folder, parts, turn)
+        for q in streams.start_review_ingest(streams.landed_line_stream(spark, folder, max_files_per_trigger=1),
+                                             os.path.join(out, "prepared"), os.path.join(out, "bad"), os.path.join(out, "at")):
+            streams.run_to_end(q)
+    got = streams.read_prepared(spark, os.path.join(out, "prepared"))
+    want = prepare.prepare_reviews(landed.ingest(spark.read.schema(schemas.REVIEW_LINES).parquet(lines_folder)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_no_landed_files_is_an_error(spark):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.landed_line_stream(spark, tempfile.mkdtemp(prefix="empty-"))
+
+
 def _daily_counts(spark, which, parts):
     out = tempfile.mkdtemp(prefix="stream-volume-")
     source = tempfile.mkdtemp(prefix="volume-landing-")
