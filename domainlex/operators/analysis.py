@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from domainlex.functions import text
 from domainlex.functions.metrics import ratio
-from domainlex.operators import pair_moments
 from domainlex.operators.evaluation import CELL
 from domainlex.operators.scoring import join_lexicon, review_tokens, usable_lexicon
 from domainlex.operators.topk import top_k_per_group
@@ -54,33 +53,28 @@ def polarity_flips(lexicons: DataFrame) -> DataFrame:
 def lexicon_similarity(lexicons: DataFrame) -> DataFrame:
     """For every pair of categories (a < b): shared words, sign agreement and score correlation.
 
-    Rows of a word are brought together by a shuffle on the word; each
-    partition then reduces its words to one row of co-moments per category
-    pair (no per-word pair rows), and the partial rows are merged per pair
-    with the parallel variance update: the pooled mean first, then each
-    partition's centred sums plus its mean shift.
+    A word's scores, one per category at most, are gathered in one row; the
+    pairs they form are aggregated where they arise, so the shuffle after it
+    carries one row per task and category pair.  Pairs that share no word have
+    no agreement and no correlation.
     """
-    words = named_words(lexicons).select("word", "category", "score")
-    part = words.repartition("word").mapInPandas(pair_moments.partial_moments, pair_moments.PARTIAL_SCHEMA)
-    pair = ["category_a", "category_b"]
-    means = part.groupBy(*pair).agg(
-        F.sum("n").alias("shared_words"), F.sum("agree").alias("_agree"),
-        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("_mean_a"),
-        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("_mean_b"),
+    words = named_words(lexicons)
+    entries = words.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("category", "score"))).alias("b"))
+    pairs = entries.select(F.explode("b").alias("a"), "b").select("a", F.explode("b").alias("b")) \
+        .where(F.col("a.category") < F.col("b.category"))
+    x, y, pair = F.col("a.score"), F.col("b.score"), ["category_a", "category_b"]
+    shared = pairs.groupBy(F.col("a.category").alias("category_a"), F.col("b.category").alias("category_b")).agg(
+        F.count(F.lit(1)).alias("shared_words"), F.count_if((x >= 0) == (y >= 0)).alias("_agree"),
+        F.covar_pop(x, y).alias("_covariance"), (F.stddev_pop(x) * F.stddev_pop(y)).alias("_spread"),
         # Equal bounds mean zero variance exactly, whatever rounding left in the moments.
-        (F.min("min_a") < F.max("max_a")).alias("_varies_a"),
-        (F.min("min_b") < F.max("max_b")).alias("_varies_b"))
-    da, db = F.col("mean_a") - F.col("_mean_a"), F.col("mean_b") - F.col("_mean_b")
-    merged = part.join(means, pair).groupBy(*pair, "shared_words", "_agree", "_varies_a", "_varies_b").agg(
-        F.sum(F.col("m2_a") + F.col("n") * da * da).alias("_m2_a"),
-        F.sum(F.col("m2_b") + F.col("n") * db * db).alias("_m2_b"),
-        F.sum(F.col("c_ab") + F.col("n") * da * db).alias("_c_ab"))
-    defined = ((F.col("shared_words") >= 2) & F.col("_varies_a") & F.col("_varies_b")
-               & (F.col("_m2_a") > 0) & (F.col("_m2_b") > 0))
-    return merged.select(
-        *pair, F.col("shared_words").cast("long").alias("shared_words"),
-        ratio(F.col("_agree"), F.col("shared_words")).alias("sign_agreement"),
-        F.when(defined, F.col("_c_ab") / F.sqrt(F.col("_m2_a") * F.col("_m2_b"))).alias("correlation"))
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varies"))
+    names = words.agg(F.collect_set("category").alias("b"))
+    grid = names.select(F.explode("b").alias("category_a"), "b").select("category_a", F.explode("b").alias("category_b")) \
+        .where("category_a < category_b")
+    count = F.coalesce("shared_words", F.lit(0)).cast("long")
+    return grid.join(shared, pair, "left").select(
+        *pair, count.alias("shared_words"), ratio(F.col("_agree"), F.col("shared_words")).alias("sign_agreement"),
+        F.when(F.col("_varies") & (F.col("_spread") > 0), F.col("_covariance") / F.col("_spread")).alias("correlation"))
 
 
 def lexicon_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:

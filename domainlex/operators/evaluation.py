@@ -7,8 +7,8 @@ category can fail the run.
 
 The grid is built from one row holding the two category lists (a category
 list is as long as the number of categories, not the data) by exploding them,
-so no join is needed to form the pairs.  Confusion counts are one grouped
-aggregation over the predictions; the grid and the counts are both
+so no join is needed to form the pairs.  Reviews are counted per label and
+lexicon as soon as they are scored; the grid and the counts are both
 ``2 K^2`` rows at most.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainlex.functions.metrics import confusion_aggregates, with_metrics
-from domainlex.operators.scoring import own_review_scores, with_prediction
+from domainlex.operators.scoring import own_review_scores, prediction_counts, with_prediction
 from domainlex.operators.scoring import predictions as predict
 from domainlex.schemas import RESULT_COLUMNS
 
@@ -51,8 +51,13 @@ def category_pair_grid(review_categories: DataFrame, lexicon_categories: DataFra
             .select("review_category", "lexicon_category", F.explode(sets).alias("review_set")))
 
 
-def confusion_by_cell(preds: DataFrame) -> DataFrame:
-    return preds.groupBy(*CELL).agg(*confusion_aggregates())
+def confusion_from_counts(counts: DataFrame) -> DataFrame:
+    """Confusion counts per cell from its scored and positively predicted reviews of each label."""
+    def total(label: bool, reviews):
+        return F.sum(F.when(F.col("target") == F.lit(label), reviews))
+    positive, negative = F.col("positive"), F.col("scored") - F.col("positive")
+    return counts.groupBy(*CELL).agg(total(True, positive).alias("tp"), total(False, negative).alias("tn"),
+                                     total(False, positive).alias("fp"), total(True, negative).alias("fn"))
 
 
 def fill_grid(grid: DataFrame, counts: DataFrame) -> DataFrame:
@@ -62,12 +67,6 @@ def fill_grid(grid: DataFrame, counts: DataFrame) -> DataFrame:
     return with_metrics(filled).select(*RESULT_COLUMNS)
 
 
-def matrix_from_predictions(preds: DataFrame, review_categories: DataFrame,
-                            lexicon_categories: DataFrame | None = None) -> DataFrame:
-    grid = category_pair_grid(review_categories, lexicon_categories)
-    return fill_grid(grid, confusion_by_cell(preds))
-
-
 def cross_domain_matrix(split_rows: DataFrame, lexicons: DataFrame,
                         review_categories: DataFrame | None = None,
                         lexicon_categories: DataFrame | None = None) -> DataFrame:
@@ -76,7 +75,10 @@ def cross_domain_matrix(split_rows: DataFrame, lexicons: DataFrame,
     Categories default to those of the split rows, for both axes.
     """
     review_categories = distinct_categories(split_rows) if review_categories is None else review_categories
-    return matrix_from_predictions(predict(split_rows, lexicons), review_categories, lexicon_categories)
+    lexicon_categories = review_categories if lexicon_categories is None else lexicon_categories
+    names = sorted(row.category for row in lexicon_categories.distinct().collect())
+    counts = prediction_counts(split_rows, lexicons, names)
+    return fill_grid(category_pair_grid(review_categories, lexicon_categories), confusion_from_counts(counts))
 
 
 def own_lexicon_counts(split_rows: DataFrame, lexicons: DataFrame) -> DataFrame:

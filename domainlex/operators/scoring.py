@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from domainlex.functions import text
 from domainlex.operators.topk import top_k_per_group
+from domainlex.session import stage
 
 REVIEW_GROUP = ["review_category", "review_set", "reviewID", "overall", "target"]
 
@@ -124,6 +125,40 @@ def review_scores(split_rows: DataFrame, lexicons: DataFrame,
                     "lexicon_category", "review_score", "matched_tokens"))
 
 
+def score_table(lexicons: DataFrame, categories: list[str]) -> DataFrame:
+    """One row per word with its score in each of the lexicons as ``s0``, ``s1``, ... in the given order.
+
+    A word that a lexicon lists twice has the sum of both scores there; one that it lacks has null.
+    """
+    return usable_lexicon(lexicons).groupBy("word").agg(*[
+        F.sum(F.when(F.col("lexicon_category") == F.lit(name), F.col("score"))).alias(f"s{i}")
+        for i, name in enumerate(categories)])
+
+
+def prediction_counts(split_rows: DataFrame, lexicons: DataFrame, categories: list[str],
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per review category, review set, label and lexicon: reviews that got a score, and those predicted positive.
+
+    Every token meets one row that holds its scores in all lexicons, so the
+    shuffle carries one row per review instead of one per review and lexicon.
+    The table of scores is broadcast only if it takes no more room than a
+    lexicon of ``max_broadcast_rows`` rows.  ``categories`` become columns: tens or
+    hundreds of them, not a list that grows with the data.
+    """
+    # Without any lexicon, one that never matches keeps the columns.
+    names = categories or [None]
+    table = stage(score_table(lexicons, names), "score-table")
+    # A row takes about 32 bytes and 8 more for each lexicon, against 40 for a lexicon row.
+    joined = join_lexicon(review_tokens(split_rows), table, table, max_broadcast_rows * 40 // (32 + 8 * len(names)))
+    reviews = joined.groupBy(*REVIEW_GROUP).agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(names))])
+    counts = reviews.groupBy("review_category", "review_set", "target").agg(*[
+        count for i in range(len(names))
+        for count in (F.count(f"s{i}").alias(f"n{i}"), F.count_if(F.col(f"s{i}") >= 0).alias(f"p{i}"))])
+    cells = F.array(*[F.struct(F.lit(name).cast("string").alias("lexicon_category"), F.col(f"n{i}").alias("scored"),
+                               F.col(f"p{i}").alias("positive")) for i, name in enumerate(names)])
+    return counts.select("review_category", "review_set", "target", F.inline(cells))
+
+
 def with_prediction(scores: DataFrame) -> DataFrame:
     """``pred`` = ``review_score >= 0`` on the unrounded sum: a tie is positive."""
     return scores.withColumn("pred", F.col("review_score") >= F.lit(0.0))

@@ -568,10 +568,12 @@ pairs AS (
   SELECT a.category AS category_a, b.category AS category_b, a.score AS x, b.score AS y
   FROM named a JOIN named b ON a.word = b.word AND a.category < b.category
 )
-SELECT category_a, category_b, count(*)::BIGINT AS shared_words,
-       count_if((x >= 0) = (y >= 0)) / count(*) AS sign_agreement,
-       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
-FROM pairs GROUP BY category_a, category_b
+SELECT a.category AS category_a, b.category AS category_b, count(x)::BIGINT AS shared_words,
+       count_if((x >= 0) = (y >= 0)) / nullif(count(x), 0) AS sign_agreement,
+       CASE WHEN count(x) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM (SELECT DISTINCT category FROM named) a JOIN (SELECT DISTINCT category FROM named) b ON a.category < b.category
+LEFT JOIN pairs ON category_a = a.category AND category_b = b.category
+GROUP BY a.category, b.category
 """
 
 
