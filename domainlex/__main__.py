@@ -22,7 +22,7 @@ from domainlex.sources import tables
 #: Query name -> function in ``domainlex.plans.study`` where the two differ.
 RENAMED = {"lexicon": "lexicon_scores"}
 NOT_QUERIES = {"review_table", "prepared_rows", "split_rows", "train_rows", "trained_lexicons", "scoring_lexicons",
-               "study_lexicons", "rated_rows", "matrix", "cross_domain_cells", "landed_reviews"}
+               "study_lexicons", "rated_rows", "matrix", "scored_cells", "landed_reviews"}
 
 
 def available_queries() -> dict:

@@ -16,6 +16,7 @@ the same tables.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ from pyspark.sql import types as T
 
 from domainlex import schemas
 from domainlex.operators import evaluation, lexicon, merge, prepare, split
-from domainlex.sources import landed, lexicon_store, manifests
+from domainlex.session import stage
+from domainlex.sources import landed, lexicon_store, manifests, tables
 
 PROCESSED, SPLIT, LEXICONS, RESULTS = "processed", "split", "lexicons", "results"
 SPLIT_SCHEMA = T.StructType(schemas.PREPARED.fields + [T.StructField("split", T.StringType())])
@@ -77,13 +79,12 @@ def train_lexicons_job(spark: SparkSession, root: str, prior: float | None = Non
                        mode: str = "errorifexists") -> DataFrame:
     """Train one lexicon per category from the stored training set; store each as CSV.
 
-    Returns the trained rows (the empty word included); read back from CSV the
-    empty word is null.
+    Returns the stored rows, the empty word included.
     """
     train = read_split(spark, _path(root, SPLIT), "train")
-    lex = lexicon.train_lexicon(train, prior)
-    lexicon_store.write_lexicon_csv(lex, _path(root, LEXICONS), mode)
-    return lex
+    out = _path(root, LEXICONS)
+    lexicon_store.write_lexicon_csv(lexicon.train_lexicon(train, prior), out, mode)
+    return lexicon_store.read_lexicon_csv(spark, out).fillna("", ["word"])
 
 
 def train_rating_lexicons_job(spark: SparkSession, reviews: DataFrame, manifest_rows: DataFrame, root: str,
@@ -97,34 +98,46 @@ def train_rating_lexicons_job(spark: SparkSession, reviews: DataFrame, manifest_
     chosen = manifests.select_categories(reviews, listed).where(F.col("overall").isNotNull())
     rated = chosen.select("category", "overall", prepare.text.clean_text("reviewText").alias("cleanedReview"))
     lex = lexicon.rating_lexicon(rated).select("category", "word", "score")
-    staging = _path(root, f"_{RATING_LEXICONS}_staging")
-    lexicon_store.write_lexicon_csv(lex, staging, "overwrite")
-    publish_category_folders(spark, staging, _path(root, RATING_LEXICONS), "reviews_{}_5", mode)
-    return lex
+    staging, out = _path(root, f"_{RATING_LEXICONS}-{uuid.uuid4().hex}"), _path(root, RATING_LEXICONS)
+    lexicon_store.write_lexicon_csv(lex, staging)
+    publish_category_folders(spark, staging, out, "reviews_{}_5", mode)
+    return lexicon_store.read_lexicon_folders(spark, out).fillna("", ["word"])
 
 
 def publish_category_folders(spark: SparkSession, staging: str, target: str, pattern: str, mode: str) -> None:
     """Move ``category=<name>`` folders written by Spark to ``<target>/<pattern.format(name)>``.
 
-    A metadata-only rename per category on the cluster file system; Spark
-    escapes special characters in partition folder names as ``%XX``.
+    A metadata-only rename per category on the cluster file system.  With
+    ``overwrite``, an existing target is first set aside as
+    ``<target>-replaced-<id>``, so its folders neither mix with the new ones nor
+    get lost.  A rename that the file system refuses is an error.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src.getFileSystem(conf)
-    dst_root = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dst_root) and mode != "overwrite":
-        raise FileExistsError(f"{target} exists; pass mode='overwrite' to replace it")
-    fs.mkdirs(dst_root)
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("category="):
-            continue
-        dst = jvm.org.apache.hadoop.fs.Path(dst_root, pattern.format(unquote(name[len("category="):])))
-        if fs.exists(dst):
-            fs.delete(dst, True)
-        fs.rename(status.getPath(), dst)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source, destination):
+        if not fs.rename(source, destination):
+            raise OSError(f"cannot move {source} to {destination}")
+
+    if fs.exists(path(target)):
+        if mode != "overwrite":
+            raise FileExistsError(f"{target} exists; pass mode='overwrite' to replace it")
+        move(path(target), path(f"{target}-replaced-{uuid.uuid4().hex}"))
+    fs.mkdirs(path(target))
+    for name, folder in category_folders(spark, staging).items():
+        move(path(folder), path(path(target), pattern.format(name)))
+
+
+def category_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """Category names and folders of a table that Spark partitioned by category.
+
+    Spark escapes special characters in partition folder names as ``%XX``.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return {unquote(folder.getName()[len("category="):]): folder.toString() for folder in folders
+            if folder.getName().startswith("category=")}
 
 
 def evaluate_lexicons_job(spark: SparkSession, manifest_rows: DataFrame, root: str,
@@ -180,6 +193,21 @@ def ingest_landed_job(spark: SparkSession, lines: DataFrame, root: str) -> DataF
     return spark.read.schema(schemas.REVIEWS).parquet(target).select(*schemas.REVIEW_COLUMNS)
 
 
+def land_review_files_job(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Land the JSON Lines files below ``folder`` as typed reviews, each traceable to its file and line.
+
+    Unreadable lines are quarantined; landing the same files again adds nothing.
+    """
+    return ingest_landed_job(spark, landed.read_line_files(spark, folder), root)
+
+
+def sentiment_study_from_files(spark: SparkSession, review_folder: str, manifest_folder: str, root: str,
+                               mode: str = "errorifexists") -> DataFrame:
+    """The whole study from review files and a plain-text manifest to the stored results."""
+    reviews = land_review_files_job(spark, review_folder, root)
+    return sentiment_study(spark, reviews, tables.read_text_files(spark, manifest_folder), root, mode)
+
+
 def _existing(spark: SparkSession, path: str, schema):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -199,30 +227,31 @@ def merge_landed_job(spark: SparkSession, stored_path: str, landed_rows: DataFra
     touched = F.broadcast(merge.affected_categories(landed_rows))
     merged = merge.latest_versions(merge.in_categories(stored, touched), landed_rows)
     merged.select(*schemas.REVIEW_COLUMNS).write.mode("overwrite").partitionBy("category").parquet(staging)
-    overwrite_partitions(spark, spark.read.schema(schemas.REVIEWS).parquet(staging)
-                          .select(*schemas.REVIEW_COLUMNS), stored_path)
+    overwrite_partitions(spark.read.schema(schemas.REVIEWS).parquet(staging).select(*schemas.REVIEW_COLUMNS),
+                         stored_path)
     return spark.read.schema(schemas.REVIEWS).parquet(stored_path).select(*schemas.REVIEW_COLUMNS)
 
 
-def overwrite_partitions(spark: SparkSession, frame: DataFrame, path: str, by=("category",),
+def overwrite_partitions(frame: DataFrame, path: str, by=("category",),
                          fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``frame``; other partitions stay untouched."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        frame.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(path)
 
 
 def refresh_categories_job(spark: SparkSession, processed_path: str, reviews: DataFrame, landed_rows: DataFrame,
                            categories: list[str]) -> DataFrame:
     """Rebuild the prepared reviews of chosen categories from all landed data.
 
-    Only the chosen category partitions are overwritten.
+    Only the chosen category partitions are overwritten; one without rows left
+    becomes empty.
     """
     chosen = F.col("category").isin(*categories)
     rows = reviews.where(chosen).select(*schemas.REVIEW_COLUMNS) \
         .unionByName(landed_rows.where(chosen).select(*schemas.REVIEW_COLUMNS))
-    overwrite_partitions(spark, prepare.prepare_reviews(rows), processed_path)
+    rebuilt = stage(prepare.prepare_reviews(rows), "refreshed")
+    overwrite_partitions(rebuilt, processed_path)
+    filled = {row.category for row in rebuilt.select("category").distinct().collect()}
+    for name, folder in category_folders(spark, processed_path).items():
+        if name in categories and name not in filled:
+            rebuilt.limit(0).drop("category").write.mode("overwrite").parquet(folder)
     return read_processed(spark, processed_path)

@@ -38,10 +38,8 @@ def _reviews_key(spark: SparkSession, tables_dir: str) -> tuple:
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split rows, staged once per session and input: training, scoring and reports all read them."""
-    def build():
-        prepared = stage(prepared_rows(spark, tables_dir), "prepared")
-        return stage(split.stratified_split(prepared), "split")
-    return staged_once(spark, ("split",) + _reviews_key(spark, tables_dir), build)
+    return staged_once(spark, ("split",) + _reviews_key(spark, tables_dir),
+                       lambda: stage(split.stratified_split(prepared_rows(spark, tables_dir)), "split"))
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,13 +219,10 @@ def evaluate_pair(spark: SparkSession, tables_dir: str, review_category: str = "
     return evaluation.evaluate_pair(rows, lex, review_category, lexicon_category, review_set)
 
 
-def cross_domain_cells(spark: SparkSession, tables_dir: str, prior: float | None = None):
-    """Split rows, lexicons, predictions, grid and matrix, built once for the reports below."""
+def scored_cells(spark: SparkSession, tables_dir: str):
+    """Split rows, lexicons and the grid of cells that the coverage reports read."""
     rows = split_rows(spark, tables_dir)
-    lex = study_lexicons(spark, tables_dir, prior)
-    preds = scoring.predictions(rows, lex)
-    grid = evaluation.category_pair_grid(evaluation.distinct_categories(rows))
-    return rows, lex, preds, grid, evaluation.fill_grid(grid, evaluation.confusion_by_cell(preds))
+    return rows, study_lexicons(spark, tables_dir), evaluation.category_pair_grid(evaluation.distinct_categories(rows))
 
 
 # ---------------------------------------------------------------- split and text reports
@@ -445,13 +440,13 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of review word occurrences each lexicon knows, per cell."""
-    rows, lex, _, grid, _ = cross_domain_cells(spark, tables_dir)
+    rows, lex, grid = scored_cells(spark, tables_dir)
     return analysis.token_coverage(rows, lex, grid)
 
 
 def unscored_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews per cell that no lexicon word matched."""
-    rows, lex, _, grid, _ = cross_domain_cells(spark, tables_dir)
+    rows, lex, grid = scored_cells(spark, tables_dir)
     return analysis.unscored_review_counts(rows, scoring.review_scores(rows, lex), grid)
 
 
@@ -573,6 +568,6 @@ def incremental_lexicon_update(spark: SparkSession, tables_dir: str) -> DataFram
     updated = stage(updated, "updated-lexicons")
     counts.write.partitionBy("category").parquet(f"{root}/next/word_counts")
     reviews.write.parquet(f"{root}/next/review_counts")
-    jobs.overwrite_partitions(spark, updated.join(new_rows.select("category").distinct(), "category", "left_semi")
+    jobs.overwrite_partitions(updated.join(new_rows.select("category").distinct(), "category", "left_semi")
                               .select("word", "score", "category"), lex_path, fmt="csv")
     return updated

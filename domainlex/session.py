@@ -2,9 +2,8 @@
 
 Jobs that store intermediate tables or cut lineage need a folder that every
 executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; the helpers below read it from the session and only
-fall back to a private temporary folder when the session has none (local runs
-and tests).
+``spark.checkpoint.dir``; the helpers below read it from the session.  Only a
+local session without one gets a private temporary folder.
 """
 
 from __future__ import annotations
@@ -41,13 +40,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a private one if unset."""
+    """The shared checkpoint folder of the session; a local session without one gets a private folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="domainlex-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -61,15 +62,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition a scan that yields fewer partitions than the cluster has cores.
+    """Repartition the scan of a single file that yields fewer partitions than the cluster has cores.
 
-    A table stored as one large file (or one Parquet row group) is read by a
-    single task, and every narrow step after the scan (cleaning, tokenising)
-    stays in that task.  Large tables already scan in many splits and are
-    returned unchanged, so no shuffle is added at scale.
+    A file with one Parquet row group is read by a single task, and every
+    narrow step after the scan (cleaning, tokenising) stays in that task.
+    Tables of several files scan in several tasks and are returned unchanged,
+    so no shuffle is added to them, however many cores there are.
     """
     target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < target:
+    if len(frame._jdf.inputFiles()) == 1 and frame.rdd.getNumPartitions() < target:
         return frame.repartition(target)
     return frame
 
@@ -88,16 +89,17 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Paths, sizes and modification times of the files under ``path``: changes when the input does."""
+    """Total size, number and names of the files under ``path`` and its modification time.
+
+    Changes when the input does.  The names are hashed where they were listed,
+    so the number of calls does not grow with the number of files.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    listing = []
-    while files.hasNext():
-        status = files.next()
-        listing.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(listing))
+    content = fs.getContentSummary(root)
+    names = jvm.org.apache.commons.lang3.ArrayUtils.hashCode(spark.read.parquet(path)._jdf.inputFiles())
+    return content.getLength(), content.getFileCount(), names, fs.getFileStatus(root).getModificationTime()
 
 
 _STAGED: dict[tuple, DataFrame] = {}

@@ -25,13 +25,52 @@ def test_gzip_json_lines_read_typed(spark):
             for r in rows:
                 f.write(json.dumps(r) + "\n")
             f.write('{"asin": "broken\n')
-    got = landed.read_review_files(spark, folder).collect()
+    lines = landed.read_line_files(spark, folder)
+    assert {(r.source_file, r.line_no) for r in landed.quarantine(lines).collect()} == {
+        ("reviews_Made_Up_5.json.gz", 3), ("reviews_Other_Kind_5.json.gz", 2)}
+    got = landed.ingest(lines).collect()
     assert len(got) == 3
     by_asin = {r.asin: r for r in got}
     assert by_asin["A1"].category == "Made_Up" and by_asin["A1"].reviewText == "Great"
     assert by_asin["A2"].overall == 1.0 and list(by_asin["A2"].helpful) == [1, 2]
     assert by_asin["B1"].category == "Other_Kind" and by_asin["B1"].unixReviewTime == 1406246400
-    assert all(r.source_file.endswith(".json.gz") and r.landed_at is not None for r in got)
+    assert by_asin["A2"].line_no == 2 and all(r.landed_at is not None for r in got)
+
+
+def test_lines_of_split_files_keep_their_position(spark):
+    folder = tempfile.mkdtemp(prefix="plain lines+")
+    lines = [f"{number} " + "x" * (number % 90) for number in range(1, 60_001)]
+    os.makedirs(os.path.join(folder, "day 1"))
+    with open(os.path.join(folder, "day 1", "many.json"), "w", encoding="utf-8") as out:
+        out.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        got = landed.read_line_files(spark, folder)
+        assert got.where("source_file = 'day 1/many.json' AND value LIKE concat(line_no, ' %')").count() == len(lines)
+        assert got.select("line_no").distinct().count() == len(lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_study_from_files(spark):
+    # Reviews invented for the test; the manifest mixes line ends and lists a name without reviews.
+    from domainlex.plans import jobs
+    folder = tempfile.mkdtemp(prefix="study-files-")
+    os.makedirs(os.path.join(folder, "review-urls"))
+    with open(os.path.join(folder, "review-urls", "reviews.txt"), "w", encoding="utf-8", newline="") as out:
+        out.write("Tea\r\n\nInk\nNone_Yet\r\n")
+    for category in ("Tea", "Ink", "Unlisted"):
+        with gzip.open(os.path.join(folder, f"reviews_{category}_5.json.gz"), "wt", encoding="utf-8") as out:
+            for number in range(20):
+                stars, word = (5.0, "good") if number % 2 else (1.0, "bad")
+                out.write(json.dumps({"asin": f"A{number}", "reviewerID": "R", "overall": stars, "reviewText": word}) + "\n")
+    root = os.path.join(folder, "study")
+    cells = jobs.sentiment_study_from_files(spark, folder, folder, root).collect()
+    assert {(r.review_category, r.lexicon_category, r.review_set) for r in cells} == {
+        (a, b, which) for a in ("Tea", "Ink") for b in ("Tea", "Ink") for which in ("train", "test")}
+    assert all((r.tp, r.tn, r.fp, r.fn) == ((8, 8, 0, 0) if r.review_set == "train" else (2, 2, 0, 0)) for r in cells)
+    landed_rows = spark.read.parquet(os.path.join(root, "landed_reviews")).count()
+    assert jobs.land_review_files_job(spark, folder, root).count() == landed_rows == 60
 
 
 def test_lexicon_folders_match_table_parse(spark, sf001):

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
+import pytest
+
 from domainlex import schemas
+from domainlex.operators import analysis, prepare
 from domainlex.plans import jobs
-from domainlex.sources import landed
+from domainlex.session import spread
+from domainlex.sources import landed, manifests
 
 
 def _lines(spark, values, source_file="other.json.gz"):
@@ -38,3 +43,51 @@ def test_text_after_the_object_is_quarantined(spark):
                            '{"overall":5.0, "style": {"sizes": [1, 2]}, "more": [3]} ', '{"overall":5.0}'])
     assert {row.line_no: row.reason for row in landed.quarantine(lines).collect()} == dict.fromkeys(range(3), "not_json_object")
     assert landed.scan_json_reviews(lines).count() == 2
+
+
+def _rated(spark, rows):
+    """Reviews invented for the test: category, stars and text."""
+    lines = [(f"reviews_{category}_5.json.gz", number, json.dumps({"overall": stars, "reviewText": text, "asin": "A", "reviewerID": "R"}))
+             for number, (category, stars, text) in enumerate(rows)]
+    return landed.scan_json_reviews(spark.createDataFrame(lines, "source_file string, line_no bigint, value string")
+                                    .selectExpr("*", "timestamp'2014-09-01 00:00:00' AS landed_at"))
+
+
+def _url_list(spark, *names):
+    content = "\n".join(f"http://files.invalid/reviews_{name}_5.json.gz" for name in names)
+    return spark.createDataFrame([(manifests.URL_MANIFEST, content)], schemas.TEXT_FILES)
+
+
+def test_overwritten_rating_lexicons_keep_no_unlisted_category(spark):
+    root = tempfile.mkdtemp(prefix="rating-")
+    reviews = _rated(spark, [("Tea", 5.0, "fine cup"), ("Tea", 1.0, "bad cup"), ("Ink", 5.0, "fine pen"), ("Ink", 1.0, "bad pen")])
+    jobs.train_rating_lexicons_job(spark, reviews, _url_list(spark, "Tea", "Ink"), root)
+    for _ in range(2):
+        stored = jobs.train_rating_lexicons_job(spark, reviews, _url_list(spark, "Tea"), root, mode="overwrite")
+        assert os.listdir(os.path.join(root, jobs.RATING_LEXICONS)) == ["reviews_Tea_5"]
+        assert {(row.category, row.word) for row in stored.collect()} == {("Tea", word) for word in ("fine", "bad", "cup")}
+        assert "Generate" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refreshed_category_without_rows_becomes_empty(spark):
+    stored = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "processed")
+    reviews = _rated(spark, [("Tea", 5.0, "fine"), ("Ink 100%", 5.0, "fine"), ("Ink 100%", 1.0, "bad")])
+    prepare.prepare_reviews(reviews).write.partitionBy("category").parquet(stored)
+    for _ in range(2):
+        left = jobs.refresh_categories_job(spark, stored, reviews.where("category = 'Tea'"), reviews.limit(0), ["Ink 100%"])
+        assert [row.category for row in left.collect()] == ["Tea"]
+
+
+def test_similarity_lists_pairs_that_share_no_word(spark):
+    rows = [("a", "x", 1.0), ("a", "y", -1.0), ("a", "z", 0.5), ("b", "x", 2.0), ("b", "y", 1.0), ("b", "z", 1.5), ("c", "w", 1.0), ("c", "", 1.0)]
+    pairs = analysis.lexicon_similarity(spark.createDataFrame(rows, "category string, word string, score double"))
+    found = {(row.category_a, row.category_b): tuple(row)[2:] for row in pairs.collect()}
+    assert found == {("a", "b"): (3, pytest.approx(2 / 3), pytest.approx(0.9607689228)), ("a", "c"): (0, None, None), ("b", "c"): (0, None, None)}
+
+
+def test_tables_of_several_files_are_not_shuffled(spark):
+    folder = tempfile.mkdtemp(prefix="spread-")
+    for files in (1, 2):
+        spark.range(100).repartition(files).write.parquet(f"{folder}/{files}")
+        plan = spread(spark.read.parquet(f"{folder}/{files}"), 50)._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange" in plan) == (files == 1)
