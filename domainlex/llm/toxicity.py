@@ -171,13 +171,15 @@ def _calibrated(sample: DataFrame, lexicon: Lexicon) -> tuple[float, float, floa
             found = np.array([matcher.features(text) for text in batch.column("text").to_pylist()]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1].copy()), batch.column("label")],
                                              ["evidence", "density", "label"])
-    table = np.array(sample.mapInArrow(rows, "evidence double, density double, label int").orderBy("evidence", "density", "label").collect(), dtype=float)
-    inputs, wanted = np.column_stack([np.ones(len(table)), table[:, :2]]), (table[:, 2] > 0).astype(float)
+    # Most texts have no match, so equal features are counted before they leave their task; in order, reruns agree.
+    counts = sample.mapInArrow(rows, "evidence double, density double, label int").groupBy("evidence", "density", "label").count()
+    table = np.array(sorted(map(tuple, counts.collect())), dtype=float)
+    inputs, wanted, times = np.column_stack([np.ones(len(table)), table[:, :2]]), (table[:, 2] > 0).astype(float), table[:, 3]
     weights = np.zeros(3)
     for _ in range(25):
         given = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (wanted - given) - 0.1 * weights
-        curve = (inputs * (given * (1 - given))[:, None]).T @ inputs + 0.1 * np.eye(3)
+        slope = inputs.T @ (times * (wanted - given)) - 0.1 * weights
+        curve = (inputs * (times * given * (1 - given))[:, None]).T @ inputs + 0.1 * np.eye(3)
         weights = weights + np.linalg.solve(curve, slope)
     return tuple(map(float, weights))
 
