@@ -4,9 +4,8 @@
   relative standard deviation: a fixed-size sketch per group, merged map-side.
 * Length quantiles use ``percentile_approx`` with accuracy 10,000, whose rank
   error is at most 0.01% of the group size.
-* Frequent words keep only words above a share threshold of their category's
-  non-empty tokens.  Counts come from one grouped aggregation with map-side
-  combining; only words that pass the threshold leave the final stage.
+* Frequent words come from one sketch of frequent items per category, merged
+  map-side.  It holds a fixed number of words, however large the vocabulary.
 """
 
 from __future__ import annotations
@@ -22,6 +21,9 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 #: Words at or above this share of a category's non-empty tokens are reported.
 FREQUENT_SHARE = 0.0075
+#: Words a sketch keeps.  Its table has 32,768 places, so a count errs by at most
+#: 3.5 / 32,768 of all tokens: 1.5% of the count of a word at ``FREQUENT_SHARE``.
+SKETCH_WORDS = 24_000
 
 
 def approx_vocabulary_size(train_rows: DataFrame) -> DataFrame:
@@ -50,10 +52,12 @@ def approx_review_length_quantiles(prepared: DataFrame) -> DataFrame:
 
 
 def approx_frequent_words(train_rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
-    """Words whose count is at least ``share`` of their category's non-empty training tokens."""
+    """Words whose estimated count is at least ``share`` of their category's non-empty training tokens."""
     toks = words(train_rows, keep=("category",), non_empty=True)
-    counts = toks.groupBy("category", "word").agg(F.count(F.lit(1)).alias("_c"))
-    totals = counts.groupBy("category").agg(F.sum("_c").alias("_m"))
-    joined = counts.join(F.broadcast(totals), "category")  # one row per category
-    return joined.where(F.col("_c") >= F.col("_m") * F.lit(share)).select(
-        "category", "word", F.col("_c").cast("double").alias("approx_count"))
+    most = int(1 / share) + 1  # no more words can reach the share
+    sketches = toks.groupBy("category").agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(SKETCH_WORDS)).alias("_top"),
+        F.count(F.lit(1)).alias("_m"))
+    return (sketches.select("category", "_m", F.inline("_top").alias("word", "_c"))
+            .where(F.col("_c") >= F.col("_m") * F.lit(share))
+            .select("category", "word", F.col("_c").cast("double").alias("approx_count")))

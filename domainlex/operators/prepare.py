@@ -33,12 +33,12 @@ def cleaned_text(reviews: DataFrame) -> DataFrame:
                           text.clean_text("reviewText").alias("cleanedReview"))
 
 
-def prepare_reviews(reviews: DataFrame) -> DataFrame:
+def prepare_reviews(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop neutral and unrated rows, clean the text and label the sentiment.
 
     ``target`` is true above 3 stars.  Ratings off the 1-5 scale are kept,
     rows with null text are kept (they count in the class priors but give no
-    tokens), and repeated rows stay repeated.
+    tokens), and repeated rows stay repeated.  ``keep`` names further columns to carry along.
     """
     rated = reviews.where(F.col("overall").isNotNull() & (F.col("overall") != F.lit(NEUTRAL_RATING)))
     return rated.select(
@@ -46,8 +46,8 @@ def prepare_reviews(reviews: DataFrame) -> DataFrame:
         text.review_key("asin", "reviewerID").alias("reviewID"),
         "asin", "reviewerID", "overall",
         text.clean_text("reviewText").alias("cleanedReview"),
-        (F.col("overall") > F.lit(NEUTRAL_RATING)).alias("target"),
-    ).select(*PREPARED_COLUMNS)
+        (F.col("overall") > F.lit(NEUTRAL_RATING)).alias("target"), *keep,
+    ).select(*PREPARED_COLUMNS, *keep)
 
 
 def tokenize(prepared: DataFrame, keep: tuple[str, ...] = ("category", "source_file", "line_no", "target"),

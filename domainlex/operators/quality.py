@@ -33,15 +33,27 @@ def keyed_reviews(reviews: DataFrame) -> DataFrame:
         .withColumn("reviewID", text.review_key())
 
 
+def shared_review_keys(reviews: DataFrame) -> DataFrame:
+    """``category, reviewID`` of the review identifiers on two or more distinct lines."""
+    line = F.struct(*LINE)
+    return (keyed_reviews(reviews).groupBy("category", "reviewID").agg(F.min(line).alias("_first"), F.max(line).alias("_last"))
+            .where(F.col("_first") != F.col("_last")).select("category", "reviewID"))
+
+
 def conflicting_review_keys(reviews: DataFrame) -> DataFrame:
-    """Review identifiers on two or more distinct lines, with how they disagree."""
-    agg = keyed_reviews(reviews).groupBy("category", "reviewID").agg(
+    """Review identifiers on two or more distinct lines, with how they disagree.
+
+    Only reviews with such an identifier are compared, and texts by their SHA-256 digest,
+    so the shuffles carry neither the texts nor the reviews that share nothing.
+    """
+    compared = keyed_reviews(reviews).select("category", "reviewID", *LINE, "overall", "unixReviewTime",
+                                             F.sha2("reviewText", 256).alias("_text"))
+    return compared.join(shared_review_keys(reviews), ["category", "reviewID"], "left_semi").groupBy("category", "reviewID").agg(
         F.count_distinct(*[F.col(c) for c in LINE]).alias("lines"),
         F.count_distinct("overall").alias("ratings"),
-        F.count_distinct("reviewText").alias("texts"),
+        F.count_distinct("_text").alias("texts"),
         F.min("unixReviewTime").alias("first_time"),
         F.max("unixReviewTime").alias("last_time"))
-    return agg.where(F.col("lines") >= 2)
 
 
 def data_quality_report(reviews: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ def data_quality_report(reviews: DataFrame) -> DataFrame:
         F.count_if(body.isNotNull() & (text.strip_whitespace(body) == F.lit(""))).alias("blank_text"),
         F.count_if(F.col("asin").isNull()).alias("null_asin"),
         F.count_if(F.col("reviewerID").isNull()).alias("null_reviewer"))
-    shared = (conflicting_review_keys(reviews).groupBy("category")
+    shared = (shared_review_keys(reviews).groupBy("category")
               .agg(F.count(F.lit(1)).alias("shared_keys")))
     out = main.join(shared, "category", "left")
     return out.select(

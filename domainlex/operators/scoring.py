@@ -135,9 +135,9 @@ def score_table(lexicons: DataFrame, categories: list[str]) -> DataFrame:
         for i, name in enumerate(categories)])
 
 
-def prediction_counts(split_rows: DataFrame, lexicons: DataFrame, categories: list[str],
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Per review category, review set, label and lexicon: reviews that got a score, and those predicted positive.
+def wide_scores(split_rows: DataFrame, lexicons: DataFrame, categories: list[str],
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """One row per review with its score under each of the lexicons as ``s0``, ``s1``, ... (null: no known word).
 
     Every token meets one row that holds its scores in all lexicons, so the
     shuffle carries one row per review instead of one per review and lexicon.
@@ -145,12 +145,27 @@ def prediction_counts(split_rows: DataFrame, lexicons: DataFrame, categories: li
     lexicon of ``max_broadcast_rows`` rows.  ``categories`` become columns: tens or
     hundreds of them, not a list that grows with the data.
     """
+    table = stage(score_table(lexicons, categories), "score-table")
+    # A row takes about 32 bytes and 8 more for each lexicon, against 40 for a lexicon row.
+    joined = join_lexicon(review_tokens(split_rows), table, table, max_broadcast_rows * 40 // (32 + 8 * len(categories)))
+    return summed_scores(joined, len(categories))
+
+
+def summed_scores(tokens: DataFrame, lexicons: int) -> DataFrame:
+    """Sums of the score columns ``s0``, ``s1``, ... per review."""
+    return tokens.groupBy(*REVIEW_GROUP).agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(lexicons)])
+
+
+def prediction_counts(split_rows: DataFrame, lexicons: DataFrame, categories: list[str],
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per review category, review set, label and lexicon: reviews that got a score, and those predicted positive."""
     # Without any lexicon, one that never matches keeps the columns.
     names = categories or [None]
-    table = stage(score_table(lexicons, names), "score-table")
-    # A row takes about 32 bytes and 8 more for each lexicon, against 40 for a lexicon row.
-    joined = join_lexicon(review_tokens(split_rows), table, table, max_broadcast_rows * 40 // (32 + 8 * len(names)))
-    reviews = joined.groupBy(*REVIEW_GROUP).agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(names))])
+    return count_predictions(wide_scores(split_rows, lexicons, names, max_broadcast_rows), names)
+
+
+def count_predictions(reviews: DataFrame, names: list[str]) -> DataFrame:
+    """``prediction_counts`` of reviews with their scores ``s0``, ``s1``, ... under the named lexicons."""
     counts = reviews.groupBy("review_category", "review_set", "target").agg(*[
         count for i in range(len(names))
         for count in (F.count(f"s{i}").alias(f"n{i}"), F.count_if(F.col(f"s{i}") >= 0).alias(f"p{i}"))])

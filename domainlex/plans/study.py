@@ -8,17 +8,19 @@ scheduled job would, so each doubles as a usage example.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainlex import schemas
-from domainlex.operators import analysis, approx, evaluation, lexicon, merge, prepare, quality, scoring, split
+from domainlex.operators import analysis, approx, evaluation, lexicon, lexicon_studies, merge, prepare, quality, scoring, split
 from domainlex.plans import jobs
 from domainlex.session import fresh_dir, input_fingerprint, spread, stage, staged_once
 from domainlex.sources import landed, lexicon_store, manifests, tables
 from domainlex.streaming import landed as streams
 
-BALANCED_PRIOR = 0.5
+BALANCED_PRIOR = lexicon_studies.BALANCED_PRIOR
 
 
 # ---------------------------------------------------------------- building blocks
@@ -450,6 +452,41 @@ def unscored_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.unscored_review_counts(rows, scoring.review_scores(rows, lex), grid)
 
 
+# ---------------------------------------------------------------- studies of lexicons
+
+def lexicon_stability(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = lexicon_studies.SEEDS) -> DataFrame:
+    """How much each word's score depends on the random split it was trained on."""
+    return lexicon_studies.lexicon_stability(stage(prepared_rows(spark, tables_dir), "prepared"), seeds)
+
+
+def misleading_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words behind each category's wrong predictions."""
+    return lexicon_studies.misleading_words(split_rows(spark, tables_dir), study_lexicons(spark, tables_dir, BALANCED_PRIOR))
+
+
+def paired_lexicon_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's own lexicon against every foreign one on the same test reviews."""
+    return lexicon_studies.paired_lexicon_comparison(split_rows(spark, tables_dir), study_lexicons(spark, tables_dir, BALANCED_PRIOR))
+
+
+def general_vs_domain_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category tested with its own, a general, and an all-other-domains lexicon."""
+    return lexicon_studies.general_vs_domain_lexicon(split_rows(spark, tables_dir))
+
+
+def transfer_vs_training_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each lexicon does elsewhere, beside what its training size predicts."""
+    matrices = {"observed": cross_domain_matrix(spark, tables_dir), "balanced": cross_domain_matrix_balanced(spark, tables_dir)}
+    return lexicon_studies.transfer_vs_training_size(matrices, class_priors(spark, tables_dir))
+
+
+def lexicon_aging(spark: SparkSession, tables_dir: str,
+                  cutoff: datetime = datetime(2012, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """How well lexicons trained on reviews before the cutoff do in each later year."""
+    dated = prepare.prepare_reviews(review_table(spark, tables_dir), keep=("unixReviewTime",))
+    return lexicon_studies.lexicon_aging(dated, int(cutoff.timestamp()))
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

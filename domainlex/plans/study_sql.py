@@ -722,3 +722,148 @@ SELECT review_category, lexicon_category, review_set, o.accuracy AS accuracy_obs
 FROM ({CROSS_DOMAIN_MATRIX_SQL}) o
 FULL JOIN ({CROSS_DOMAIN_MATRIX_BALANCED_SQL}) b USING (review_category, lexicon_category, review_set)
 """
+
+MISLEADING_WORDS_SQL = BALANCED_MATRIX_CHAIN + """,
+wrong AS (
+  SELECT review_category, reviewID, overall, pred FROM preds
+  WHERE review_set = 'test' AND review_category = lexicon_category AND pred <> target
+),
+occurrences AS (
+  SELECT w.review_category AS category, t.word, w.reviewID, w.overall, w.pred, l.score, count(*) AS times
+  FROM wrong w JOIN review_tokens t USING (review_category, reviewID, overall)
+  JOIN lexicon l ON l.category = w.review_category AND l.word = t.word
+  WHERE t.review_set = 'test' AND t.word <> ''
+  GROUP BY ALL
+)
+SELECT category, word, score, count_if(pred)::BIGINT AS fp_reviews,
+       coalesce(score * sum(times) FILTER (pred), 0)::DOUBLE AS fp_score,
+       count_if(NOT pred)::BIGINT AS fn_reviews, coalesce(score * sum(times) FILTER (NOT pred), 0)::DOUBLE AS fn_score
+FROM occurrences GROUP BY category, word, score
+"""
+
+PAIRED_LEXICON_COMPARISON_SQL = BALANCED_MATRIX_CHAIN + """,
+judged AS (
+  SELECT review_category, reviewID, overall, lexicon_category, pred = target AS hit FROM preds WHERE review_set = 'test'
+),
+compared AS (
+  SELECT o.review_category, x.lexicon_category AS other_category,
+         count_if(o.hit AND x.hit)::BIGINT AS both_right, count_if(o.hit AND NOT x.hit)::BIGINT AS own_only,
+         count_if(NOT o.hit AND x.hit)::BIGINT AS other_only, count_if(NOT o.hit AND NOT x.hit)::BIGINT AS both_wrong
+  FROM judged o JOIN judged x USING (review_category, reviewID, overall)
+  WHERE o.lexicon_category = o.review_category
+  GROUP BY ALL
+)
+SELECT r.category AS review_category, x.category AS other_category, coalesce(both_right, 0) AS both_right,
+       coalesce(own_only, 0) AS own_only, coalesce(other_only, 0) AS other_only, coalesce(both_wrong, 0) AS both_wrong,
+       CASE WHEN own_only + other_only > 0 THEN (own_only - other_only) ** 2 / (own_only + other_only) END AS statistic
+FROM cats r JOIN cats x ON r.category <> x.category
+LEFT JOIN compared c ON c.review_category = r.category AND c.other_category = x.category
+"""
+
+TRANSFER_VS_TRAINING_SIZE_SQL = f"""
+WITH cells AS (
+  SELECT *, 'observed' AS prior FROM ({CROSS_DOMAIN_MATRIX_SQL})
+  UNION ALL SELECT *, 'balanced' FROM ({CROSS_DOMAIN_MATRIX_BALANCED_SQL})
+),
+means AS (
+  SELECT lexicon_category, prior, avg(accuracy) FILTER (review_category <> lexicon_category) AS mean_other_accuracy
+  FROM cells WHERE review_set = 'test' GROUP BY ALL
+),
+sized AS (
+  SELECT m.*, coalesce(n_pos + n_neg, 0) AS training_reviews
+  FROM means m LEFT JOIN ({CLASS_PRIORS_SQL}) p ON p.category = m.lexicon_category
+),
+lines AS (
+  SELECT prior, regr_slope(mean_other_accuracy, ln(training_reviews)) AS slope,
+         regr_intercept(mean_other_accuracy, ln(training_reviews)) AS intercept
+  FROM sized WHERE mean_other_accuracy IS NOT NULL GROUP BY prior HAVING count(DISTINCT training_reviews) > 1
+),
+expected AS (
+  SELECT s.*, CASE WHEN training_reviews > 0 THEN intercept + slope * ln(training_reviews) END AS expected_accuracy
+  FROM sized s LEFT JOIN lines USING (prior)
+)
+SELECT lexicon_category, prior, training_reviews, mean_other_accuracy, expected_accuracy,
+       mean_other_accuracy - expected_accuracy AS residual
+FROM expected
+"""
+
+LEXICON_STABILITY_SQL = f"""
+WITH seeded AS (
+  {' UNION ALL '.join(f"SELECT * FROM ({LEXICON_SQL.replace('42:', f'{seed}:')})" for seed in range(42, 47))}
+)
+SELECT category, word, count(*)::BIGINT AS lexicons, avg(score) AS mean_score, min(score) AS min_score,
+       max(score) AS max_score, CASE WHEN stddev_pop(score) < 1e-9 THEN 0 ELSE stddev_pop(score) END AS stddev_score,
+       min(score) > -1e-9 OR max(score) <= -1e-9 AS same_sign
+FROM seeded WHERE word <> '' GROUP BY category, word
+"""
+
+TRAIN_CTE = "train AS (SELECT * FROM split_rows WHERE split = 'train')"
+
+
+def _training_set_counts(prior: str, p_pos: str | None) -> str:
+    """Confusion counts under lexicons that are named by category and training set."""
+    named = """own AS (SELECT * FROM split_rows WHERE split = 'train'),
+named AS (SELECT DISTINCT category FROM prepared),
+train AS (
+  SELECT n.category || '/' || s.name AS category, t.* EXCLUDE (category)
+  FROM named n, (VALUES ('own'), ('all'), ('others')) s(name), own t
+  WHERE s.name = 'all' OR (s.name = 'own') = (t.category = n.category)
+)"""
+    return "WITH " + SPLIT_CTE.replace(TRAIN_CTE, named) + _lexicon_ctes(p_pos) + f""",
+scored AS (
+  SELECT t.category, split_part(l.category, '/', 2) AS training_set, t.reviewID, t.overall, t.target, sum(l.score) >= 0 AS pred
+  FROM (SELECT category, reviewID, overall, target, unnest(string_split(cleanedReview, ' ')) AS word
+        FROM split_rows WHERE split = 'test' AND cleanedReview IS NOT NULL) t
+  JOIN lexicon l ON l.word = t.word AND split_part(l.category, '/', 1) = t.category
+  WHERE t.word <> '' AND l.score IS NOT NULL GROUP BY ALL
+)
+SELECT n.category, '{prior}' AS prior, s.name AS training_set,
+       count(*) FILTER (target AND pred)::BIGINT AS tp, count(*) FILTER (NOT target AND NOT pred)::BIGINT AS tn,
+       count(*) FILTER (NOT target AND pred)::BIGINT AS fp, count(*) FILTER (target AND NOT pred)::BIGINT AS fn
+FROM named n CROSS JOIN (VALUES ('own'), ('all'), ('others')) s(name)
+LEFT JOIN scored r ON r.category = n.category AND r.training_set = s.name
+GROUP BY ALL"""
+
+
+GENERAL_VS_DOMAIN_LEXICON_SQL = f"""
+WITH cells AS (
+  SELECT * FROM ({_training_set_counts('observed', None)})
+  UNION ALL SELECT * FROM ({_training_set_counts('balanced', '0.5')})
+),
+rates AS (
+  SELECT *, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn) / (tp + tn + fp + fn) END AS accuracy
+  FROM cells
+)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM rates
+"""
+
+LEXICON_AGING_SQL = f"""
+WITH dated AS (
+  SELECT category, concat_ws('-', asin, reviewerID) AS reviewID, overall, {_clean('reviewText')} AS cleanedReview,
+         overall > 3 AS target, unixReviewTime < epoch(TIMESTAMP '2012-01-01') AS early,
+         year(make_timestamp(unixReviewTime * 1000000))::INTEGER AS year
+  FROM reviews WHERE overall IS NOT NULL AND overall <> 3 AND unixReviewTime IS NOT NULL
+),
+train AS (SELECT * FROM dated WHERE early)""" + _lexicon_ctes("0.5") + """,
+later_tokens AS (
+  SELECT category, year, reviewID, overall, target, unnest(string_split(cleanedReview, ' ')) AS word
+  FROM dated WHERE NOT early AND cleanedReview IS NOT NULL
+),
+matched AS (
+  SELECT t.*, l.score FROM later_tokens t LEFT JOIN lexicon l USING (category, word) WHERE t.word <> ''
+),
+judged AS (
+  SELECT category, year, reviewID, overall, target, sum(score) >= 0 AS pred FROM matched WHERE score IS NOT NULL GROUP BY ALL
+),
+counts AS (
+  SELECT category, year, count_if(target AND pred)::BIGINT AS tp, count_if(NOT target AND NOT pred)::BIGINT AS tn,
+         count_if(NOT target AND pred)::BIGINT AS fp, count_if(target AND NOT pred)::BIGINT AS fn
+  FROM judged GROUP BY ALL
+),
+coverage AS (SELECT category, year, count(*)::BIGINT AS tokens, count(score) / count(*) AS coverage FROM matched GROUP BY ALL)
+SELECT category, year, coalesce(tp, 0) AS tp, coalesce(tn, 0) AS tn, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn,
+       (tp + tn) / (tp + tn + fp + fn) AS accuracy, coalesce(tokens, 0) AS tokens, coverage
+FROM (SELECT DISTINCT category, year FROM dated WHERE NOT early) LEFT JOIN counts USING (category, year)
+LEFT JOIN coverage USING (category, year)
+"""

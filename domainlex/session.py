@@ -115,3 +115,8 @@ def staged_once(spark: SparkSession, key: tuple, build) -> DataFrame:
     if full_key not in _STAGED:
         _STAGED[full_key] = build()
     return _STAGED[full_key]
+
+
+def forget_staged() -> None:
+    """Let the next query stage its inputs afresh; files staged before stay where they are."""
+    _STAGED.clear()

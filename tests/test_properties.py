@@ -64,8 +64,15 @@ def test_approx_split_is_a_function_of_review_id(spark, sf001):
     assert all(len(s) == 1 for s in by_id.values())
     again = {(r.source_file, r.line_no, r.split) for r in split.approx_split(study.prepared_rows(spark, sf001)).collect()}
     assert again == {(r.source_file, r.line_no, r.split) for r in rows}
-    share = sum(r.split == "test" for r in rows) / len(rows)
-    assert abs(share - 0.2) < 0.03
+
+
+def test_approx_split_share_of_every_large_stratum(spark, sf01):
+    strata = (split.approx_split(study.prepared_rows(spark, sf01)).groupBy("category", "target")
+              .agg(F.count("*").alias("rows"), F.count_distinct("reviewID").alias("ids"),
+                   F.avg((F.col("split") == "test").cast("int")).alias("share")).where("rows >= 1000").collect())
+    assert strata
+    for s in strata:
+        assert abs(s.share - 0.2) <= 4 * math.sqrt(0.16 / s.ids), s
 
 
 def test_top_k_matches_sorting(spark, sf001):

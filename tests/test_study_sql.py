@@ -78,6 +78,12 @@ CASES = [
      study_sql.STREAMING_PREDICT_LANDED_REVIEWS_SQL),
     ("incremental_lexicon_update", study.incremental_lexicon_update, study_sql.INCREMENTAL_LEXICON_UPDATE_SQL),
     ("prior_sensitivity", study.prior_sensitivity, study_sql.PRIOR_SENSITIVITY_SQL),
+    ("lexicon_stability", study.lexicon_stability, study_sql.LEXICON_STABILITY_SQL),
+    ("misleading_words", study.misleading_words, study_sql.MISLEADING_WORDS_SQL),
+    ("paired_lexicon_comparison", study.paired_lexicon_comparison, study_sql.PAIRED_LEXICON_COMPARISON_SQL),
+    ("general_vs_domain_lexicon", study.general_vs_domain_lexicon, study_sql.GENERAL_VS_DOMAIN_LEXICON_SQL),
+    ("transfer_vs_training_size", study.transfer_vs_training_size, study_sql.TRANSFER_VS_TRAINING_SIZE_SQL),
+    ("lexicon_aging", study.lexicon_aging, study_sql.LEXICON_AGING_SQL),
 ]
 
 
@@ -91,7 +97,8 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "class_word_counts", "corpus_stats", "class_priors", "word_probabilities", "lexicon", "rating_lexicon",
     "cross_domain_matrix", "data_quality_report", "conflicting_review_keys", "top_products_by_reviews",
     "review_length_stats", "category_catalog", "consolidate_lexicons", "scan_json_reviews", "quarantine_bad_lines",
-    "merge_redelivered_reviews"}]
+    "merge_redelivered_reviews", "lexicon_stability", "misleading_words", "paired_lexicon_comparison",
+    "general_vs_domain_lexicon", "transfer_vs_training_size", "lexicon_aging"}]
 
 
 @pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
