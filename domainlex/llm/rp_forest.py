@@ -4,6 +4,9 @@ Each tree splits the unit sphere level by level: a random direction per level,
 and per node the median of its members' projections.  Vectors close to a median
 go to both sides.  Vectors are compared within leaves only; links found there
 are exact, and trees with other directions catch pairs that one tree parts.
+Deeper trees part more pairs, so trees are added until made pairs right at the
+threshold are found at the rate ``RECALL``.  Where that would cost more than
+comparing all vectors with each other, they are all compared.
 """
 
 from __future__ import annotations
@@ -21,7 +24,13 @@ from domainlex.llm.components import connected_components
 from domainlex.llm.shingles import list_column
 from domainlex.session import stage
 
+#: Fewest trees of a forest.
 TREES = 8
+#: Share of the pairs right at the threshold that a forest must find; closer pairs are found more often.
+#: What is missed may all lie in one dense part of the vectors, so that the rate there is lower.
+RECALL = 0.999
+#: Made pairs on which that is measured.
+PROBES = 2_000
 LEAF_ROWS = 500
 #: Vectors on which the medians are fitted; every vector is indexed.
 SAMPLE_ROWS = 20_000
@@ -29,6 +38,8 @@ SAMPLE_ROWS = 20_000
 SPILL = 0.25
 #: Rows of a leaf that one task compares with as many others.
 BLOCK_ROWS = 1_000
+#: Leaves of other trees that are looked at together when rows of a leaf are compared.
+LEAVES_AT_ONCE = 4_096
 
 
 def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -56,44 +67,78 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_column: str =
 
 
 class Forest:
-    """Directions and medians for vectors of one length."""
+    """Directions and medians for ``count`` vectors of one length."""
 
-    def __init__(self, sample: np.ndarray, depth: int, min_cosine: float):
+    def __init__(self, sample: np.ndarray, count: int, min_cosine: float):
         length = sample.shape[1]
         rng = np.random.default_rng(length)
-        self.depth = depth
-        self.directions = rng.standard_normal((TREES, length, depth))
-        self.directions /= np.linalg.norm(self.directions, axis=1, keepdims=True)
+        self.depth = max(0, ceil(log2(max(1, count) / LEAF_ROWS)))
         self.spill = SPILL * sqrt(2 - 2 * min_cosine) / sqrt(length)
-        self.medians = np.zeros((TREES, 2 << depth))
-        for tree in range(TREES):
-            places = sample @ self.directions[tree]
-            nodes = np.ones(len(sample), dtype=np.int64)
-            for level in range(depth):
-                order = np.lexsort((places[:, level], nodes))
-                names, firsts, counts = np.unique(nodes[order], return_index=True, return_counts=True)
-                # Nodes that the sample doesn't reach are cut at the median of all.
-                self.medians[tree, 1 << level:2 << level] = np.median(places[:, level])
-                self.medians[tree, names] = places[order[firsts + counts // 2], level]
-                nodes = 2 * nodes + (places[:, level] >= self.medians[tree, nodes])
+        self.trees: list[tuple[np.ndarray, np.ndarray]] = []
+        # A tenth of the sample is kept from the medians, which would favour it.
+        held = max(1, len(sample) // 10)
+        probes = np.resize(sample[:held], (PROBES, length))
+        partners = _partners(probes, min_cosine, rng)
+        found, copies = np.zeros(PROBES, dtype=bool), 0.0
+        while self.depth and (len(self.trees) < TREES or found.mean() < RECALL):
+            self.trees.append(self._tree(sample[held:] if len(sample) > held else sample, rng))
+            rows, nodes = self._nodes(probes, *self.trees[-1])
+            other_rows, other_nodes = self._nodes(partners, *self.trees[-1])
+            shared = np.isin(rows << self.depth + 1 | nodes, other_rows << self.depth + 1 | other_nodes)
+            found[rows[shared]] = True
+            copies += len(rows) / PROBES
+            if copies * BLOCK_ROWS > count:
+                self.depth = 0
+        if not self.depth:
+            self.trees = [(np.zeros((length, 0)), np.zeros(2))]
+
+    def _tree(self, sample: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        directions = rng.standard_normal((sample.shape[1], self.depth))
+        directions /= np.linalg.norm(directions, axis=0, keepdims=True)
+        medians, places = np.zeros(2 << self.depth), sample @ directions
+        nodes = np.ones(len(sample), dtype=np.int64)
+        for level in range(self.depth):
+            order = np.lexsort((places[:, level], nodes))
+            names, firsts, counts = np.unique(nodes[order], return_index=True, return_counts=True)
+            # Nodes that the sample doesn't reach are cut at the median of all.
+            medians[1 << level:2 << level] = np.median(places[:, level])
+            medians[names] = places[order[firsts + counts // 2], level]
+            nodes = 2 * nodes + (places[:, level] >= medians[nodes])
+        return directions, medians
+
+    def _nodes(self, vectors: np.ndarray, directions: np.ndarray, medians: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and leaves in one tree; a row near a median is in several leaves."""
+        places = vectors @ directions
+        rows, nodes = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
+        for level in range(self.depth):
+            offset = places[rows, level] - medians[nodes]
+            low, high = offset < self.spill, offset >= -self.spill
+            rows, nodes = np.concatenate([rows[low], rows[high]]), np.concatenate([2 * nodes[low], 2 * nodes[high] + 1])
+        return rows, nodes
 
     def leaves(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The leaves of every vector, numbered through all trees."""
-        rows_found, leaves_found = [], []
-        for tree in range(TREES):
-            places = vectors @ self.directions[tree]
-            rows, nodes = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
-            for level in range(self.depth):
-                offset = places[rows, level] - self.medians[tree, nodes]
-                low, high = offset < self.spill, offset >= -self.spill
-                rows, nodes = np.concatenate([rows[low], rows[high]]), np.concatenate([2 * nodes[low], 2 * nodes[high] + 1])
-            rows_found.append(rows)
-            leaves_found.append(nodes * TREES + tree)
-        rows, leaves = np.concatenate(rows_found), np.concatenate(leaves_found)
+        found = [self._nodes(vectors, *tree) for tree in self.trees]
+        rows = np.concatenate([rows for rows, _ in found])
+        leaves = np.concatenate([nodes * len(found) + tree for tree, (_, nodes) in enumerate(found)])
         order = np.lexsort((leaves, rows))
         return np.split(leaves[order], np.searchsorted(rows[order], np.arange(1, len(vectors))))
 
 
+def _partners(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """For every unit vector another one, with the given cosine to it.
+
+    It lies towards the nearest vector that is less close, as links within a dense group do: they
+    point to the group's middle, where medians are, and are parted more often than random ones.
+    """
+    cosines = vectors @ vectors.T
+    cosines[cosines >= cosine] = -1
+    across = vectors[cosines.argmax(axis=1)] + 0.1 * unit(rng.standard_normal(vectors.shape))
+    across -= (across * vectors).sum(axis=1, keepdims=True) * vectors
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
+    return cosine * vectors + sqrt(1 - cosine ** 2) * across
+
+
 def unit(vectors: list) -> np.ndarray:
     matrix = np.array(vectors, dtype=np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # else squares of tiny or huge values are lost
@@ -106,8 +151,8 @@ def _compared(distinct: DataFrame, min_cosine: float) -> DataFrame:
     sample: dict[int, list] = {}
     for row in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").collect():
         sample.setdefault(len(row.vector), []).append(row.vector)
-    depth = max(0, ceil(log2(max(1, distinct.count()) / LEAF_ROWS)))
-    forests = spark.sparkContext.broadcast({length: Forest(unit(rows), depth, min_cosine).__dict__ for length, rows in sample.items()})
+    counts = dict(map(tuple, distinct.groupBy(F.size("vector")).count().collect()))
+    forests = spark.sparkContext.broadcast({length: Forest(unit(rows), counts[length], min_cosine).__dict__ for length, rows in sample.items()})
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,19 +193,25 @@ def compare_leaf(table: pa.Table, min_cosine: float) -> pa.Table:
     np.fill_diagonal(linked, False)
     if table["first"][0] != table["second"][0]:
         linked &= block[:, None] != block[None, :]
+    some = np.flatnonzero(linked.any(axis=1))
+    linked, ids, copies = linked[np.ix_(some, some)], ids.take(some), copies[some]
     # A pair that shares several leaves counts in the first of them.
-    lists = table["leaves"].combine_chunks()
+    lists = table["leaves"].take(some).combine_chunks()
     leaves, rows = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
-    names, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
-    before = np.zeros((len(ids), len(names)), dtype=np.float32)
-    before[rows[leaves < leaf], columns] = 1
-    counted = linked & (before @ before.T == 0)
+    rows, leaves = rows[leaves < leaf], leaves[leaves < leaf]
+    _, columns, members = np.unique(leaves, return_inverse=True, return_counts=True)
+    rows, columns = rows[members[columns] > 1], (np.cumsum(members > 1) - 1)[columns[members[columns] > 1]]
+    counted = linked.copy()
+    for start in range(0, int((members > 1).sum()), LEAVES_AT_ONCE):
+        part = (columns >= start) & (columns < start + LEAVES_AT_ONCE)
+        before = np.zeros((len(ids), LEAVES_AT_ONCE), dtype=np.float32)
+        before[rows[part], columns[part] - start] = 1
+        counted &= before @ before.T == 0
     roots = np.arange(len(ids))
     while True:
-        lower = np.minimum(roots, np.where(linked, roots[None, :], len(ids)).min(axis=1))
+        lower = np.minimum(roots, np.where(linked, roots[None, :], len(ids)).min(axis=1, initial=len(ids)))
         lower = lower[lower]
         if (lower == roots).all():
             break
         roots = lower
-    some = np.flatnonzero(linked.any(axis=1))
-    return pa.table({"id": ids.take(some), "links": pa.array((counted @ copies)[some].astype(np.int64)), "root": ids.take(roots[some])})
+    return pa.table({"id": ids, "links": pa.array((counted @ copies).astype(np.int64)), "root": ids.take(roots)})

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -71,6 +72,21 @@ def test_linked_vectors_equal_brute_force(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_deep_trees_find_the_links_of_a_dense_topic(spark, monkeypatch):
+    """Nine levels, and a third of the vectors have cosines near 0.8 to each other."""
+    monkeypatch.setattr(rp_forest, "LEAF_ROWS", 8)
+    monkeypatch.setattr(rp_forest, "BLOCK_ROWS", 25)
+    rng = np.random.default_rng(3)
+    vectors = rp_forest.unit(rng.standard_normal((3_000, 32)))
+    vectors[:1_000] = rp_forest.unit(0.8 ** 0.5 * vectors[0] + 0.2 ** 0.5 * vectors[:1_000])
+    assert rp_forest.Forest(vectors, len(vectors), 0.9).depth == 9
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
+    found = {row.vec_id: row.n_links for row in rp_forest.linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    assert all(found[i] <= expected[i] for i in found)
+    assert sum(found.values()) >= 0.99 * expected.sum() > 1_000
+
+
 def test_private_spans_separate_numbers_side_by_side(spark):
     phone, card, mail = "+1 (212) 555-0123", "4111111111111111", "ann.lee@mail.example.com"
     plain = [f"call {phone} now", f"pay {card} now", f"write {mail} now", "host 10.1.2.3 is up", "order 4111111111111112 came", "v 2.0.1"]
