@@ -2,7 +2,8 @@
 
 Texts are folded first: case, accents, look-alike letters of other scripts and
 digits that stand for letters.  Lexicon terms are beginnings of words, so they
-also match inflected forms.  Exception phrases cancel the matches inside them.
+also match inflected forms; words too short for that are matched whole.
+Exception phrases cancel the matches inside them.
 Weights, exceptions and the final calibration are learned from labelled texts.
 """
 
@@ -62,7 +63,7 @@ class Lexicon:
 
 
 class Matcher:
-    """Finds a lexicon's terms in texts. Terms and phrases start at a word's beginning."""
+    """Finds a lexicon's terms in texts. Terms and phrases start at a word's beginning; a term with a space at its end is a whole word."""
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon, self.table, self.automaton = lexicon, folding_table(), ahocorasick.Automaton()
@@ -119,7 +120,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, id_column: str = "doc
 
 
 def _counted(sample: DataFrame, lexicon: Lexicon | None) -> DataFrame:
-    """Clean and toxic texts per word beginning or, given a lexicon, per two-word phrase around its matches."""
+    """Clean and toxic texts per word beginning or short word or, given a lexicon, per two-word phrase around its matches."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, counts = Matcher(lexicon or Lexicon()), (Counter(), Counter())
         for batch in batches:
@@ -136,8 +137,7 @@ def _counted(sample: DataFrame, lexicon: Lexicon | None) -> DataFrame:
 def _beginnings(words: str) -> Iterator[str]:
     for word in set(words.split()):
         yield from (word[:length] for length in PREFIX_LENGTHS if len(word) > length)
-        if len(word) >= PREFIX_LENGTHS[0]:
-            yield word
+        yield word if len(word) >= PREFIX_LENGTHS[0] else f"{word} "
 
 
 def _phrases(words: str, hits: dict[int, float]) -> Iterator[str]:

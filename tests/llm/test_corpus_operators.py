@@ -179,6 +179,15 @@ def test_toxicity_learns_folds_and_excepts(spark):
     assert not excepted.hits(" the wretched ") and excepted.hits(" a wretched ")
 
 
+def test_toxicity_learns_short_words_whole(spark):
+    """The toxic word is made up for the test."""
+    rng = random.Random(7)
+    texts = [*(words(rng, 30) for _ in range(150)), *(f"{words(rng, 12)} zug {words(rng, 5)} zug {words(rng, 8)}" for _ in range(50))]
+    labels = spark.createDataFrame([(i, int(i >= 150)) for i in range(200)], "doc_id bigint, toxic int")
+    matcher = toxicity.Matcher(toxicity.learn_lexicon(documents(spark, texts), labels))
+    assert matcher.score(f"{words(rng, 5)} Zug, {words(rng, 5)} zug") > 0.5 > matcher.score(f"{words(rng, 5)} zugabe {words(rng, 5)} zugabe")
+
+
 def test_fingerprints_follow_descending_ids(spark):
     rng = random.Random(6)
     texts = [*ODD, *(words(rng, 60) for _ in range(50))]
