@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from domainlex.llm import byte_bpe, fingerprints, kd_shards, line_dedup, near_duplicates, private_spans, rp_forest
 from domainlex.llm import source_mix, toxicity, url_rules
+from domainlex.session import stage
 
 #: Address rules: host, path, verdict.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -97,7 +98,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
-    compared = fingerprints.compare_with_next(table(spark, tables_dir, "documents"))
-    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint",
-                           "edited_fingerprint", "near_edited", "near_next")
+    """Fingerprints of every document and of an edited copy, how alike they and the next document are, and groups of similar documents.
+
+    ``component_id`` is the smallest id of a document's group; documents that share an id are in one of their groups.
+    """
+    documents = table(spark, tables_dir, "documents")
+    # Most documents are alone. Without them the table is small, so that the wide rows of fingerprints need no shuffle for it.
+    groups = stage(fingerprints.similar_documents(documents).where("component_id < doc_id")
+                   .groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "groups")
+    compared = fingerprints.compare_with_next(documents).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return compared.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

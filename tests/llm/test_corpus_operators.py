@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from domainlex.llm import byte_bpe, fingerprints, kd_shards, line_dedup, near_duplicates, private_spans, rp_forest
-from domainlex.llm import source_mix, toxicity, url_rules
+from domainlex.llm import queries, source_mix, toxicity, url_rules
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id string, hash int"
 
@@ -199,3 +199,12 @@ def test_fingerprints_follow_descending_ids(spark):
         assert hashlib.sha256(rows[i].edited.encode()).digest() == hashlib.sha256((now[:len(now) - cut] + after[:cut]).encode()).digest()
     assert rows[3].fingerprint == rows[4].fingerprint and rows[4].near_next == 1
     assert fingerprints.compare_with_next(documents(spark, [])).count() == 0
+
+
+def test_fingerprinted_documents_are_grouped(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [words(rng, 60) for _ in range(10)]
+    texts += [f"{text} new" for text in texts[-5:]]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {row.doc_id: row for row in queries.fingerprinted_documents(spark, str(tmp_path)).collect()}
+    assert {i: row.component_id for i, row in rows.items()} == {i: i if i < 10 else i - 5 for i in range(15)}
