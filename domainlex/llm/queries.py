@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainlex.llm import byte_bpe, fingerprints, kd_shards, line_dedup, near_duplicates, private_spans, rp_forest
-from domainlex.llm import source_mix, toxicity, url_rules
+from domainlex.llm import byte_bpe, fingerprints, kd_shards, lexical_search, line_dedup, near_duplicates, packing
+from domainlex.llm import private_spans, resampling, rp_forest, source_mix, toxicity, url_rules
 from domainlex.session import stage
 
 #: Address rules: host, path, verdict.
@@ -109,3 +109,23 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     compared = fingerprints.compare_with_next(documents).select(
         "doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
     return compared.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in sequences of 1,024, one row per piece with its place.
+
+    The vocabulary is in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return packing.pack_documents(table(spark, tables_dir, "documents"), ranks, keep_ids=False).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of the documents that is drawn by it."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
