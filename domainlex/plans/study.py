@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainlex import schemas
-from domainlex.operators import analysis, approx, evaluation, lexicon, lexicon_studies, merge, prepare, quality, scoring, split
+from domainlex.operators import analysis, approx, evaluation, lexicon, lexicon_studies, linked_split, merge, prepare, quality, scoring, split
+from domainlex.operators import uncertainty
 from domainlex.plans import jobs
 from domainlex.session import fresh_dir, input_fingerprint, spread, stage, staged_once
 from domainlex.sources import landed, lexicon_store, manifests, tables
@@ -68,6 +69,15 @@ def study_lexicons(spark: SparkSession, tables_dir: str, prior: float | None = N
                        lambda: scoring_lexicons(split_rows(spark, tables_dir), prior))
 
 
+def wide_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """One row per review with its score under every lexicon, staged once, and the lexicons' names."""
+    rows = split_rows(spark, tables_dir)
+    names = sorted(row.category for row in evaluation.distinct_categories(rows).collect())
+    scores = staged_once(spark, ("wide-scores",) + _reviews_key(spark, tables_dir),
+                         lambda: stage(scoring.wide_scores(rows, study_lexicons(spark, tables_dir), names), "wide-scores"))
+    return scores, names
+
+
 # ---------------------------------------------------------------- preparing
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +110,11 @@ def approx_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.approx_split(prepared_rows(spark, tables_dir))
 
 
+def leak_free_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared reviews split so that an identifier and all copies of a text stay on one side."""
+    return linked_split.leak_free_split(prepared_rows(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- training
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,6 +227,19 @@ def rating_lexicon_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.cross_domain_matrix(rows, lex, lexicon_categories=evaluation.distinct_categories(rows))
 
 
+def lexicon_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matrix cell, how well scores rank positive reviews above negative ones, whatever the class prior."""
+    scores, names = wide_scores(spark, tables_dir)
+    grid = evaluation.category_pair_grid(evaluation.distinct_categories(split_rows(spark, tables_dir)))
+    return uncertainty.ranking_quality(uncertainty.cell_scores(scores, names), grid)
+
+
+def matrix_error_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cross-domain matrix with 95 % intervals of accuracy and F1."""
+    scores, names = wide_scores(spark, tables_dir)
+    return uncertainty.with_error_bars(cross_domain_matrix(spark, tables_dir), scores, names)
+
+
 def evaluate_pair(spark: SparkSession, tables_dir: str, review_category: str = "Garden_Tools",
                   lexicon_category: str = "Audio_Gear", review_set: str = "test") -> DataFrame:
     """One chosen lexicon on one chosen category's reviews of one set."""

@@ -263,6 +263,25 @@ RATING_LEXICON_MATRIX_SQL = (
         RATING_LEXICON_CTES.strip() + ",\nlexicon AS (SELECT category, word, score FROM rating_lexicon)")
     + f" SELECT {MATRIX_COLUMNS} FROM matrix")
 
+LEXICON_RANKING_QUALITY_SQL = MATRIX_CHAIN + """,
+places AS (
+  SELECT review_category, lexicon_category, review_set, target,
+         rank() OVER same_cell + (count(*) OVER equal_scores - 1) / 2 AS place
+  FROM (SELECT *, round(review_score, 9) AS rounded FROM scores)
+  WINDOW same_cell AS (PARTITION BY review_category, lexicon_category, review_set ORDER BY rounded),
+         equal_scores AS (PARTITION BY review_category, lexicon_category, review_set, rounded)
+),
+cells AS (
+  SELECT review_category, lexicon_category, review_set, count_if(target)::BIGINT AS positives,
+         count_if(NOT target)::BIGINT AS negatives, sum(place) FILTER (target) AS place_sum
+  FROM places GROUP BY ALL
+)
+SELECT review_category, lexicon_category, review_set, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (place_sum - positives * (positives + 1) / 2) / (positives * negatives) END AS auc
+FROM grid LEFT JOIN cells USING (review_category, lexicon_category, review_set)
+"""
+
 EVALUATE_PAIR_SQL = MATRIX_CHAIN + f"""
 SELECT {MATRIX_COLUMNS} FROM (SELECT 'Garden_Tools' AS review_category, 'Audio_Gear' AS lexicon_category,
                                      'test' AS review_set) p

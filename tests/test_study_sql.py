@@ -32,6 +32,7 @@ CASES = [
     ("cross_domain_matrix_balanced", study.cross_domain_matrix_balanced,
      study_sql.CROSS_DOMAIN_MATRIX_BALANCED_SQL),
     ("rating_lexicon_matrix", study.rating_lexicon_matrix, study_sql.RATING_LEXICON_MATRIX_SQL),
+    ("lexicon_ranking_quality", study.lexicon_ranking_quality, study_sql.LEXICON_RANKING_QUALITY_SQL),
     ("evaluate_pair", study.evaluate_pair, study_sql.EVALUATE_PAIR_SQL),
     ("split_summary", study.split_summary, study_sql.SPLIT_SUMMARY_SQL),
     ("split_leakage", study.split_leakage, study_sql.SPLIT_LEAKAGE_SQL),
@@ -98,7 +99,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "cross_domain_matrix", "data_quality_report", "conflicting_review_keys", "top_products_by_reviews",
     "review_length_stats", "category_catalog", "consolidate_lexicons", "scan_json_reviews", "quarantine_bad_lines",
     "merge_redelivered_reviews", "lexicon_stability", "misleading_words", "paired_lexicon_comparison",
-    "general_vs_domain_lexicon", "transfer_vs_training_size", "lexicon_aging"}]
+    "general_vs_domain_lexicon", "transfer_vs_training_size", "lexicon_aging", "lexicon_ranking_quality"}]
 
 
 @pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
