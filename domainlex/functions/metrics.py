@@ -50,3 +50,10 @@ def confusion_aggregates(target="target", pred="pred") -> list[Column]:
         F.count_if(~t & p).alias("fp"),
         F.count_if(t & ~p).alias("fn"),
     ]
+
+
+def association(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Likelihood ratio statistic of the table ``(a, b), (c, d)``: 2 * sum of O * ln(O / E); empty cells add 0."""
+    total = a + b + c + d
+    cells = [(a, a + b, a + c), (b, a + b, b + d), (c, c + d, a + c), (d, c + d, b + d)]
+    return 2 * sum((F.when(o > 0, o * F.ln(o.cast("double") * total / (row.cast("double") * column))).otherwise(0.0) for o, row, column in cells), F.lit(0.0))

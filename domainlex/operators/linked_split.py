@@ -73,7 +73,8 @@ def deal_groups(sizes: DataFrame, seed: int, fraction) -> DataFrame:
     every, taken = fraction.denominator, fraction.numerator
     kind = ["category", "positive", "negative"]
     placed = numbered(sizes.withColumn("hash", F.xxhash64(F.lit(seed), "group")), [F.col(c).asc() for c in (*kind, "hash", "group")])
-    kinds = placed.groupBy(*kind).agg(F.min("rank").alias("first"), F.count("*").alias("groups"))
+    # Stored, so that Spark knows its size and need not shuffle the groups, most of which are of one kind.
+    kinds = stage(placed.groupBy(*kind).agg(F.min("rank").alias("first"), F.count("*").alias("groups")), "group-kinds")
     dealt = placed.join(kinds, kind).withColumn("place", F.col("rank") - F.col("first"))
     whole = F.col("place") < F.col("groups") - F.col("groups") % every
     left_over = dealt.where(~whole).select("category", "group", "hash", "positive", "negative")

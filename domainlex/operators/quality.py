@@ -9,9 +9,12 @@ holding a large share of the rows does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domainlex import schemas
 from domainlex.functions import text
 from domainlex.functions.metrics import ratio
 from domainlex.operators.topk import top_k_per_group
@@ -122,3 +125,29 @@ def landing_lateness_report(lines: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("_delay") > 0, F.col("_delay"))), F.lit(0)).cast("int")
         .alias("max_delay_days"),
         F.count_if(F.col("_invalid")).alias("invalid_lines"))
+
+
+def landed_schema_changes(lines: DataFrame) -> DataFrame:
+    """Per landing folder day: fields that are ``new``, ``missing`` or ``retyped`` against the declared ones.
+
+    ``lines`` counts the day's lines that show the change, ``day_lines`` all of its lines that are one JSON
+    object, and ``found_types`` lists the JSON types met.  A declared field that is null is neither missing nor retyped.
+    """
+    objects = (landed.with_parsed(lines.dropDuplicates(LINE)).where("_obj IS NOT NULL")
+               .select(folder_day(F.col("source_file")).alias("folder_day"), F.col("_obj")))
+    held = F.try_variant_get("_obj", "$", "map<string,variant>")
+    declared = F.array(*[F.lit(name) for name, _ in schemas.JSON_REVIEW_FIELDS])
+    present = F.transform(F.map_entries(held), lambda entry: F.struct(entry["key"].alias("field"), F.schema_of_variant(entry["value"]).alias("kind")))
+    absent = F.transform(F.array_except(declared, F.map_keys(held)), lambda name: F.struct(name.alias("field"), F.lit(None).cast("string").alias("kind")))
+    fields = objects.select("folder_day", F.inline(F.concat(present, absent)))
+
+    kind = F.col("kind")
+    breaks = [(F.col("field") == name) & (kind != "VOID") & ~landed.JSON_TYPES[json_type](kind) for name, json_type in schemas.JSON_REVIEW_FIELDS]
+    change = (F.when(kind.isNull(), "missing").when(~F.array_contains(declared, F.col("field")), "new")
+              .when(reduce(Column.__or__, breaks), "retyped"))
+    json_type = (F.when(kind.startswith("ARRAY<"), "array").when(kind.startswith("OBJECT<"), "object").when(kind == "STRING", "string")
+                 .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").when(kind.isNotNull(), "number"))
+    shown = fields.select("folder_day", "field", change.alias("change"), json_type.alias("json_type")).where("change IS NOT NULL")
+    changes = shown.groupBy("folder_day", "field", "change").agg(F.count("*").alias("lines"), F.array_sort(F.collect_set("json_type")).alias("found_types"))
+    days = objects.groupBy(F.col("folder_day").alias("_day")).agg(F.count("*").alias("day_lines"))
+    return changes.join(days, F.col("folder_day").eqNullSafe(F.col("_day"))).select("folder_day", "field", "change", "lines", "day_lines", "found_types")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlex.functions import text
-from domainlex.operators.topk import top_k_per_group
 from domainlex.session import stage
 
 REVIEW_GROUP = ["review_category", "review_set", "reviewID", "overall", "target"]
@@ -71,12 +70,10 @@ def frequent_words(toks: DataFrame, n: int) -> DataFrame:
     """The ``n`` most frequent words of a token stream (ties by word), one column ``word``.
 
     Counting is an aggregation with map-side combining, so each task ships at
-    most one row per distinct word; the top ``n`` are kept per hash slice and
-    then overall.
+    most one row per distinct word; every task then keeps its own top ``n``.
     """
-    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_f")).withColumn("_all", F.lit(0))
-    return top_k_per_group(counts, ["_all"], [F.col("_f").desc(), F.col("word").asc()], n,
-                           bucket_on=["word"]).select("word")
+    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_f"))
+    return counts.orderBy(F.col("_f").desc(), "word").limit(n).select("word")
 
 
 def join_lexicon(toks: DataFrame, lex: DataFrame, sized_by: DataFrame,

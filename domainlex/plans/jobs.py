@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from domainlex import schemas
 from domainlex.operators import evaluation, lexicon, merge, prepare, split
-from domainlex.session import stage
+from domainlex.session import by_category, stage
 from domainlex.sources import landed, lexicon_store, manifests, tables
 
 PROCESSED, SPLIT, LEXICONS, RESULTS = "processed", "split", "lexicons", "results"
@@ -61,7 +61,7 @@ def prepare_reviews_job(spark: SparkSession, reviews: DataFrame, manifest_rows:
     listed = manifests.manifest_names(manifest_rows, manifest_path)
     chosen = manifests.select_categories(reviews, listed)
     out = _path(root, PROCESSED)
-    prepare.prepare_reviews(chosen).write.mode(mode).partitionBy("category").parquet(out)
+    by_category(prepare.prepare_reviews(chosen)).write.mode(mode).partitionBy("category").parquet(out)
     return read_processed(spark, out)
 
 
@@ -70,7 +70,7 @@ def split_reviews_job(spark: SparkSession, root: str, seed: int = split.DEFAULT_
     """Split the stored prepared reviews and store train and test by category and split."""
     prepared = read_processed(spark, _path(root, PROCESSED))
     out = _path(root, SPLIT)
-    split.stratified_split(prepared, seed, test_fraction).write.mode(mode) \
+    by_category(split.stratified_split(prepared, seed, test_fraction)).write.mode(mode) \
         .partitionBy("category", "split").parquet(out)
     return read_split(spark, out)
 
@@ -188,7 +188,7 @@ def ingest_landed_job(spark: SparkSession, lines: DataFrame, root: str) -> DataF
         seen = _existing(spark, bad, rejects.schema)
         rejects = rejects.join(seen.select("source_file", "line_no").distinct(), ["source_file", "line_no"],
                                "left_anti") if seen is not None else rejects
-    fresh.write.mode("append").partitionBy("category").parquet(target)
+    by_category(fresh).write.mode("append").partitionBy("category").parquet(target)
     rejects.write.mode("append").parquet(bad)
     return spark.read.schema(schemas.REVIEWS).parquet(target).select(*schemas.REVIEW_COLUMNS)
 
@@ -226,7 +226,7 @@ def merge_landed_job(spark: SparkSession, stored_path: str, landed_rows: DataFra
     # Categories with landed rows: bounded by the number of categories; prunes the stored partitions read.
     touched = F.broadcast(merge.affected_categories(landed_rows))
     merged = merge.latest_versions(merge.in_categories(stored, touched), landed_rows)
-    merged.select(*schemas.REVIEW_COLUMNS).write.mode("overwrite").partitionBy("category").parquet(staging)
+    by_category(merged.select(*schemas.REVIEW_COLUMNS)).write.mode("overwrite").partitionBy("category").parquet(staging)
     overwrite_partitions(spark.read.schema(schemas.REVIEWS).parquet(staging).select(*schemas.REVIEW_COLUMNS),
                          stored_path)
     return spark.read.schema(schemas.REVIEWS).parquet(stored_path).select(*schemas.REVIEW_COLUMNS)
@@ -235,7 +235,7 @@ def merge_landed_job(spark: SparkSession, stored_path: str, landed_rows: DataFra
 def overwrite_partitions(frame: DataFrame, path: str, by=("category",),
                          fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``frame``; other partitions stay untouched."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(path)
+    by_category(frame).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(path)
 
 
 def refresh_categories_job(spark: SparkSession, processed_path: str, reviews: DataFrame, landed_rows: DataFrame,

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainlex import schemas
-from domainlex.operators import analysis, approx, evaluation, lexicon, lexicon_studies, linked_split, merge, prepare, quality, scoring, split
-from domainlex.operators import uncertainty
+from domainlex.operators import analysis, approx, evaluation, lexicon, lexicon_studies, linked_split, merge, prepare, quality, scoring
+from domainlex.operators import shared_prior, split, uncertainty, unseen_words, word_usage
 from domainlex.plans import jobs
 from domainlex.session import fresh_dir, input_fingerprint, spread, stage, staged_once
 from domainlex.sources import landed, lexicon_store, manifests, tables
@@ -157,6 +157,33 @@ def pooled_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexicon.pooled_lexicon(train_rows(spark, tables_dir))
 
 
+def shared_prior_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicons whose word probabilities lean on the word use of all categories."""
+    return staged_once(spark, ("shared-prior-lexicon",) + _reviews_key(spark, tables_dir),
+                       lambda: stage(shared_prior.shared_prior_lexicon(train_rows(spark, tables_dir)), "lexicon"))
+
+
+def shared_prior_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's test accuracy with the shared prior, beside that of its usual lexicon."""
+    return shared_prior.accuracy_beside(split_rows(spark, tables_dir), shared_prior_lexicon(spark, tables_dir), study_lexicons(spark, tables_dir))
+
+
+def unseen_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores for words outside each lexicon, from the words they occur with."""
+    names = sorted(row.category for row in evaluation.distinct_categories(train_rows(spark, tables_dir)).collect())
+    return unseen_words.unseen_word_scores(prepared_rows(spark, tables_dir), study_lexicons(spark, tables_dir), names)
+
+
+def telling_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs whose sentiment differs from that of both their words."""
+    return word_usage.telling_phrases(train_rows(spark, tables_dir))
+
+
+def word_sentiment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which each word's sentiment changed, and how clearly."""
+    return word_usage.word_sentiment_changes(prepare.prepare_reviews(review_table(spark, tables_dir), keep=("unixReviewTime",)))
+
+
 def rated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = review_table(spark, tables_dir).where(F.col("overall").isNotNull())
     return reviews.select("category", "overall", prepare.text.clean_text("reviewText").alias("cleanedReview"))
@@ -304,6 +331,11 @@ def landing_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.landing_lateness_report(tables.read_review_lines(spark, tables_dir))
 
 
+def landed_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, missing and retyped JSON fields per landing day."""
+    return quality.landed_schema_changes(tables.read_review_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- manifests
 
 def category_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

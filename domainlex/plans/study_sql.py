@@ -652,10 +652,11 @@ SELECT source_file, line_no, value, landed_at, reason FROM landed_lines WHERE re
 
 INGEST_LANDED_JSON_SQL = "WITH " + LANDED_CTE + " SELECT * FROM ingested"
 
+_FOLDER_DAY = r"try_strptime(regexp_extract(source_file, '(?:^|/)landed/(\d{4}-\d{2}-\d{2})/', 1), '%Y-%m-%d')::DATE"
+
 LANDING_LATENESS_REPORT_SQL = "WITH " + LANDED_CTE + f""",
 days AS (
-  SELECT try_strptime(regexp_extract(source_file, '(?:^|/)landed/(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1), '%Y-%m-%d')::DATE
-           AS folder_day,
+  SELECT {_FOLDER_DAY} AS folder_day,
          {_category_of_stem(_stem('source_file'))} AS category, source_file, line_no, landed_at::DATE AS landed_day,
          reason
   FROM landed_lines
@@ -668,6 +669,32 @@ SELECT folder_day, category, count(*)::BIGINT AS lines, count(DISTINCT (source_f
 FROM days GROUP BY folder_day, category
 """
 
+LANDED_SCHEMA_CHANGES_SQL = "WITH " + LANDED_CTE + f""",
+objects AS (
+  SELECT row_number() OVER () AS object, {_FOLDER_DAY} AS folder_day, body FROM landed_lines
+  WHERE reason IS NULL OR reason = 'bad_field_type'
+  QUALIFY row_number() OVER (PARTITION BY source_file, line_no) = 1
+),
+fields AS (
+  SELECT object, folder_day, entry.key AS field,
+         CASE entry.type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+                         WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS found_type,
+         CASE {' '.join(f"WHEN entry.key = '{name}' THEN CASE WHEN {_field_ok(name, kind)} THEN NULL ELSE 'retyped' END"
+                        for name, kind in _JSON_FIELDS)} ELSE 'new' END AS change
+  FROM (SELECT object, folder_day, body AS value, body FROM objects), json_each(body) AS entry(key, value_, type)
+),
+absent AS (
+  SELECT object, folder_day, name AS field, NULL AS found_type, 'missing' AS change
+  FROM objects, (SELECT unnest([{', '.join(f"'{name}'" for name, _ in _JSON_FIELDS)}]) AS name)
+  WHERE NOT list_contains(json_keys(body), name)
+)
+SELECT folder_day, field, change, count(*)::BIGINT AS lines,
+       (SELECT count(*) FROM objects o WHERE o.folder_day IS NOT DISTINCT FROM shown.folder_day)::BIGINT AS day_lines,
+       coalesce(list_sort(list(DISTINCT found_type) FILTER (found_type IS NOT NULL)), []) AS found_types
+FROM (SELECT * FROM fields WHERE change IS NOT NULL UNION ALL SELECT * FROM absent) shown
+GROUP BY folder_day, field, change
+"""
+
 _REVIEW_FIELDS = ("category, source_file, line_no, reviewerID, asin, reviewerName, helpful, reviewText, overall, "
                   "summary, unixReviewTime, reviewTime, landed_at")
 
@@ -886,3 +913,61 @@ SELECT category, year, coalesce(tp, 0) AS tp, coalesce(tn, 0) AS tn, coalesce(fp
 FROM (SELECT DISTINCT category, year FROM dated WHERE NOT early) LEFT JOIN counts USING (category, year)
 LEFT JOIN coverage USING (category, year)
 """
+
+
+def _association(a: str, b: str, c: str, d: str) -> str:
+    """The likelihood ratio statistic of the table ``(a, b), (c, d)``."""
+    total = f"({a} + {b} + {c} + {d})::DOUBLE"
+    cells = [(a, f"({a} + {b})", f"({a} + {c})"), (b, f"({a} + {b})", f"({b} + {d})"),
+             (c, f"({c} + {d})", f"({a} + {c})"), (d, f"({c} + {d})", f"({b} + {d})")]
+    return "2 * (" + " + ".join(f"CASE WHEN {o} > 0 THEN {o} * ln({o} * {total} / ({row}::DOUBLE * {column})) ELSE 0 END" for o, row, column in cells) + ")"
+
+
+TELLING_PHRASES_SQL = "WITH " + SPLIT_CTE + f""",
+texts AS (SELECT category, target, string_split(cleanedReview, ' ') AS words FROM train WHERE cleanedReview IS NOT NULL),
+tokens AS (SELECT category, target, unnest(words) AS word FROM texts),
+counts AS (SELECT category, word, count_if(target) AS pos, count_if(NOT target) AS neg FROM tokens GROUP BY ALL),
+pairs AS (
+  SELECT category, target, unnest(words[1:-2]) AS first_word, unnest(words[2:]) AS second_word FROM texts WHERE len(words) > 1
+),
+counted AS (
+  SELECT category, first_word, second_word, count_if(target)::BIGINT AS n_pos, count_if(NOT target)::BIGINT AS n_neg FROM pairs
+  WHERE first_word <> '' AND second_word <> '' AND first_word <> second_word GROUP BY ALL HAVING count(*) >= 10
+),
+compared AS (
+  SELECT p.*, a.pos - n_pos AS a_pos, a.neg - n_neg AS a_neg, b.pos - n_pos AS b_pos, b.neg - n_neg AS b_neg
+  FROM counted p JOIN counts a ON a.category = p.category AND a.word = first_word
+                 JOIN counts b ON b.category = p.category AND b.word = second_word
+)
+SELECT category, first_word, second_word, n_pos, n_neg,
+       least({_association('n_pos', 'n_neg', 'a_pos', 'a_neg')}, {_association('n_pos', 'n_neg', 'b_pos', 'b_neg')}) AS statistic
+FROM compared WHERE a_pos + a_neg > 0 AND b_pos + b_neg > 0
+  AND sign(n_pos * a_neg - a_pos * n_neg) = sign(n_pos * b_neg - b_pos * n_neg) AND n_pos * a_neg <> a_pos * n_neg
+"""
+
+WORD_SENTIMENT_CHANGES_SQL = f"""
+WITH {PREPARED_CTE.replace("overall > 3 AS target", "overall > 3 AS target, unixReviewTime")},
+words AS (
+  SELECT category, target, date_trunc('month', epoch_ms(unixReviewTime * 1000))::DATE AS month,
+         unnest(list_distinct(string_split(cleanedReview, ' '))) AS word
+  FROM prepared WHERE unixReviewTime IS NOT NULL AND cleanedReview IS NOT NULL
+),
+monthly AS (
+  SELECT category, word, month, count_if(target) AS pos, count_if(NOT target) AS neg FROM words WHERE word <> '' GROUP BY ALL
+),
+cuts AS (
+  SELECT category, word, month, sum(pos) OVER earlier AS a, sum(neg) OVER earlier AS b,
+         sum(pos) OVER whole - sum(pos) OVER earlier AS c, sum(neg) OVER whole - sum(neg) OVER earlier AS d
+  FROM monthly
+  WINDOW whole AS (PARTITION BY category, word),
+         earlier AS (PARTITION BY category, word ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+valued AS (SELECT *, {_association('a', 'b', 'c', 'd')} AS value FROM cuts WHERE a IS NOT NULL),
+best AS (
+  SELECT * FROM (SELECT *, max(value) OVER (PARTITION BY category, word) AS highest FROM valued) WHERE value >= highest - 1e-9
+  QUALIFY row_number() OVER (PARTITION BY category, word ORDER BY month) = 1
+)
+SELECT category, word, month AS change_month, a / (a + b) AS share_before, c / (c + d) AS share_after,
+       CASE WHEN value < 1e-9 THEN 0 ELSE value END AS statistic, value >= 30 AS changed
+FROM best
+"""

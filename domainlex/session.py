@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings the library relies on.  ANSI mode is Spark's default; the jobs use
 #: ``try_divide`` so that an empty class or cell yields null, never an error.
@@ -75,6 +76,15 @@ def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return frame
 
 
+def by_category(frame: DataFrame) -> DataFrame:
+    """Gather the rows of each category before a write partitioned by it.
+
+    Otherwise every task writes a file of its own for each category.  Spark splits
+    categories that are larger than its advisory partition size.
+    """
+    return frame.hint("rebalance", F.col("category"))
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from domainlex import schemas
+from domainlex.session import by_category
 
 #: A stored lexicon read back together with its category folder.
 LEXICON_WITH_CATEGORY = T.StructType(schemas.LEXICON_CSV.fields + [T.StructField("category", T.StringType())])
@@ -71,7 +72,7 @@ def stored_lexicons(files: DataFrame) -> DataFrame:
 
 def write_lexicon_csv(lexicons: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One headerless ``word,score`` CSV folder per category (``category=<name>``)."""
-    (lexicons.select("word", "score", "category")
+    (by_category(lexicons.select("word", "score", "category"))
      .write.mode(mode).partitionBy("category").csv(path, header=False))
 
 
@@ -83,7 +84,7 @@ def read_lexicon_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_store(lexicons: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Publish lexicon rows as one table partitioned by category."""
-    lexicons.select("word", "score", "category").write.mode(mode).partitionBy("category").parquet(path)
+    by_category(lexicons.select("word", "score", "category")).write.mode(mode).partitionBy("category").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,7 @@ from domainlex.sources import landed
 
 LINE_FILES = "review_lines*.parquet"
 LINE_KEY = ["source_file", "line_no"]
+COUNTS = ["c", "c_pos", "c_neg"]
 
 
 def landed_line_stream(spark: SparkSession, folder: str, file_glob: str = LINE_FILES,
@@ -99,12 +100,15 @@ def start_review_ingest(lines: DataFrame, prepared_path: str, quarantine_path: s
         fresh = new_lines(batch, batch_id, f"{root}/seen")
         _batch_writer(prepared_path, ("category",))(prepare.prepare_reviews(valid_reviews(fresh)), batch_id)
 
-    def started(writer, name: str, *path: str) -> StreamingQuery:
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(quarantine_path)(landed.quarantine(new_lines(batch, batch_id, f"{root}/seen-by-quarantine")), batch_id)
+
+    def started(writer, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{root}/{name}")
-        return (writer.trigger(availableNow=True) if available_now else writer).start(*path)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     return [started(lines.writeStream.foreachBatch(write), "prepared"),
-            started(landed.quarantine(lines).writeStream.format("parquet"), "quarantine", quarantine_path)]
+            started(lines.writeStream.foreachBatch(set_aside), "quarantine")]
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
@@ -116,20 +120,29 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
 def start_class_word_counts(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running ``(category, word, c, c_pos, c_neg)`` over landed prepared reviews.
 
-    Each micro-batch stores the counts of its new lines under ``out_path/batch=<id>``.
+    Each micro-batch publishes the new totals of the words in its new lines under
+    ``out_path/batch=<id>``.  They start from the totals of earlier batches, so a batch
+    that is replayed gives the same totals again.
     """
     def count(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(batch, batch_id, f"{checkpoint.rstrip('/')}/seen")
-        _batch_writer(out_path)(lexicon.class_word_counts(prepare.prepare_reviews(valid_reviews(fresh))), batch_id)
+        counts = stage(lexicon.class_word_counts(prepare.prepare_reviews(valid_reviews(fresh))), "batch-counts")
+        if batch_id:
+            before = read_latest_counts(batch.sparkSession, out_path, batch_id).join(counts, ["category", "word"], "left_semi")
+            counts = counts.unionByName(before).groupBy("category", "word").agg(*(F.sum(name).alias(name) for name in COUNTS))
+        _batch_writer(out_path)(counts, batch_id)
 
     w = lines.writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def read_latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current counts: the sums over all batches."""
-    return spark.read.parquet(out_path).groupBy("category", "word").agg(
-        *(F.sum(name).alias(name) for name in ("c", "c_pos", "c_neg")))
+def read_latest_counts(spark: SparkSession, out_path: str, before_batch: int | None = None) -> DataFrame:
+    """Current counts: each word's totals from the last batch that had it, or the last one before ``before_batch``."""
+    published = spark.read.schema("category string, word string, c bigint, c_pos bigint, c_neg bigint, batch bigint").parquet(out_path)
+    if before_batch is not None:
+        published = published.where(F.col("batch") < before_batch)
+    latest = published.groupBy("category", "word").agg(F.max(F.struct("batch", *COUNTS)).alias("latest"))
+    return latest.select("category", "word", *(f"latest.{name}" for name in COUNTS))
 
 
 # ---------------------------------------------------------------- scoring

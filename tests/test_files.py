@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from domainlex.sources import landed, lexicon_store, tables
 
@@ -151,3 +152,19 @@ def test_predictions_survive_the_csv_round_trip(spark, sf001):
     a = {tuple(r[:5]): r.pred for r in scoring.predictions(rows, lex).select(*key, "pred").collect()}
     b = {tuple(r[:5]): r.pred for r in scoring.predictions(rows, back).select(*key, "pred").collect()}
     assert a == b and a
+
+
+def test_few_files_per_category_however_many_tasks_write(spark, sf0001):
+    """200 tasks hold rows of three categories, one of which is large enough to be split."""
+    rows = spark.range(60_000).select(F.when(F.col("id") % 20 == 0, "Toys").when(F.col("id") % 20 == 1, "Books").otherwise("Audio").alias("category"),
+                                      F.sha2(F.col("id").cast("string"), 256).alias("word"), F.rand(1).alias("score")).repartition(200)
+    out = os.path.join(tempfile.mkdtemp(prefix="few-files-"), "store")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        lexicon_store.write_store(rows, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    files = {name: len([f for f in os.listdir(os.path.join(out, f"category={name}")) if f.endswith(".parquet")]) for name in ("Toys", "Books", "Audio")}
+    assert max(files.values()) <= 12 and files["Audio"] >= 2
+    assert lexicon_store.read_store(spark, out).count() == 60_000

@@ -85,6 +85,9 @@ CASES = [
     ("general_vs_domain_lexicon", study.general_vs_domain_lexicon, study_sql.GENERAL_VS_DOMAIN_LEXICON_SQL),
     ("transfer_vs_training_size", study.transfer_vs_training_size, study_sql.TRANSFER_VS_TRAINING_SIZE_SQL),
     ("lexicon_aging", study.lexicon_aging, study_sql.LEXICON_AGING_SQL),
+    ("landed_schema_changes", study.landed_schema_changes, study_sql.LANDED_SCHEMA_CHANGES_SQL),
+    ("telling_phrases", study.telling_phrases, study_sql.TELLING_PHRASES_SQL),
+    ("word_sentiment_changes", study.word_sentiment_changes, study_sql.WORD_SENTIMENT_CHANGES_SQL),
 ]
 
 
@@ -99,7 +102,8 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "cross_domain_matrix", "data_quality_report", "conflicting_review_keys", "top_products_by_reviews",
     "review_length_stats", "category_catalog", "consolidate_lexicons", "scan_json_reviews", "quarantine_bad_lines",
     "merge_redelivered_reviews", "lexicon_stability", "misleading_words", "paired_lexicon_comparison",
-    "general_vs_domain_lexicon", "transfer_vs_training_size", "lexicon_aging", "lexicon_ranking_quality"}]
+    "general_vs_domain_lexicon", "transfer_vs_training_size", "lexicon_aging", "lexicon_ranking_quality",
+    "landed_schema_changes", "telling_phrases", "word_sentiment_changes"}]
 
 
 @pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
