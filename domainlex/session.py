@@ -85,6 +85,34 @@ def by_category(frame: DataFrame) -> DataFrame:
     return frame.hint("rebalance", F.col("category"))
 
 
+#: With this setting Spark drops a query's shuffle files when it ends, not when the driver next collects its garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders staged inside each running ``stage_alone``.
+_PASSING: list[list[str]] = []
+
+
+def stage_alone(spark: SparkSession, build, label: str) -> DataFrame:
+    """Stage the result of ``build()``, then delete the tables that were staged for it on the way.
+
+    For results that are much smaller than what they are made from.  ``build`` must not
+    use ``staged_once``, whose tables are to stay.
+    """
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    _PASSING.append([])
+    try:
+        made = stage(build(), label)
+    finally:
+        passing = _PASSING.pop()
+        spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
+    for path in passing[:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if _PASSING:
+        _PASSING[-1].append(passing[-1])
+    return made
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -95,6 +123,8 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_dir(spark, label)
     frame.write.parquet(path)
+    if _PASSING:
+        _PASSING[-1].append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
