@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,20 +92,16 @@ def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_colu
     cuts = texts.agg(F.percentile_approx(ids, [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0] or []
     cuts = sorted(set(cuts))
     # Range 0 holds the largest ids; rows without an id join the last range.
-    above = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda cut: cut >= ids))
-    placed = texts.withColumn("range", F.when(ids.isNull(), len(cuts)).otherwise(above))
-    order = F.struct(F.col("id").isNull(), -ids, F.xxhash64("text"))
-    heads = sorted((row.range, row.key) for row in
-                   placed.groupBy("range").agg(F.min(order).alias("key")).collect())
-    previous = {now[0]: before[0] for before, now in zip([*heads[-1:], *heads[:-1]], heads)}
-    leads = F.lit(None).cast("int")
-    for number, key in heads:
-        first = (F.col("range") == number) & (F.xxhash64("text") == key[2]) & (
-            ids.isNull() if key[0] else ids == -key[1])
-        leads = F.when(first, previous[number]).otherwise(leads)
+    placed = texts.withColumn("range", range_number(cuts)(ids)).withColumn("hash", F.xxhash64("text"))
+    order = F.struct(F.col("id").isNull(), -ids, "hash")
+    # One row per range: its first document, which also follows the last one of the range before.
+    heads = sorted(placed.groupBy("range").agg(F.min(order).alias("key")).collect(), key=lambda row: row.range)
+    leads = spark.createDataFrame([(now.range, None if now.key[0] else -now.key[1], now.key[2], before.range)
+                                   for before, now in zip([*heads[-1:], *heads[:-1]], heads)], "at int, first bigint, start bigint, lead int")
+    led = placed.join(F.broadcast(leads), (F.col("range") == F.col("at")) & (F.col("hash") == F.col("start")) & ids.eqNullSafe(F.col("first")), "left")
     homes = F.filter(F.array(F.struct(F.col("range").alias("range"), F.lit(0).alias("guest")),
-                             F.struct(leads.alias("range"), F.lit(1).alias("guest"))), lambda home: home["range"].isNotNull())
-    dealt = (placed.withColumn("home", F.explode(homes)).select("id", "text", "home.*")
+                             F.struct(F.col("lead").alias("range"), F.lit(1).alias("guest"))), lambda home: home["range"].isNotNull())
+    dealt = (led.select("id", "text", F.explode(homes).alias("home")).select("id", "text", "home.*")
              .repartition(parts, "range")
              .sortWithinPartitions("range", "guest", F.col("id").desc_nulls_last(), F.xxhash64("text")))
     kind = texts.schema["id"].dataType.simpleString()
@@ -114,6 +111,16 @@ def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_colu
         "near_edited double, near_next double").withColumnRenamed("id", id_column)
 
 
+def range_number(cuts: list[int]) -> Callable[[Column], Column]:
+    """The number of cuts that are not below an id; all of them for a missing id."""
+    edges = np.array(cuts, dtype=np.int64)
+
+    def place(ids: pd.Series) -> pd.Series:
+        below = np.searchsorted(edges, ids.fillna(0).astype("int64"), side="left")
+        return pd.Series(np.where(ids.notna(), len(edges) - below, len(edges)).astype("int32"))
+    return F.pandas_udf(place, "int")
+
+
 def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Pair every row with the one after it in its range; guests only follow."""
     shingler, hasher = ShingleHasher(width), MinHasher(PERMUTATIONS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from domainlex.llm import byte_bpe, fingerprints, kd_shards, lexical_search, line_dedup, near_duplicates, packing
 from domainlex.llm import private_spans, resampling, rp_forest, source_mix, toxicity, url_rules
-from domainlex.session import stage
+from domainlex.session import stage_alone
 
 #: Address rules: host, path, verdict.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -104,8 +104,8 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = table(spark, tables_dir, "documents")
     # Most documents are alone. Without them the table is small, so that the wide rows of fingerprints need no shuffle for it.
-    groups = stage(fingerprints.similar_documents(documents).where("component_id < doc_id")
-                   .groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "groups")
+    groups = stage_alone(spark, lambda: fingerprints.similar_documents(documents).where("component_id < doc_id")
+                         .groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "groups")
     compared = fingerprints.compare_with_next(documents).select(
         "doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
     return compared.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

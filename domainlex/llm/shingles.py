@@ -58,7 +58,7 @@ class ShingleHasher:
     def _slice(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         words, firsts = self._words(data, offsets)
         rolled = np.zeros(len(words), dtype=np.uint64)
-        for step, factor in enumerate(self.word_factors):
+        for step, factor in enumerate(self.word_factors[:len(words)]):
             rolled[:len(words) - step] += words[step:] * factor
         rolled = mix(rolled)
         for first, end in zip(firsts[:-1], firsts[1:]):

@@ -4,8 +4,9 @@ Each source gets a share of the corpus by its weight.  Where that share exceeds
 the source, whole copies are taken first and a part of the documents once more.
 The part is found without sorting: words are summed by source and the upper
 bits of a hash, the running sum finds the bucket that holds the cut, and only
-that bucket is summed again by the next bits.  The same documents are taken in
-every run, and a larger budget keeps all that a smaller one took.
+that bucket is summed again by the next bits.  Where a source then still misses its
+target, the document whose size comes nearest to the gap is taken once more, or once
+less.  The same documents are taken in every run.
 """
 
 from __future__ import annotations
@@ -42,12 +43,26 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_
                     "budgets")
     cuts = _thresholds(sized, budgets)
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    taken = F.col("copies") + (F.col("hash") < F.col("cut")).cast("int")
-    return (sized.withColumn("key", key).join(cuts.withColumn("key", key).drop("source"), "key")
+    repeats = F.col("copies") + (F.col("hash") < F.col("cut")).cast("int")
+    dealt = sized.withColumn("key", key).join(cuts.withColumn("key", key).drop("source"), "key").withColumn("repeats", repeats)
+    changes = stage(_nearest_to_gap(dealt, max_repeats), "changes")
+    taken = F.col("repeats") + F.coalesce("change", F.lit(0))
+    return (dealt.join(changes, ["key", "id"], "left")
             .select(F.col("id").alias(id_column), "size", "source_size", "target", taken.alias("repeats"),
                     (taken * F.col("size")).alias("taken")))
 
 
+def _nearest_to_gap(dealt: DataFrame, max_repeats: int) -> DataFrame:
+    """``key, id, change``: at most one document per source that brings it nearer to its target, once more (1) or less (-1)."""
+    documents = dealt.where("id IS NOT NULL").groupBy("key", "id", "repeats").agg(F.sum("size").alias("words"))
+    gaps = dealt.groupBy("key").agg((F.max("target") - F.sum(F.col("repeats") * F.col("size"))).alias("gap"))
+    gap, left = F.col("gap"), F.abs(F.abs("gap") - F.col("words"))
+    possible = F.when(gap > 0, F.col("repeats") < max_repeats).otherwise(F.col("repeats") > 0)
+    nearest = documents.join(gaps, "key").where(possible & (left < F.abs(gap))).groupBy("key").agg(
+        F.min(F.struct(left.alias("left"), "id", F.signum(gap).cast("int").alias("change"))).alias("nearest"))
+    return nearest.select("key", "nearest.id", "nearest.change")
+
+
 def _with_targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
     """Share all words by weight, with every source capped at ``max_repeats`` times its size.
 

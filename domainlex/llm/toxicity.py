@@ -102,13 +102,13 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     """Learn a lexicon from at most ``max_labelled`` labelled documents.
 
     Rows with a null id or label, and labels without a document, are left out; null texts are empty.
-    Copies of a text count once.  Without labels of both kinds the lexicon is empty and every score
+    Copies of a text count once, with the largest of their labels.  Without labels of both kinds the lexicon is empty and every score
     is low.
     """
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
               .orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled))
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    sample = stage(texts.join(F.broadcast(chosen), "id").dropDuplicates(["text"]).select("text", "label").repartition(16), "labelled")
+    sample = stage(texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("label").alias("label")).repartition(16), "labelled")
     totals = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
     if not totals.get(0) or not totals.get(1):
         return Lexicon()

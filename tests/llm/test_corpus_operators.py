@@ -208,3 +208,46 @@ def test_fingerprinted_documents_are_grouped(spark, tmp_path):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = {row.doc_id: row for row in queries.fingerprinted_documents(spark, str(tmp_path)).collect()}
     assert {i: row.component_id for i, row in rows.items()} == {i: i if i < 10 else i - 5 for i in range(15)}
+
+
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_a_table_with_one_short_text(spark, tmp_path, text):
+    documents(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.near_duplicate_documents(spark, str(tmp_path)).first()
+    assert (row.n_shingles, row.component_id, row.kept) == (1, 0, True)
+    assert queries.fingerprinted_documents(spark, str(tmp_path)).first().near_next == 1
+
+
+def test_next_documents_are_found_across_many_ranges(spark):
+    """More partitions than documents, with missing and repeated ids."""
+    rng = random.Random(9)
+    texts = [words(rng, 12) for _ in range(60)]
+    frame = documents(spark, texts).withColumn("doc_id", F.expr("CASE WHEN doc_id < 2 THEN NULL WHEN doc_id = 3 THEN 4 ELSE doc_id END"))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        rows = fingerprints.compare_with_next(frame).select("doc_id", "edited").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    edited = {row.doc_id: row.edited for row in rows}
+    assert len(rows) == 60
+    for i in range(6, 60):
+        cut = len(texts[i]) // 3
+        assert edited[i] == texts[i][:len(texts[i]) - cut] + texts[i - 1][:cut]
+
+
+def test_mix_comes_near_targets_with_few_uneven_documents(spark):
+    rng = random.Random(10)
+    rows = [(i, words(rng, rng.choice([5, 20, 60, 200])), "en", source, 1, "x", 1) for source in ("a", "b", "c", None) for i in range(ord(source or "d"), 4000, 97)]
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len({(row.source_size, row.target) for row in mixed}) == 4
+    for source, target in {(row.source_size, row.target) for row in mixed}:
+        taken = sum(row.taken for row in mixed if row.source_size == source)
+        assert abs(taken - target) <= 0.05 * target and all(row.taken <= 3 * row["size"] for row in mixed)
+
+
+def test_equal_texts_with_different_labels_count_as_toxic(spark):
+    texts = ["same text here"] * 8 + ["another text"]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)] + [(8, 0)], "doc_id bigint, toxic int")
+    found = {toxicity.learn_lexicon(documents(spark, texts).repartition(i + 1), labels).calibration for i in range(2)}
+    assert len(found) == 1
