@@ -27,8 +27,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that documents with smaller ids have; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    """Documents without the lines that documents with smaller ids have; ``n_chars`` follows the text.
+
+    Documents of which nothing but white space is left go; those that were blank before stay.
+    """
+    kept = line_dedup.drop_repeated_lines(docs).where(F.col("n_dropped").eqNullSafe(0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
