@@ -128,7 +128,12 @@ def class_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token and review totals per category that the lexicon formulas use."""
+    """Token and review totals per category that the lexicon formulas use.
+
+    ``N_pos`` counts tokens and ``n_pos`` reviews.  Only a session that tells upper from lower case
+    can store such columns or read them back, so this one is set to do so from here on.
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
     return lexicon.corpus_stats(train_rows(spark, tables_dir))
 
 

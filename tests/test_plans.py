@@ -55,3 +55,16 @@ def test_no_query_plans_a_cross_product(spark, sf0001):
                   study.prior_sensitivity, study.data_quality_report, study.top_products_by_reviews):
         text = plan_text(query(spark, sf0001))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, query.__name__
+
+
+def test_corpus_totals_can_be_stored(spark, sf0001):
+    before = spark.conf.get("spark.sql.caseSensitive")
+    path = os.path.join(tempfile.mkdtemp(prefix="plans-"), "totals")
+    try:
+        totals = study.corpus_stats(spark, sf0001)
+        totals.write.parquet(path)
+        stored = spark.read.parquet(path)
+        assert stored.columns == ["category", "N", "N_pos", "N_neg", "V", "n_pos", "n_neg"]
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, totals.collect()))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
