@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,3 +29,11 @@ def test_cleaning_matches_rule(spark, values):
     for i, v in enumerate(values):
         assert got[i] == clean_by_rule(v), repr(v)
         assert set(got[i]) <= set("abcdefghijklmnopqrstuvwxyz ")
+
+
+def test_long_gap_inside_a_text_is_cleaned_in_time(spark):
+    gap = " " * 300_000
+    frame = spark.createDataFrame([(f" Good{gap}bad ",)], "t string").select(text.clean_text("t").alias("c"))
+    start = time.monotonic()
+    assert frame.first().c == f"good{gap}bad"
+    assert time.monotonic() - start < 10
