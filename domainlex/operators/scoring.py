@@ -6,21 +6,24 @@ lexicon is the sum of the lexicon scores of its non-empty token occurrences
 found in that lexicon; a review with no known word gets no score.  A score of
 zero or more predicts positive.
 
-Plan shape: tokens are joined with all lexicons at once on ``word`` and summed
-per ``(review, lexicon category)``, with categories replaced by small integer
-ids for the join and the aggregation (names are joined back at the end).  The lexicon side is broadcast only after
-a row count shows it is small; beyond that limit the rows of the most
-frequent words are broadcast and only tokens of rarer words are shuffled to a
-sort-merge join (``join_lexicon``).  The token stream is never the broadcast
-side.  The final
-sum is a partial aggregation, so a review's tokens are combined before they
-are shuffled.
+Plan shape: the lexicons become one table with a row per word and a column per
+lexicon.  While that table is small, every task gets it and sums the scores of
+each of its texts, so only one row per text is shuffled to be merged into its
+review.  Beyond the limit the rows of the most frequent words are broadcast and
+only tokens of rarer words are shuffled to a sort-merge join (``join_lexicon``).
+The token stream is never the broadcast side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from domainlex.functions import text
 from domainlex.session import stage
@@ -52,20 +55,6 @@ def usable_lexicon(lexicons: DataFrame) -> DataFrame:
         .select(F.col("category").alias("lexicon_category"), "word", "score")
 
 
-def category_ids(*frames: DataFrame) -> DataFrame:
-    """``category -> _cid``: a small integer per category name found in the frames.
-
-    One row per category (bounded by the number of categories), numbered in
-    name order, so recomputing it gives the same ids.  Grouping and joining on
-    an integer instead of the name makes the scoring aggregation cheaper.
-    """
-    names = frames[0].select("category")
-    for frame in frames[1:]:
-        names = names.unionByName(frame.select("category"))
-    names = names.where(F.col("category").isNotNull()).distinct()
-    return F.broadcast(names.withColumn("_cid", F.row_number().over(Window.orderBy("category")).cast("int")))
-
-
 def frequent_words(toks: DataFrame, n: int) -> DataFrame:
     """The ``n`` most frequent words of a token stream (ties by word), one column ``word``.
 
@@ -98,67 +87,102 @@ def join_lexicon(toks: DataFrame, lex: DataFrame, sized_by: DataFrame,
     return near.unionByName(far)
 
 
-def review_scores(split_rows: DataFrame, lexicons: DataFrame,
-                  max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+def review_scores(split_rows: DataFrame, lexicons: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                  matches: bool = True) -> DataFrame:
     """Score every review with every lexicon it shares a word with.
 
     ``lexicons`` has ``category, word, score``; if a word is listed twice in one
-    lexicon, each line adds its score per matching occurrence.
+    lexicon, each line adds its score per matching occurrence.  ``matched_tokens``
+    is left out without ``matches``.
     """
-    ids = category_ids(split_rows, lexicons)
-    toks = split_rows.join(ids, "category").select(
-        F.col("_cid").alias("_rc"), F.col("split").alias("review_set"), "reviewID", "overall", "target",
-        F.explode(text.tokens("cleanedReview")).alias("word"),
-    ).where(F.col("word") != F.lit(""))
-    lex = usable_lexicon(lexicons).join(ids.withColumnRenamed("category", "lexicon_category"), "lexicon_category") \
-        .select(F.col("_cid").alias("_lc"), "word", "score")
-    joined = join_lexicon(toks, lex, lexicons, max_broadcast_rows)
-    sums = (joined.groupBy("_rc", "review_set", "reviewID", "overall", "target", "_lc")
-            .agg(F.sum("score").alias("review_score"), F.count(F.lit(1)).alias("matched_tokens")))
-    review_names = ids.select(F.col("_cid").alias("_rc"), F.col("category").alias("review_category"))
-    lexicon_names = ids.select(F.col("_cid").alias("_lc"), F.col("category").alias("lexicon_category"))
-    return (sums.join(review_names, "_rc").join(lexicon_names, "_lc")
-            .select("review_category", "review_set", "reviewID", "overall", "target",
-                    "lexicon_category", "review_score", "matched_tokens"))
-
-
-def score_table(lexicons: DataFrame, categories: list[str]) -> DataFrame:
+    names = sorted(row.category for row in lexicons.where("category IS NOT NULL").select("category").distinct().collect()) or [None]
+    wide = wide_scores(split_rows.where("category IS NOT NULL"), lexicons, names, max_broadcast_rows, matches)
+    cells = F.array(*[F.struct(F.lit(name).cast("string").alias("lexicon_category"), F.col(f"s{i}").alias("review_score"),
+                               *[F.col(f"m{i}").alias("matched_tokens")] * matches) for i, name in enumerate(names)])
+    return wide.select(*REVIEW_GROUP, F.inline(cells)).where("review_score IS NOT NULL")
+
+
+def score_table(lexicons: DataFrame, categories: list[str], matches: bool = False) -> DataFrame:
     """One row per word with its score in each of the lexicons as ``s0``, ``s1``, ... in the given order.
 
     A word that a lexicon lists twice has the sum of both scores there; one that it lacks has null.
+    With ``matches``, ``m0``, ``m1``, ... count the lines that list the word.
     """
-    return usable_lexicon(lexicons).groupBy("word").agg(*[
-        F.sum(F.when(F.col("lexicon_category") == F.lit(name), F.col("score"))).alias(f"s{i}")
-        for i, name in enumerate(categories)])
+    def score(name: str) -> Column:
+        return F.when(F.col("lexicon_category") == F.lit(name), F.col("score"))
+    return usable_lexicon(lexicons).groupBy("word").agg(
+        *[F.sum(score(name)).alias(f"s{i}") for i, name in enumerate(categories)],
+        *[F.count(score(name)).alias(f"m{i}") for i, name in enumerate(categories) if matches])
 
 
 def wide_scores(split_rows: DataFrame, lexicons: DataFrame, categories: list[str],
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, matches: bool = False) -> DataFrame:
     """One row per review with its score under each of the lexicons as ``s0``, ``s1``, ... (null: no known word).
 
-    Every token meets one row that holds its scores in all lexicons, so the
-    shuffle carries one row per review instead of one per review and lexicon.
-    The table of scores is broadcast only if it takes no more room than a
-    lexicon of ``max_broadcast_rows`` rows.  ``categories`` become columns: tens or
-    hundreds of them, not a list that grows with the data.
+    The shuffle carries one row per review instead of one per review and lexicon.
+    The table of scores is sent to every task only if it takes no more room than a
+    lexicon of ``max_broadcast_rows`` rows; each task then sums its texts' scores before
+    the shuffle.  Otherwise tokens are joined with the table.  ``categories`` become
+    columns: tens or hundreds of them, not a list that grows with the data.  With
+    ``matches``, ``m0``, ``m1``, ... count the matching tokens.
     """
-    table = stage(score_table(lexicons, categories), "score-table")
-    # A row takes about 32 bytes and 8 more for each lexicon, against 40 for a lexicon row.
-    joined = join_lexicon(review_tokens(split_rows), table, table, max_broadcast_rows * 40 // (32 + 8 * len(categories)))
-    return summed_scores(joined, len(categories))
-
-
-def summed_scores(tokens: DataFrame, lexicons: int) -> DataFrame:
+    table = stage(score_table(lexicons, categories, matches), "score-table")
+    if table.count() <= table_limit(table, max_broadcast_rows):
+        scored = text_scores(split_rows, table)
+    else:
+        scored = join_lexicon(review_tokens(split_rows), table, table, None)
+    return summed_scores(scored, len(categories), matches)
+
+
+def table_limit(table: DataFrame, max_broadcast_rows: int) -> int:
+    """Rows of a table of scores that take the room of ``max_broadcast_rows`` lexicon rows."""
+    # A row takes about 32 bytes and 8 more for each figure, against 40 for a lexicon row.
+    return max_broadcast_rows * 40 // (32 + 8 * (len(table.columns) - 1))
+
+
+def text_scores(split_rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The figures of ``table``, summed over the tokens of each row's text; rows without a known word are left out."""
+    figures = [name for name in table.columns if name != "word"]
+    known = table.toArrow()
+    words = known["word"].combine_chunks()
+    values = [(pc.fill_null(known[name], 0).to_numpy(), known[name].is_valid().to_numpy()) for name in figures]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toks = pc.split_pattern(batch.column("cleanedReview"), text.TOKEN_SEPARATOR)
+            place = pc.index_in(toks.flatten(), words)
+            row = np.repeat(np.arange(len(toks)), pc.fill_null(pc.list_value_length(toks), 0))
+            row, place = row[place.is_valid().to_numpy(zero_copy_only=False)], place.drop_null().to_numpy()
+            columns = []
+            for name, (value, listed) in zip(figures, values):
+                total = np.bincount(row, value[place], len(toks))
+                lacking = np.bincount(row, listed[place], len(toks)) == 0
+                columns.append(pa.array(total if name.startswith("s") else total.astype(np.int64), mask=lacking))
+            scored = pa.RecordBatch.from_arrays([*map(batch.column, REVIEW_GROUP), *columns], [*REVIEW_GROUP, *figures])
+            yield scored.filter(pa.array(np.bincount(row, minlength=len(toks)) > 0))
+    rows = split_rows.select(F.col("category").alias("review_category"), F.col("split").alias("review_set"),
+                             "reviewID", "overall", "target", "cleanedReview")
+    kinds = [*rows.drop("cleanedReview").schema, *table.drop("word").schema]
+    return rows.mapInArrow(summed, StructType([StructField(kind.name, kind.dataType) for kind in kinds]))
+
+
+def summed_scores(tokens: DataFrame, lexicons: int, matches: bool = False) -> DataFrame:
     """Sums of the score columns ``s0``, ``s1``, ... per review."""
-    return tokens.groupBy(*REVIEW_GROUP).agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(lexicons)])
+    figures = [f"{kind}{i}" for kind in ("s", "m")[:1 + matches] for i in range(lexicons)]
+    return tokens.groupBy(*REVIEW_GROUP).agg(*[F.sum(name).alias(name) for name in figures])
 
 
 def prediction_counts(split_rows: DataFrame, lexicons: DataFrame, categories: list[str],
                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Per review category, review set, label and lexicon: reviews that got a score, and those predicted positive."""
+    """Per review category, review set, label and lexicon: reviews that got a score, and those predicted positive.
+
+    Tokens are joined with the lexicons, so that the matrix runs on native expressions alone.
+    """
     # Without any lexicon, one that never matches keeps the columns.
     names = categories or [None]
-    return count_predictions(wide_scores(split_rows, lexicons, names, max_broadcast_rows), names)
+    table = stage(score_table(lexicons, names), "score-table")
+    joined = join_lexicon(review_tokens(split_rows), table, table, table_limit(table, max_broadcast_rows))
+    return count_predictions(summed_scores(joined, len(names)), names)
 
 
 def count_predictions(reviews: DataFrame, names: list[str]) -> DataFrame:
@@ -177,8 +201,8 @@ def with_prediction(scores: DataFrame) -> DataFrame:
 
 
 def predictions(split_rows: DataFrame, lexicons: DataFrame,
-                max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
-    return with_prediction(review_scores(split_rows, lexicons, max_broadcast_rows)).select(
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    return with_prediction(review_scores(split_rows, lexicons, max_broadcast_rows, matches=False)).select(
         "review_category", "review_set", "reviewID", "overall", "target",
         "lexicon_category", "review_score", "pred")
 

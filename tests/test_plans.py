@@ -68,3 +68,8 @@ def test_corpus_totals_can_be_stored(spark, sf0001):
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, totals.collect()))
     finally:
         spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def test_scoring_does_not_multiply_tokens_by_lexicons(spark, sf0001):
+    for query in (study.review_scores,):
+        assert "Generate explode(split" not in plan_text(query(spark, sf0001)), query.__name__
