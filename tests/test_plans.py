@@ -71,5 +71,5 @@ def test_corpus_totals_can_be_stored(spark, sf0001):
 
 
 def test_scoring_does_not_multiply_tokens_by_lexicons(spark, sf0001):
-    for query in (study.review_scores, study.predictions, study.unscored_review_counts):
+    for query in (study.review_scores, study.predictions, study.unscored_review_counts, study.score_distribution):
         assert "Generate explode(split" not in plan_text(query(spark, sf0001)), query.__name__
