@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from domainlex.functions import text
 from domainlex.functions.metrics import ratio
 from domainlex.operators.evaluation import CELL
-from domainlex.operators.scoring import join_lexicon, review_tokens, usable_lexicon
+from domainlex.operators.scoring import review_tokens, usable_lexicon
 from domainlex.operators.topk import top_k_per_group
+from domainlex.session import stage
 
 
 def named_words(lexicons: DataFrame) -> DataFrame:
@@ -154,10 +155,11 @@ def score_distribution(preds: DataFrame) -> DataFrame:
 
 def token_coverage(split_rows: DataFrame, lexicons: DataFrame, grid: DataFrame) -> DataFrame:
     """Share of non-empty review token occurrences each lexicon knows, per cell."""
-    toks = review_tokens(split_rows).select("review_category", "review_set", "word")
-    totals = toks.groupBy("review_category", "review_set").agg(F.count(F.lit(1)).alias("tokens"))
+    # Words are counted first, so that each meets the lexicons once per review category and set.
+    counts = stage(review_tokens(split_rows).groupBy("review_category", "review_set", "word").agg(F.count("*").alias("times")), "word-counts")
+    totals = counts.groupBy("review_category", "review_set").agg(F.sum("times").alias("tokens"))
     known = usable_lexicon(lexicons).select("lexicon_category", "word").distinct()
-    matched = join_lexicon(toks, known, lexicons).groupBy(*CELL).agg(F.count(F.lit(1)).alias("matched"))
+    matched = counts.join(known, "word").groupBy(*CELL).agg(F.sum("times").alias("matched"))
     out = grid.join(totals, ["review_category", "review_set"], "left").join(matched, CELL, "left")
     tokens = F.coalesce(F.col("tokens"), F.lit(0)).cast("long")
     matched_c = F.coalesce(F.col("matched"), F.lit(0)).cast("long")

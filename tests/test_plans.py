@@ -73,3 +73,7 @@ def test_corpus_totals_can_be_stored(spark, sf0001):
 def test_scoring_does_not_multiply_tokens_by_lexicons(spark, sf0001):
     for query in (study.review_scores, study.predictions, study.unscored_review_counts, study.score_distribution, study.paired_lexicon_comparison):
         assert "Generate explode(split" not in plan_text(query(spark, sf0001)), query.__name__
+
+
+def test_coverage_counts_words_before_they_meet_the_lexicons(spark, sf0001):
+    assert "Generate explode(split" not in plan_text(study.token_coverage(spark, sf0001))
