@@ -7,14 +7,21 @@ system of linear equations.  It has one equation for each lexicon and word, is
 symmetric when weighted by the words' numbers of texts, and is solved for all
 lexicons at once by the method of conjugate gradients.
 
-Every step passes the current values from words to texts and back, which is a join
-and two groupings over the places where an unknown word stands in a text.  Only a
-few numbers per lexicon reach the driver.  Texts with equal sets of words are one
-text with a weight.
+Every step passes the current values from words to texts and back.  While one value
+per lexicon and word is little data, every task gets all of them and adds up what its
+texts tell, so that only sums per word are shuffled.  With a larger vocabulary a step
+is a join and two groupings over the places where an unknown word stands in a text,
+and only a few numbers per lexicon reach the driver.  Texts with equal sets of words
+are one text with a weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +33,8 @@ from domainlex.session import stage
 #: Iteration ends when no word's score differs by more from what its texts say.
 TOLERANCE = 1e-7
 MOST_STEPS = 500
+#: Values of all lexicons and words together that are sent to every task: 16 MB.
+MAX_SENT_VALUES = 2_000_000
 
 
 def word_sets(prepared: DataFrame) -> DataFrame:
@@ -51,16 +60,65 @@ def unseen_word_scores(prepared: DataFrame, lexicons: DataFrame, names: list[str
     scores = [f"s{i}" for i in range(len(names))]
     # Scores are taken from their lexicon's mean, near which unknown words lie.
     means = [mean or 0.0 for mean in vocabulary.agg(*map(F.avg, scores)).first()]
-    numbered = stage(places.join(vocabulary.drop("rows"), "word").select(
-        "set", "rows", "size", "number", F.array(*[F.col(name) - F.lit(mean) for name, mean in zip(scores, means)]).alias("scores")), "places")
-    links = stage(unknown_places(numbered, len(names)), "unknown-places")
-    solved = solve(links, vocabulary.select("number", "rows"), len(names), tolerance)
+    if vocabulary.count() * len(names) <= MAX_SENT_VALUES:
+        solved = solve_together(sets, vocabulary, scores, means, tolerance)
+    else:
+        numbered = stage(places.join(vocabulary.drop("rows"), "word").select(
+            "set", "rows", "size", "number", F.array(*[F.col(name) - F.lit(mean) for name, mean in zip(scores, means)]).alias("scores")), "places")
+        links = stage(unknown_places(numbered, len(names)), "unknown-places")
+        solved = solve(links, vocabulary.select("number", "rows"), len(names), tolerance)
 
     named = F.element_at(F.array(*map(F.lit, names)), F.col("lexicon") + 1)
-    found = solved.join(vocabulary.select("number", "word", "rows"), "number").join(unlinked_words(numbered, vocabulary, scores), ["number", "lexicon"], "left_anti")
+    found = solved.join(vocabulary.select("number", "word", "rows"), "number").join(unlinked_words(sets, vocabulary, scores), ["number", "lexicon"], "left_anti")
     return found.select(named.alias("lexicon_category"), "word", "rows", (F.col("value") + per_lexicon(means)).alias("score"))
 
 
+def solve_together(sets: DataFrame, vocabulary: DataFrame, scores: list[str], means: list[float], tolerance: float) -> DataFrame:
+    """``lexicon, number, value`` of the unknown words, as ``solve`` finds them, for a vocabulary that every task can hold."""
+    table = vocabulary.toArrow()
+    words, rows = table["word"].combine_chunks(), table["rows"].to_numpy().astype(float)
+    unknown = np.stack([table[name].is_null().to_numpy() for name in scores])
+    known = np.stack([pc.fill_null(table[name], mean).to_numpy() - mean for name, mean in zip(scores, means)])
+    rest = np.where(unknown, told(sets, words, known), 0.0)
+    value, step = np.zeros_like(rest), rest / rows
+    for _ in range(MOST_STEPS):
+        moving = np.abs(rest / rows).max(axis=1, initial=0.0) > tolerance
+        if not moving.any():
+            lexicon, place = np.nonzero(unknown)
+            return sets.sparkSession.createDataFrame(pa.table({
+                "lexicon": pa.array(lexicon, pa.int32()), "number": table["number"].to_numpy()[place], "value": value[lexicon, place]}))
+        pull = np.where(unknown, rows * step - told(sets, words, step), 0.0)
+        old, curve = (rest * rest / rows).sum(axis=1), (step * pull).sum(axis=1)
+        moving &= curve > 0
+        length = np.divide(old, curve, out=np.zeros_like(old), where=moving)[:, None]
+        value, rest = value + length * step, np.where(moving[:, None], rest - length * pull, 0.0)
+        turn = np.divide((rest * rest / rows).sum(axis=1), old, out=np.zeros_like(old), where=moving)[:, None]
+        step = rest / rows + turn * step
+    raise ArithmeticError(f"scores still change by more than {tolerance} after {MOST_STEPS} steps")
+
+
+def told(sets: DataFrame, words: pa.Array, values: np.ndarray) -> np.ndarray:
+    """Per lexicon and word, the sum of the means of ``values`` over the texts that hold the word."""
+    names = [f"v{i}" for i in range(len(values))]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(values.shape)
+        for batch in batches:
+            texts = batch.column("words")
+            place = pc.index_in(texts.flatten(), words).to_numpy()
+            text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(texts))
+            weight = batch.column("rows").to_numpy() / batch.column("size").to_numpy()
+            for total, value in zip(sums, values):
+                total += np.bincount(place, (weight * np.bincount(text_of, value[place], len(texts)))[text_of], len(words))
+        held = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, sums[:, held])], ["place", *names])
+    parts = sets.select("rows", "size", "words").mapInArrow(summed, ", ".join(["place bigint", *(f"{name} double" for name in names)]))
+    found = parts.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    sums = np.zeros(values.shape)
+    sums[:, found["place"].to_numpy()] = [found[name].to_numpy() for name in names]
+    return sums
+
+
 def per_lexicon(values: list[float]) -> Column:
     return F.element_at(F.array(*[F.lit(float(value)) for value in values]), F.col("lexicon") + 1)
 
@@ -104,12 +162,11 @@ def solve(links: DataFrame, rows: DataFrame, lexicons: int, tolerance: float) ->
     raise ArithmeticError(f"scores still change by more than {tolerance} after {MOST_STEPS} steps")
 
 
-def unlinked_words(numbered: DataFrame, vocabulary: DataFrame, scores: list[str]) -> DataFrame:
+def unlinked_words(sets: DataFrame, vocabulary: DataFrame, scores: list[str]) -> DataFrame:
     """``number, lexicon`` of words that no chain of texts links to a word of the lexicon."""
-    first = Window.partitionBy("set")
-    links = numbered.select("number", F.min("number").over(first).alias("first")).where("number > first").distinct()
-    roots = connected_components(links).withColumnRenamed("node", "number")
-    placed = vocabulary.join(roots, "number", "left").withColumn("root", F.coalesce("root", "number"))
+    links = sets.select(F.explode("words").alias("word"), F.get("words", F.lit(0)).alias("first")).where("word > first").distinct()
+    roots = connected_components(links).withColumnRenamed("node", "word")
+    placed = vocabulary.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
     held = placed.groupBy("root").agg(F.array(*[F.count(name) for name in scores]).alias("held"))
     lacking = held.select("root", F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(scores) - 1)), lambda i: F.get("held", i) == 0)).alias("lexicon"))
     return placed.select("number", "root").join(stage(lacking, "unlinked"), "root").select("number", "lexicon")

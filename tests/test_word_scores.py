@@ -66,6 +66,21 @@ def test_unseen_words_equal_dense_solution(spark):
             assert found[name][word] == (rows, pytest.approx(score, abs=1e-4))
 
 
+def test_large_vocabulary_equals_dense_solution(spark, monkeypatch):
+    monkeypatch.setattr(unseen_words, "MAX_SENT_VALUES", 0)
+    test_unseen_words_equal_dense_solution(spark)
+
+
+def test_small_vocabulary_is_solved_without_storing_places(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(unseen_words, "stage", lambda frame, label: stored.append(label) or frame.localCheckpoint())
+    prepared = spark.createDataFrame(made_up_rows([("X", True, "great new"), ("X", True, "new other")]), schemas.PREPARED)
+    lexicons = spark.createDataFrame([("X", "great", 1.0)], "category string, word string, score double")
+    found = {row.word: row.score for row in unseen_words.unseen_word_scores(prepared, lexicons, ["X"]).collect()}
+    assert found == {"new": pytest.approx(1.0), "other": pytest.approx(1.0)}
+    assert "places" not in stored and "values" not in stored
+
+
 def test_fewer_reviews_drop_out_with_unseen_words(spark, sf0001):
     rows, lexicons = study.split_rows(spark, sf0001), study.study_lexicons(spark, sf0001)
     unseen = study.unseen_word_scores(spark, sf0001).cache()
