@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domainlex.llm import near_duplicates
 from domainlex.llm.linking import link_documents, signatures
-from domainlex.llm.shingles import MinHasher, ShingleHasher
+from domainlex.llm.shingles import MinHasher, ShingleHasher, pieces
 from domainlex.session import stage
 
 PERMUTATIONS = 128
 BAND_ROWS = 4
-#: Likeness errs by 0.035 (one standard deviation) at similarity 0.8; pairs this far below are not compared in full.
-MARGIN = 0.2
 WIDTH = 5
 
 
@@ -40,7 +39,7 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """``id, fingerprint`` per row. Null, empty and blank texts share the fingerprint of the empty set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, hasher = ShingleHasher(width), MinHasher(PERMUTATIONS)
-        for batch in batches:
+        for batch in pieces(batches):
             found = [fingerprint_text(hasher.minima(s)) for s in shingler.sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], [id_column, "fingerprint"])
     kind = documents.schema[id_column].dataType.simpleString()
@@ -51,27 +50,23 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                       percent: int = 80) -> DataFrame:
     """``id, component_id``: documents whose fingerprints share a band and whose shingle sets are ``percent`` % alike.
 
+    Before full sets are compared, longer sketches than the fingerprints leave out pairs that are clearly less alike.
     Rows without an id or without words get their own id as component.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = stage(signatures(texts, width, PERMUTATIONS, BAND_ROWS), "fingerprints")
 
-    def minima() -> Callable[[np.ndarray], np.ndarray]:
-        hasher = MinHasher(PERMUTATIONS)
-        return lambda shingles: hasher.minima(shingles).astype(np.uint64)
-
     def alike(one: Column, other: Column) -> Column:
-        equal = F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same))
-        return equal / PERMUTATIONS >= percent / 100 - MARGIN
+        return near_duplicates.estimated_similarity(one, other) >= percent / 100 - near_duplicates.MARGIN
 
-    components = link_documents(texts, signed, width, percent, minima, alike)
+    components = link_documents(texts, signed, width, percent, near_duplicates.low_bit_sketcher, alike)
     return (signed.join(components, ["set_low", "set_high"], "left")
             .select(F.col("id").alias(id_column),
                     F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "id")).otherwise(F.col("id")).alias("component_id")))
 
 
 def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      width: int = WIDTH) -> DataFrame:
+                      width: int = WIDTH, groups: DataFrame | None = None) -> DataFrame:
     """Fingerprint every text and a copy whose last third comes from the next document.
 
     Documents follow each other by descending id, and the first follows the last.  The last
@@ -82,6 +77,10 @@ def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_colu
     Null texts count as empty.  Rows without an id come last; rows that share an id follow each
     other by their text's hash, and equal rows in any order.
 
+    ``groups`` may hold ``id, component_id`` with one row per id.  Then each row also gets its
+    ``component_id``, or its own id where ``groups`` lacks it.  Groups travel to the texts' ranges, so
+    that the fingerprints, which are much wider, need no join afterwards.
+
     Ids are cut into ranges of about equal row counts.  Each range is sorted by itself and also
     gets the row that follows its last one, so no text passes through more than one extra task.
     """
@@ -101,14 +100,21 @@ def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_colu
     led = placed.join(F.broadcast(leads), (F.col("range") == F.col("at")) & (F.col("hash") == F.col("start")) & ids.eqNullSafe(F.col("first")), "left")
     homes = F.filter(F.array(F.struct(F.col("range").alias("range"), F.lit(0).alias("guest")),
                              F.struct(F.col("lead").alias("range"), F.lit(1).alias("guest"))), lambda home: home["range"].isNotNull())
-    dealt = (led.select("id", "text", F.explode(homes).alias("home")).select("id", "text", "home.*")
-             .repartition(parts, "range")
-             .sortWithinPartitions("range", "guest", F.col("id").desc_nulls_last(), F.xxhash64("text")))
     kind = texts.schema["id"].dataType.simpleString()
-    return dealt.mapInArrow(
+    rows = (led.select("id", "text", F.explode(homes).alias("home"))
+            .select("id", "text", "home.*", F.lit(None).cast(kind).alias("component_id")))
+    if groups is not None:
+        # A group's row has no text and stands before the texts of its id.
+        named = groups.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col("component_id").cast(kind).alias("component_id"))
+        rows = rows.unionByName(named.select("id", F.lit(None).cast("string").alias("text"), range_number(cuts)(ids).alias("range"),
+                                             F.lit(0).alias("guest"), "component_id"))
+    dealt = (rows.repartition(parts, "range")
+             .sortWithinPartitions("range", "guest", F.col("id").desc_nulls_last(), F.col("text").isNotNull(), F.xxhash64("text")))
+    compared = dealt.mapInArrow(
         lambda batches: _compared(batches, width),
         f"id {kind}, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double").withColumnRenamed("id", id_column)
+        f"near_edited double, near_next double, component_id {kind}").withColumnRenamed("id", id_column)
+    return compared.drop("component_id") if groups is None else compared
 
 
 def range_number(cuts: list[int]) -> Callable[[Column], Column]:
@@ -122,15 +128,19 @@ def range_number(cuts: list[int]) -> Callable[[Column], Column]:
 
 
 def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Pair every row with the one after it in its range; guests only follow."""
+    """Pair every text with the one after it in its range; guests only follow, and rows without a text name the group of an id."""
     shingler, hasher = ShingleHasher(width), MinHasher(PERMUTATIONS)
-    before = None
-    for batch in batches:
+    before = group = None
+    for batch in pieces(batches):
         ranges, guests = batch.column("range").to_pylist(), batch.column("guest").to_pylist()
         texts, ids = batch.column("text").to_pylist(), batch.column("id").to_pylist()
         minima = [hasher.minima(s) for s in shingler.sets(batch.column("text"))]
         pairs = []
-        for row in zip(ranges, guests, ids, texts, minima):
+        for row in zip(ranges, guests, ids, texts, minima, batch.column("component_id").to_pylist()):
+            if row[3] is None:
+                group = row
+                continue
+            row = (*row[:5], group[5] if group and group[2] == row[2] else row[2])
             if before and before[0] == row[0] and not before[1]:
                 pairs.append((before, row))
             before = row
@@ -142,5 +152,6 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
              pa.array([fingerprint_text(now[4]) for now, _ in pairs], pa.string()),
              pa.array(list(map(fingerprint_text, changed)), pa.string()),
              pa.array([likeness(now[4], other) for (now, _), other in zip(pairs, changed)], pa.float64()),
-             pa.array([likeness(now[4], after[4]) for now, after in pairs], pa.float64())],
-            ["id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+             pa.array([likeness(now[4], after[4]) for now, after in pairs], pa.float64()),
+             pa.array([now[5] for now, _ in pairs], batch.schema.field("id").type)],
+            ["id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "component_id"])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainlex.operators.components import connected_components
-from domainlex.llm.shingles import MinHasher, ShingleHasher, band_keys, list_column, mix
+from domainlex.llm.shingles import MinHasher, ShingleHasher, band_keys, list_column, mix, pieces
 from domainlex.session import stage
 
 
@@ -93,7 +93,7 @@ def shingle_table(texts: DataFrame, width: int, sketch: Callable[[], Callable[[n
     """``id, shingles, sketch`` with the distinct shingle hashes of each text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, short = ShingleHasher(width), sketch()
-        for batch in batches:
+        for batch in pieces(batches):
             sets = list(hasher.sets(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("id"), list_column(sets, pa.int64()), list_column(list(map(short, sets)), pa.int64())],
                                              ["id", "shingles", "sketch"])
@@ -105,7 +105,7 @@ def signatures(texts: DataFrame, width: int, permutations: int, band_rows: int)
     """``id, n_shingles``, a 128-bit key of the shingle set, and its band keys, for every text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, hasher = ShingleHasher(width), MinHasher(permutations)
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, lows, highs, bands = [], [], [], []
             for shingles in shingler.sets(batch.column("text")):
                 sizes.append(len(shingles))

@@ -103,12 +103,12 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``component_id`` is the smallest id of a document's group; documents that share an id are in one of their groups.
     """
     documents = table(spark, tables_dir, "documents")
-    # Most documents are alone. Without them the table is small, so that the wide rows of fingerprints need no shuffle for it.
+    # Documents that are alone need no row.
     groups = stage_alone(spark, lambda: fingerprints.similar_documents(documents).where("component_id < doc_id")
                          .groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "groups")
-    compared = fingerprints.compare_with_next(documents).select(
-        "doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-    return compared.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return fingerprints.compare_with_next(documents, groups=groups).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+        "component_id")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

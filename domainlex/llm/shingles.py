@@ -14,9 +14,11 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Texts are hashed together in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 #: Shingles of one text that are permuted at a time.
 CHUNK = 4096
+#: Rows of a batch that are worked on at a time, so that a task never holds Python copies of a whole batch.
+PIECE_ROWS = 500
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -26,6 +28,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, a few hundred at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(first, PIECE_ROWS)
+
+
 class ShingleHasher:
     """Turns a column of texts into one sorted array of distinct shingle hashes per text."""
 

@@ -210,6 +210,22 @@ def test_fingerprinted_documents_are_grouped(spark, tmp_path):
     assert {i: row.component_id for i, row in rows.items()} == {i: i if i < 10 else i - 5 for i in range(15)}
 
 
+def test_groups_reach_fingerprints_without_a_shuffle_of_fingerprints(spark):
+    rng = random.Random(10)
+    frame = documents(spark, [words(rng, 12) for _ in range(40)]).withColumn("doc_id", F.expr("CASE WHEN doc_id = 0 THEN NULL WHEN doc_id = 3 THEN 4 ELSE doc_id END"))
+    groups = spark.createDataFrame([(4, 1), (39, 2), (20, 5)], "doc_id bigint, component_id bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compared = fingerprints.compare_with_next(frame, groups=groups)
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        found = sorted((row.doc_id or 0, row.component_id or 0) for row in compared.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
+    assert found == sorted((i, {4: 1, 39: 2, 20: 5}.get(i, i)) for i in [0, 1, 2, 4, *range(4, 40)])
+
+
 @pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
 def test_a_table_with_one_short_text(spark, tmp_path, text):
     documents(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
