@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from domainlex.functions.metrics import with_metrics
 from domainlex.operators.evaluation import CELL, COUNTS
+from domainlex.operators.ranking import ROW_BITS
 from domainlex.session import stage
 
 #: Scores are compared after rounding, so that the order in which they were summed does not matter.
 SCORE_DECIMALS = 9
+#: Scores that one task sorts, at about 100 bytes each.
+SCORES_A_TASK = 1_000_000
 REPLICATES = 500
 SEED = 42
 INTERVAL = (0.025, 0.975)
@@ -45,22 +48,32 @@ def ranking_quality(scores: DataFrame, grid: DataFrame) -> DataFrame:
     negative review in which the positive one scores higher; equal scores count one half.  It is null
     where a cell lacks one of the labels.
 
-    Scores are sorted in ranges spread over the tasks, so no cell is sorted in one task.  Pairs inside a
-    range are counted there; for pairs across ranges, the numbers of reviews in each range are enough.
+    Scores are sorted in ranges of bounded size, so no cell is sorted in one task.  In a range, a review's
+    place among the sorted scores tells how many it beats; for pairs across ranges, the numbers of reviews
+    in each range are enough.  Scores are not grouped first: a sum of many words' scores seldom comes twice,
+    and a table of all of them would fill a task's memory.
     """
-    parts = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = scores.groupBy(*CELL, "score").agg(F.count_if("target").alias("positive"), F.count_if(~F.col("target")).alias("negative"))
-    ranged = counted.repartitionByRange(parts, *CELL, "score").withColumn("range", F.spark_partition_id())
-    lower = Window.partitionBy(*CELL, "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum("negative").over(lower), F.lit(0)) + F.col("negative") / 2
-    ranges = ranged.withColumn("won", F.col("positive") * beaten).groupBy(*CELL, "range").agg(
-        F.sum("won").alias("won"), F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
-    earlier = Window.partitionBy(*CELL).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    across = F.col("positive") * F.coalesce(F.sum("negative").over(earlier), F.lit(0)).cast("double")
-    cells = ranges.withColumn("won", F.col("won") + across).groupBy(*CELL).agg(
+    # One row per cell: bounded by the number of categories.  Its number stands for the three names while scores are sorted.
+    cells = grid.withColumn("cell", F.row_number().over(Window.orderBy(*CELL)))
+    parts = max(int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")), scores.count() // SCORES_A_TASK + 1)
+    ranged = scores.where("target IS NOT NULL").join(F.broadcast(cells), CELL).select("cell", "score", "target") \
+        .repartitionByRange(parts, "cell", "score").withColumn("range", F.spark_partition_id())
+    # Among equal scores the negatives stand first, then the positives: the mean of both places counts ties as one half.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    placed = ranged.sortWithinPartitions("cell", "score", "target").withColumn("last", place) \
+        .sortWithinPartitions("cell", "score", F.desc("target")).withColumn("first", place)
+    ranges = placed.groupBy("cell", "range").agg(
+        F.sum(F.when(F.col("target"), F.col("first") + F.col("last"))).alias("places"), F.min("first").alias("start"),
+        F.count_if("target").alias("positive"), F.count_if(~F.col("target")).alias("negative"))
+    # Places count from the start of the cell, and positives that stand before others are not beaten negatives.
+    positive = F.col("positive")
+    won = F.coalesce(F.col("places") / 2, F.lit(0)) - positive * F.col("start") - positive * (positive - 1) / 2
+    earlier = Window.partitionBy("cell").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    across = positive * F.coalesce(F.sum("negative").over(earlier), F.lit(0)).cast("double")
+    totals = ranges.withColumn("won", won + across).groupBy("cell").agg(
         F.sum("won").alias("won"), F.sum("positive").alias("positives"), F.sum("negative").alias("negatives"))
     pairs = F.col("positives").cast("double") * F.col("negatives")
-    return grid.join(cells, CELL, "left").select(
+    return cells.join(totals, "cell", "left").select(
         *CELL, *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("positives", "negatives")],
         F.try_divide("won", pairs).alias("auc"))
 

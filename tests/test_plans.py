@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from domainlex.operators import evaluation, lexicon, prepare, split
@@ -77,3 +78,10 @@ def test_scoring_does_not_multiply_tokens_by_lexicons(spark, sf0001):
 
 def test_coverage_counts_words_before_they_meet_the_lexicons(spark, sf0001):
     assert "Generate explode(split" not in plan_text(study.token_coverage(spark, sf0001))
+
+
+def test_ranking_keeps_no_table_of_scores(spark, sf0001):
+    """A table of all scores outgrows a task's memory; counts per cell do not."""
+    text = plan_text(study.lexicon_ranking_quality(spark, sf0001))
+    assert "rangepartitioning(" in text
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*score", text)

@@ -33,6 +33,16 @@ def test_area_under_the_curve_counts_all_pairs(spark):
         assert found[review, lexicon, side] == (len(positive), len(negative), pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
 
 
+def test_ranking_of_odd_rows(spark, monkeypatch):
+    """Many ranges, many equal scores; reviews without a label, a score or a listed cell count nowhere."""
+    monkeypatch.setattr(uncertainty, "SCORES_A_TASK", 3)
+    scores = [(1.0, True)] * 30 + [(1.0, False)] * 20 + [(2.0, True), (0.0, False), (3.0, None), (None, True)]
+    rows = [(category, "test", str(i), 5.0, label, score, None) for category in ("A", None) for i, (score, label) in enumerate(scores)]
+    grid = evaluation.category_pair_grid(spark.createDataFrame([("A",)], "category string"), review_sets=("test",))
+    found = uncertainty.ranking_quality(uncertainty.cell_scores(spark.createDataFrame(rows, WIDE), ["A", "B"]), grid).collect()
+    assert [tuple(row) for row in found] == [("A", "A", "test", 31, 21, (30 * (20 / 2 + 1) + 21) / (31 * 21))]
+
+
 def test_error_bars_have_the_width_of_a_sample(spark):
     """Intervals equal those of the normal approximation where that holds, and reruns agree."""
     rng = random.Random(2)
