@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from domainlex import schemas
 from domainlex.operators import analysis, prepare
@@ -38,6 +39,24 @@ def test_merge_keeps_stored_rows_without_a_category(spark):
         assert sorted(row.asin for row in merged.collect()) == ["A", "B"]
 
 
+def test_merge_reads_landed_rows_once_and_keeps_replaced_ones(spark):
+    folder = tempfile.mkdtemp(prefix="merge-")
+    stored, staging = os.path.join(folder, "stored"), os.path.join(folder, "staging")
+    _rated(spark, [("A", 1.0, "old"), ("a b=%", 1.0, "old"), ("C", 1.0, "old")]).write.partitionBy("category").parquet(stored)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(category):
+        read.add(1)
+        return category
+    new = _rated(spark, [("A", 5.0, "new"), ("a b=%", 5.0, "new"), ("D", 5.0, "new")]).withColumn("unixReviewTime", F.lit(1).cast("bigint"))
+    merged = jobs.merge_landed_job(spark, stored, new.withColumn("category", F.udf(counted)("category")), staging)
+    assert sorted((row.category, row.reviewText) for row in merged.collect()) == [("A", "new"), ("C", "old"), ("D", "new"), ("a b=%", "new")]
+    assert read.value == 3
+    replaced, = (name for name in os.listdir(folder) if name.startswith("staging-replaced-"))
+    kept = spark.read.schema(schemas.REVIEWS).parquet(os.path.join(folder, replaced)).collect()
+    assert sorted((row.category, row.reviewText) for row in kept) == [("A", "old"), ("a b=%", "old")]
+
+
 def test_text_after_the_object_is_quarantined(spark):
     lines = _lines(spark, ['{"overall":5.0},0] junk', '{"overall":5.0},7] {"overall":1.0}', '{"overall":5.0}],0] junk',
                            '{"overall":5.0, "style": {"sizes": [1, 2]}, "more": [3]} ', '{"overall":5.0}'])
