lexicon_stability: draw the splits of all seeds in one pass

Symptom: Over 400,000 reviews the query read 7.7 million rows in 113 stages.
Evidence: Event logs show four passes over the prepared reviews for each of five seeds, two of them only to find where its split is cut.
Fix: Each seed gets categories of its own in one stratified split, so two passes find the cuts of all seeds; hash buckets are coarser, which changes no split.
Effect: at 1 GB of input CPU 906 -> 766 s, shuffle 0.29 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 5.04 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3175 -> 2386 s, shuffle 1.37 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 49.77 -> 30.26 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 84 -> 101 MB; with hot keys, at 1 GB of input CPU 912 -> 793 s, shuffle 0.28 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 4.92 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -20,6 +20,8 @@ from domainlex.session import stage
 
 BALANCED_PRIOR = 0.5
 SEEDS = (42, 43, 44, 45, 46)
+#: Splits for several seeds are cut with fewer hash buckets each, so that the counts of all take no more room than those of one.
+SEEDED_BUCKET_CHARS = 3
 TRAINING_SETS = ("own", "all", "others")
 PRIORS = {"observed": None, "balanced": BALANCED_PRIOR}
 #: Differences below this are rounding.
@@ -39,9 +41,12 @@ def zero_if_null(name: str) -> Column:
 def lexicon_stability(prepared: DataFrame, seeds: tuple[int, ...] = SEEDS) -> DataFrame:
     """Spread of each word's score over lexicons trained on splits with different seeds.
 
-    A lexicon without the word counts in none of the figures.
+    A lexicon without the word counts in none of the figures.  All splits are drawn together, with a
+    category of its own for each seed, so the rows are not read again for every seed's cuts.
     """
-    trained = [stage(lexicon.train_lexicon(lexicon.training_rows(stratified_split(prepared, seed))), "seed-lexicon")
+    seeded = prepared.withColumn("seed", F.explode(F.array(*map(F.lit, dict.fromkeys(seeds))))).withColumn("category", F.struct("category", "seed"))
+    train = lexicon.training_rows(stratified_split(seeded, F.col("seed"), bucket_chars=SEEDED_BUCKET_CHARS))
+    trained = [stage(lexicon.train_lexicon(train.where(F.col("category.seed") == seed).withColumn("category", F.col("category.category"))), "seed-lexicon")
                for seed in seeds]
     score = F.col("score")
     spread = reduce(DataFrame.unionByName, trained).where("word != ''").groupBy("category", "word").agg(

@@ -44,7 +44,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlex.schemas import PREPARED_COLUMNS, SPLIT_COLUMNS
@@ -70,9 +70,10 @@ def as_fraction(value) -> Fraction:
     return fraction
 
 
-def split_hash(seed: int = DEFAULT_SEED, review_id: str = "reviewID"):
+def split_hash(seed: int | Column = DEFAULT_SEED, review_id: str = "reviewID"):
     """Lower-case hex MD5 of ``'<seed>:' + reviewID`` (UTF-8)."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(review_id)))
+    salt = F.concat(seed.cast("string"), F.lit(":")) if isinstance(seed, Column) else F.lit(f"{seed}:")
+    return F.md5(F.concat(salt, F.col(review_id)))
 
 
 def split_order(hash_col: str = "_h"):
@@ -162,13 +163,13 @@ def _regenerate(lines: DataFrame, chunk: int | None = None) -> DataFrame:
     return rows.withColumn("split", F.when(F.col("_i") <= F.col("_nt"), F.lit("test")).otherwise(F.lit("train")))
 
 
-def stratified_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_fraction=DEFAULT_TEST_FRACTION,
+def stratified_split(prepared: DataFrame, seed: int | Column = DEFAULT_SEED, test_fraction=DEFAULT_TEST_FRACTION,
                      bucket_chars: int = DEFAULT_BUCKET_CHARS) -> DataFrame:
     """Every prepared row once per occurrence, with ``split`` = ``train`` or ``test``.
 
     Rows sharing ``(source_file, line_no)`` must be copies of one line (whole-row
     equal); copies are interchangeable, so which of them land in test is not
-    specified, only how many.
+    specified, only how many.  ``seed`` may be a column with one value in each stratum.
     """
     fraction = as_fraction(test_fraction)
     keyed = (prepared

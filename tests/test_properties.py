@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from domainlex.operators import approx, lexicon, prepare, split, topk
+from domainlex.operators import approx, lexicon, lexicon_studies, prepare, split, topk
 from domainlex.plans import study
 from domainlex.sources import tables
 
@@ -214,3 +214,33 @@ def test_large_lexicon_path_gives_same_scores(spark, sf001, monkeypatch):
     assert got.keys() == small.keys()
     for key, (score, matched) in small.items():
         assert got[key][1] == matched and got[key][0] == pytest.approx(score, abs=1e-9)
+
+
+def test_splits_for_several_seeds_are_drawn_in_one_pass(spark, odd):
+    """Every further seed costs two passes over the rows, for its words and its reviews, and none for its cuts."""
+    prepared = study.prepared_rows(spark, odd).coalesce(2).localCheckpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    watched = prepared.mapInArrow(counted, prepared.schema)
+    passes = []
+    for seeds in ((7,), (7, 8, 9)):
+        before = read.value
+        lexicon_studies.lexicon_stability(watched, seeds)
+        passes.append((read.value - before) / prepared.count())
+    assert passes[1] - passes[0] <= 4
+
+
+def test_stability_over_seeds_equals_single_lexicons(spark, odd):
+    """Also for a seed given twice."""
+    prepared = study.prepared_rows(spark, odd)
+    scores = defaultdict(list)
+    for seed in (42, 7, 7):
+        for row in lexicon.train_lexicon(lexicon.training_rows(split.stratified_split(prepared, seed))).where("word != ''").collect():
+            scores[row.category, row.word].append(row.score)
+    found = lexicon_studies.lexicon_stability(prepared, (42, 7, 7)).collect()
+    assert {(row.category, row.word): (row.lexicons, row.min_score, row.max_score) for row in found} == {
+        word: (len(values), min(values), max(values)) for word, values in scores.items()}
